@@ -66,9 +66,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory on its file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table read as a stream of newly arriving Parquet files."""
+    """A landed table read as a stream of newly arriving Parquet files.
+
+    ``path`` is the table's folder; a table stored as one file is streamed
+    from its parent folder, restricted to that file name.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if not is_directory(spark, path):
+        parent, _, file_name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", file_name).parquet(parent)
     return reader.parquet(path)
