@@ -161,7 +161,15 @@ def feed_descriptor_bytes() -> bytes:
     return fdp.SerializeToString()
 
 
-_CLASS_CACHE: dict[bytes, type] = {}
+class _ClassCache(dict):
+    """Per-process cache of message classes; it pickles as an empty cache,
+    since generated classes cannot travel to the executors."""
+
+    def __reduce__(self):
+        return (_ClassCache, ())
+
+
+_CLASS_CACHE: dict[bytes, type] = _ClassCache()
 
 
 def feed_message_class(descriptor: bytes | None = None):
