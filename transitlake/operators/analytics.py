@@ -20,7 +20,7 @@ from transitlake.functions.timefn import (
     utc_hour,
 )
 from transitlake.operators import schedule as sch
-from transitlake.operators.sequence import with_previous
+from transitlake.operators.sequence import count_in_ranges, with_previous
 
 RUN = ["source", "trip_id", "start_date"]
 
@@ -418,3 +418,72 @@ def weather_delay_regression(days: DataFrame) -> DataFrame:
         F.when(ok & (F.col("syy") > 0), 1 - (F.col("syy") - pa * F.col("say") - pb * F.col("sby")) / F.col("syy")).alias("r2"),
     )
     return out
+
+
+# ---------------------------------------------------------------------------
+# Schedule against realtime coverage
+# ---------------------------------------------------------------------------
+
+def ghost_trips(lines: DataFrame, tu_entities: DataFrame, polls: DataFrame, from_date, to_date) -> DataFrame:
+    """Running trips never reported in realtime although polled during their window.
+
+    ``polls`` hold ``source, fetched_at`` of valid trip-update payloads with
+    at least one trip_update entity.  Polls inside each trip's window are
+    counted with an ordered running count, not by pairing polls with trips.
+    """
+    run = sch.running_trips(lines, from_date, to_date)
+    spans = sch.trip_spans(lines).select(*sch.SNAPSHOT, "trip_id", "first_secs", "last_secs").where(
+        F.col("first_secs").isNotNull()
+    )
+    start = service_day_start_epoch(F.col("service_date"))
+    trips = run.join(spans, [*sch.SNAPSHOT, "trip_id"]).select(
+        "source", "route_id", "trip_id", "service_date",
+        (start + F.col("first_secs")).alias("lo"), (start + F.col("last_secs")).alias("hi"),
+    ).distinct()
+    reported = tu_entities.where(F.col("trip_id") != "").select(
+        "source", "trip_id", F.col("start_date")
+    ).distinct()
+    unreported = trips.withColumn("start_date", F.date_format("service_date", "yyyyMMdd")).join(
+        reported, ["source", "trip_id", "start_date"], "left_anti"
+    ).drop("start_date")
+    events = polls.select("source", F.unix_seconds("fetched_at").alias("t"))
+    counted = count_in_ranges(events, ["source"], "t", unreported, ["source", "route_id", "trip_id", "service_date"], "lo", "hi")
+    return counted.where(F.col("count") > 0).select(
+        "source", "route_id", "trip_id", "service_date",
+        F.timestamp_seconds("lo").alias("window_start"), F.timestamp_seconds("hi").alias("window_end"),
+        F.col("count").alias("polls"),
+    )
+
+
+def alert_affected_departures(alert_rows: DataFrame, latest_payloads: DataFrame, lines: DataFrame,
+                              from_date, to_date) -> DataFrame:
+    """Scheduled departures under an alert in force, per alert and service date.
+
+    ``alert_rows`` are bronze alert rows with ``source``; ``latest_payloads``
+    name each alert's latest payload (``source, entity_id, payload_id``).
+    Stop selectors join departures on the stop, route-only selectors on the
+    route, so no departure is paired with an unrelated alert.
+    """
+    rows = alert_rows.join(latest_payloads, ["source", "entity_id", "payload_id"], "left_semi").where(
+        F.col("start").isNotNull()
+    ).select("source", "entity_id", "start", "end", "route_id", "stop_id")
+    deps = sch.departures(lines, from_date, to_date).select(
+        "source", "service_date", "trip_id", "stop_id", F.col("route_id").alias("dep_route"),
+        (service_day_start_epoch(F.col("service_date")) + F.col("departure_secs")).alias("epoch"),
+    ).where(F.col("epoch").isNotNull())
+    by_stop = rows.where(F.col("stop_id").isNotNull() & (F.col("stop_id") != "")).join(deps, ["source", "stop_id"]).where(
+        (F.col("route_id") == "") | (F.col("route_id") == F.col("dep_route"))
+    )
+    by_route = rows.where((F.col("stop_id") == "") & (F.col("route_id") != "")).drop("stop_id").join(
+        deps, (rows["source"] == deps["source"]) & (F.col("route_id") == F.col("dep_route"))
+    ).select(rows["source"], "entity_id", "start", "end", "route_id", "service_date", "trip_id", deps["stop_id"],
+             "dep_route", "epoch")
+    cols = ["source", "entity_id", "start", "end", "service_date", "trip_id", "stop_id", "dep_route", "epoch"]
+    hits = by_stop.select(*cols).unionByName(by_route.select(*cols)).where(
+        (F.col("start") <= F.col("epoch")) & ((F.col("end") == 0) | (F.col("epoch") <= F.col("end")))
+    ).select("source", "entity_id", "service_date", "trip_id", "stop_id", "dep_route").distinct()
+    return hits.groupBy("source", "entity_id", "service_date").agg(
+        F.count("*").alias("departures"),
+        F.count_distinct("stop_id").alias("stops"),
+        F.count_distinct("dep_route").alias("routes"),
+    )

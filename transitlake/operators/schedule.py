@@ -382,3 +382,55 @@ def schedule_integrity_checks(lines: DataFrame) -> DataFrame:
     for c in [*checks, repeated]:
         out = out.unionByName(c.select(*SNAPSHOT, "check", "detail", F.col("count").cast("bigint")))
     return out
+
+
+# ---------------------------------------------------------------------------
+# Transfers
+# ---------------------------------------------------------------------------
+
+def running_stop_times(lines: DataFrame, from_date, to_date) -> DataFrame:
+    """Typed stop times of running trips, with ``is_last`` and the trip's route."""
+    run = running_trips(lines, from_date, to_date).drop("service_id")
+    return trip_stop_times(lines).join(run, [*SNAPSHOT, "trip_id"])
+
+
+def hub_transfer_windows(lines: DataFrame, from_date, to_date, min_wait: int = 180, max_wait: int = 900) -> DataFrame:
+    """Arrivals of one route followed within ``[min_wait, max_wait]`` seconds by a
+    departure of another route at the same stop and service date.
+
+    Routes are ``source:route_id``.  Pairs are counted, never listed: each
+    arrival probes the departures of every other route serving the stop,
+    and a running count over that route's ordered departures gives the
+    number inside the window and the first one in it.
+    """
+    rows = running_stop_times(lines, from_date, to_date).withColumn(
+        "route", F.concat_ws(":", F.col("source"), F.coalesce(F.col("route_id"), F.lit("")))
+    )
+    deps = rows.where(F.col("departure_secs").isNotNull() & ~F.coalesce(F.col("is_last"), F.lit(False))).select(
+        "stop_id", "service_date", F.col("route").alias("to_route"), F.col("departure_secs").alias("t")
+    )
+    arrs = rows.where(F.col("arrival_secs").isNotNull()).select(
+        "stop_id", "service_date", F.col("route").alias("from_route"), "source", "trip_id", "stop_sequence",
+        F.col("arrival_secs").alias("a"),
+    )
+    routes = deps.select("stop_id", "service_date", "to_route").distinct()
+    probes = arrs.join(routes, ["stop_id", "service_date"]).where(F.col("from_route") != F.col("to_route"))
+    probe_id = ["from_route", "source", "trip_id", "stop_sequence", "a"]
+    keys = ["stop_id", "service_date", "to_route"]
+    ev = deps.select(*keys, "t", F.lit(1).alias("kind"), *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_id])
+    lo = probes.select(*keys, (F.col("a") + min_wait).alias("t"), F.lit(0).alias("kind"), *probe_id)
+    hi = probes.select(*keys, (F.col("a") + max_wait).alias("t"), F.lit(2).alias("kind"), *probe_id)
+    order = Window.partitionBy(*keys).orderBy("t", "kind")
+    merged = (
+        ev.unionByName(lo).unionByName(hi)
+        .withColumn("run", F.sum((F.col("kind") == 1).cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("next_dep", F.min(F.when(F.col("kind") == 1, F.col("t"))).over(order.rowsBetween(0, Window.unboundedFollowing)))
+        .where(F.col("kind") != 1)
+    )
+    per_arrival = merged.groupBy(*keys, *probe_id).agg(
+        (F.max(F.when(F.col("kind") == 2, F.col("run"))) - F.max(F.when(F.col("kind") == 0, F.col("run")))).alias("n"),
+        F.max(F.when(F.col("kind") == 0, F.col("next_dep"))).alias("first_dep"),
+    ).where(F.col("n") > 0)
+    return per_arrival.groupBy("stop_id", "service_date", "from_route", "to_route").agg(
+        F.sum("n").alias("transfers"), F.min(F.col("first_dep") - F.col("a")).cast("int").alias("best_wait_secs")
+    )

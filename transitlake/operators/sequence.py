@@ -57,3 +57,50 @@ def with_previous(
             prefix + v, F.when(F.col("_rn") == 1, F.col("_carry")[v]).otherwise(F.col(prefix + v))
         )
     return out.drop("_bucket", "_rn", "_carry")
+
+
+def count_in_ranges(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    probes: DataFrame,
+    probe_keys: Sequence[str],
+    lo: str,
+    hi: str,
+    bucket_secs: int = 86400,
+) -> DataFrame:
+    """``probes`` with ``count``: events of the same ``keys`` with ``lo <= time <= hi``.
+
+    Times are epoch seconds.  Probe bounds and events are merged in one
+    ordered pass per key and ``bucket_secs`` bucket: a running count of
+    events gives, at each bound, the number of events before it, and the
+    counts of earlier buckets are carried in from a per-bucket aggregate.
+    No event is ever paired with a probe.  ``probe_keys`` must identify a
+    probe uniquely.
+    """
+    keys, probe_keys = list(keys), list(probe_keys)
+    def bucket(c: Column) -> Column:
+        return F.floor(c / F.lit(bucket_secs))
+
+    ev = events.select(*keys, F.col(time).cast("bigint").alias("_t"), F.lit(1).alias("_kind"))
+    ids = [k for k in probe_keys if k not in keys]
+    lows = probes.select(*keys, *ids, F.col(lo).cast("bigint").alias("_t"), F.lit(0).alias("_kind"))
+    highs = probes.select(*keys, *ids, F.col(hi).cast("bigint").alias("_t"), F.lit(2).alias("_kind"))
+    for c in ids:
+        ev = ev.withColumn(c, F.lit(None).cast(probes.schema[c].dataType))
+    rows = ev.unionByName(lows).unionByName(highs).withColumn("_b", bucket(F.col("_t")))
+    w = Window.partitionBy(*keys, "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_run", F.sum((F.col("_kind") == 1).cast("long")).over(w))
+    # events in earlier buckets, per key and bucket of a bound
+    per_bucket = ev.withColumn("_b", bucket(F.col("_t"))).groupBy(*keys, "_b").agg(F.count("*").alias("_n"))
+    bound_buckets = rows.where(F.col("_kind") != 1).select(*keys, "_b").distinct().withColumn("_n", F.lit(0).cast("long"))
+    marks = per_bucket.withColumn("_side", F.lit(1)).unionByName(bound_buckets.withColumn("_side", F.lit(0)))
+    wb = Window.partitionBy(*keys).orderBy("_b", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = marks.withColumn("_before", F.sum("_n").over(wb)).where(F.col("_side") == 0).select(*keys, "_b", "_before")
+    bounds = rows.where(F.col("_kind") != 1).join(offsets, [*keys, "_b"]).withColumn(
+        "_c", F.col("_before") + F.col("_run")
+    )
+    counts = bounds.groupBy(*keys, *ids).agg(
+        (F.max(F.when(F.col("_kind") == 2, F.col("_c"))) - F.max(F.when(F.col("_kind") == 0, F.col("_c")))).alias("count")
+    )
+    return probes.join(counts, [*keys, *ids], "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.operators import analytics as an
 from transitlake.operators import realtime as rt
+from transitlake.operators import schedule as sch
 from transitlake.operators import weather as wx
+from transitlake.operators.nearest import nearest
+from transitlake.plans.schedule import FROM_DATE, TO_DATE
+from transitlake.session import shared_dir
 from transitlake.sources.tables import read_table
 
 
@@ -141,3 +146,42 @@ def delay_by_weather_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.weather_delay_regression(delay_by_weather_day(spark, data_dir))
 
+
+
+def ghost_trips(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
+    decoded = rt.decoded_payloads(_snapshots(spark, data_dir), kinds=("trip_update",))
+    entities = rt.trip_update_entities(rt.feed_entities(decoded))
+    polls = rt.valid_payloads(decoded).where(
+        (F.col("feed") == "trip_updates") & F.exists("entities", lambda e: e["kinds"]["has_trip_update"])
+    ).select("source", "fetched_at")
+    return an.ghost_trips(_lines(spark, data_dir), entities, polls, from_date, to_date)
+
+
+def alert_affected_departures(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
+    projected = alert_projection(spark, data_dir).where(F.col("entity_id").isNotNull())
+    latest = projected.groupBy("source", "entity_id").agg(
+        F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id")
+    )
+    decoded = rt.decoded_payloads(_snapshots(spark, data_dir), "alerts", kinds=("alert",))
+    rows = rt.alert_rows(rt.feed_entities(decoded), keep=["source"])
+    return an.alert_affected_departures(rows, latest, _lines(spark, data_dir), from_date, to_date)
+
+
+def nearest_weather_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest weather station of every stop of each source's latest snapshot."""
+    lines = _lines(spark, data_dir)
+    latest = sch.snapshots(lines).groupBy("source").agg(F.max("partition_date").alias("partition_date"))
+    recs = sch.schedule_records(lines, ("stops",)).join(latest, sch.SNAPSHOT, "left_semi")
+    stops = recs.select(
+        "source", sch.field("stop_id").alias("stop_id"), "line_number",
+        F.trim(F.col("record")["stop_lat"]).try_cast("double").alias("lat"),
+        F.trim(F.col("record")["stop_lon"]).try_cast("double").alias("lon"),
+    ).where(F.col("stop_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    first = stops.groupBy("source", "stop_id").agg(F.min_by(F.struct("lat", "lon"), "line_number").alias("p")).select(
+        "source", "stop_id", "p.lat", "p.lon"
+    )
+    stations = read_table(spark, data_dir, "weather_stations").select(
+        "station_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
+    )
+    shared_dir(spark)
+    return nearest(first, ["source", "stop_id"], stations, "station_id")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.operators import network as net
 from transitlake.operators import schedule as sch
+from transitlake.session import shared_dir
 from transitlake.sources.file_lines import file_headers, gtfs_files
 from transitlake.sources.tables import read_table
 
@@ -77,3 +79,27 @@ def stop_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return sch.schedule_integrity_checks(gtfs_lines(spark, data_dir))
+
+
+def hub_transfer_windows(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
+    return sch.hub_transfer_windows(gtfs_lines(spark, data_dir), from_date, to_date)
+
+
+def stop_network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return net.stop_network_edges(gtfs_lines(spark, data_dir))
+
+
+def stop_reachability(spark: SparkSession, data_dir: str, origin: str = "51000") -> DataFrame:
+    """Hops from ``origin`` (by default the shared interchange) over the current network."""
+    shared_dir(spark)
+    return net.reachability(net.stop_network_edges(gtfs_lines(spark, data_dir)).checkpoint(), origin)
+
+
+def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return net.connected_components(net.stop_network_edges(gtfs_lines(spark, data_dir)).checkpoint())
+
+
+def stop_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return net.pagerank(net.stop_network_edges(gtfs_lines(spark, data_dir)).checkpoint())
