@@ -20,6 +20,7 @@ from transitlake.functions.timefn import (
     utc_hour,
 )
 from transitlake.operators import schedule as sch
+from transitlake.operators.schedule import ScheduleInput
 from transitlake.operators.sequence import count_in_ranges, with_previous
 
 RUN = ["source", "trip_id", "start_date"]
@@ -43,7 +44,7 @@ def latest_stop_predictions(tu_rows: DataFrame) -> DataFrame:
     ).select(*RUN, "stop_sequence", "p.*", "observations")
 
 
-def snapshot_for_dates(lines: DataFrame, dates: DataFrame) -> DataFrame:
+def snapshot_for_dates(lines: ScheduleInput, dates: DataFrame) -> DataFrame:
     """Snapshot in force for each ``(source, service_date)`` of ``dates``.
 
     Both sides are small (snapshots, and distinct source-days), so the range
@@ -62,14 +63,14 @@ def snapshot_for_dates(lines: DataFrame, dates: DataFrame) -> DataFrame:
     return d.join(spans, cond).select(d["source"], d["service_date"], spans["partition_date"])
 
 
-def schedule_trip_routes(lines: DataFrame) -> DataFrame:
+def schedule_trip_routes(lines: ScheduleInput) -> DataFrame:
     """Route and direction of each trip of each snapshot (least if repeated)."""
     return sch.trips(lines).groupBy(*sch.SNAPSHOT, "trip_id").agg(
         F.min(F.struct("route_id", "direction_id")).alias("r")
     ).select(*sch.SNAPSHOT, "trip_id", F.col("r.route_id").alias("route_id"), F.col("r.direction_id").alias("direction_id"))
 
 
-def match_schedule(rows: DataFrame, lines: DataFrame) -> DataFrame:
+def match_schedule(rows: DataFrame, lines: ScheduleInput) -> DataFrame:
     """Join realtime stop rows to the stop times of the snapshot in force.
 
     ``rows`` need ``source, trip_id, start_date, stop_sequence, arrival_time,
@@ -94,7 +95,7 @@ def match_schedule(rows: DataFrame, lines: DataFrame) -> DataFrame:
     ).withColumn("predicted_epoch", F.coalesce("arrival_time", "departure_time"))
 
 
-def arrival_delays(latest: DataFrame, lines: DataFrame) -> DataFrame:
+def arrival_delays(latest: DataFrame, lines: ScheduleInput) -> DataFrame:
     """Delay of each trip run at each stop against the snapshot in force."""
     m = match_schedule(latest, lines).where(F.col("scheduled_epoch").isNotNull() & F.col("predicted_epoch").isNotNull())
     return m.select(
@@ -130,7 +131,7 @@ def trip_cancellations(tu_entities: DataFrame) -> DataFrame:
     return routes.groupBy("source", "route_id", "start_date").agg(F.count_distinct("trip_id").alias("cancelled_trips"))
 
 
-def unmatched_realtime_trips(tu_entities: DataFrame, lines: DataFrame) -> DataFrame:
+def unmatched_realtime_trips(tu_entities: DataFrame, lines: ScheduleInput) -> DataFrame:
     """Trip runs whose trip id is not in the schedule snapshot in force."""
     runs = (
         tu_entities.where(F.col("trip_id") != "")
@@ -424,7 +425,7 @@ def weather_delay_regression(days: DataFrame) -> DataFrame:
 # Schedule against realtime coverage
 # ---------------------------------------------------------------------------
 
-def ghost_trips(lines: DataFrame, tu_entities: DataFrame, polls: DataFrame, from_date, to_date) -> DataFrame:
+def ghost_trips(lines: ScheduleInput, tu_entities: DataFrame, polls: DataFrame, from_date, to_date) -> DataFrame:
     """Running trips never reported in realtime although polled during their window.
 
     ``polls`` hold ``source, fetched_at`` of valid trip-update payloads with
@@ -455,7 +456,7 @@ def ghost_trips(lines: DataFrame, tu_entities: DataFrame, polls: DataFrame, from
     )
 
 
-def alert_affected_departures(alert_rows: DataFrame, latest_payloads: DataFrame, lines: DataFrame,
+def alert_affected_departures(alert_rows: DataFrame, latest_payloads: DataFrame, lines: ScheduleInput,
                               from_date, to_date) -> DataFrame:
     """Scheduled departures under an alert in force, per alert and service date.
 

@@ -13,7 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlake.functions.csvline import raw_field_at
 from transitlake.functions.timefn import parse_yyyymmdd
+from transitlake.functions.csvline import csv_record
+from transitlake.session import materialize
 from transitlake.sources.file_lines import GTFS_TABLES, csv_records, gtfs_files
 
 SNAPSHOT = ["source", "partition_date"]
@@ -21,38 +24,95 @@ SNAPSHOT = ["source", "partition_date"]
 WEEKDAY_COLUMNS = ["sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday"]
 
 
-def schedule_records(lines: DataFrame, tables=GTFS_TABLES, keep_line: bool = False) -> DataFrame:
-    """Records of the chosen schedule tables as maps, one row per data line.
+class StagedSchedule:
+    """Parsed records of the seven tables and the list of landed table files,
+    written once to the shared checkpoint folder.
+
+    Queries that read several schedule tables parse the raw lines once
+    through :func:`stage` and hand this object to the operators below, which
+    accept it wherever they accept raw lines.
+    """
+
+    def __init__(self, records: DataFrame, files: DataFrame):
+        self.records = records
+        self.files = files
+
+
+ScheduleInput = DataFrame | StagedSchedule
+
+
+def stage(lines: DataFrame) -> StagedSchedule:
+    """Parse every schedule table of ``lines`` once and write the result.
+
+    The records are stored without their name-to-field map, which is rebuilt
+    from ``header`` and ``fields`` by the few readers that need it.
+    """
+    files = gtfs_files(lines)
+    # the listing only needs file paths, which the scan prunes to
+    listing = files.select("file_path", *SNAPSHOT, "table_name").distinct()
+    records = materialize(csv_records(files, keep_line=True).drop("record"), "schedule-records")
+    return StagedSchedule(records.withColumn("record", csv_record(F.col("header"), F.col("fields"))), listing)
+
+
+def schedule_records(lines, tables=GTFS_TABLES, keep_line: bool = False) -> DataFrame:
+    """Records of the chosen schedule tables, one row per data line.
 
     Columns: ``table_name, source, partition_date, file_path, line_number,
-    header, record`` (and the cleaned ``line`` when asked for).
+    header, fields, record`` (and the cleaned ``line`` when asked for).
+    ``lines`` are raw landed lines or a :class:`StagedSchedule`.
     """
+    if isinstance(lines, StagedSchedule):
+        recs = lines.records
+        if tuple(tables) != tuple(GTFS_TABLES):
+            recs = recs.where(F.col("table_name").isin(*tables))
+        return recs if keep_line else recs.drop("line")
     files = gtfs_files(lines)
     if tuple(tables) != tuple(GTFS_TABLES):
         files = files.where(F.col("table_name").isin(*tables))
     return csv_records(files, keep_line=keep_line)
 
 
+def table_files(lines) -> DataFrame:
+    """``file_path, source, partition_date, table_name`` of every landed table file."""
+    if isinstance(lines, StagedSchedule):
+        return lines.files
+    return gtfs_files(lines).select("file_path", *SNAPSHOT, "table_name").distinct()
+
+
+def columns(recs: DataFrame, names: list[str], keep: list[str] | None = None, trim: bool = True) -> DataFrame:
+    """Named columns of parsed records, unquoted, empty as NULL, trimmed.
+
+    Fields are taken by header position in one projection and cleaned in
+    the next, so no expression is repeated per use.
+    """
+    keep = list(keep or [])
+    raw = recs.select(*keep, *[raw_field_at(F.col("header"), F.col("fields"), n).alias(f"_raw_{i}")
+                              for i, n in enumerate(names)])
+    out = []
+    for i, n in enumerate(names):
+        v = F.nullif(F.col(f"_raw_{i}"), F.lit(""))
+        out.append((F.trim(v) if trim else v).alias(n))
+    return raw.select(*keep, *out)
+
+
 def field(name: str) -> Column:
-    """A record field with surrounding spaces trimmed."""
+    """A record field with surrounding spaces trimmed (from the record map)."""
     return F.trim(F.col("record")[name])
 
 
-def table(lines: DataFrame, name: str, columns: list[str], keep: list[str] | None = None) -> DataFrame:
+def table(lines: ScheduleInput, name: str, cols: list[str], keep: list[str] | None = None) -> DataFrame:
     """Trimmed text columns of one schedule table, per snapshot."""
-    recs = schedule_records(lines, (name,))
-    keep = keep or []
-    return recs.select(*SNAPSHOT, *keep, *[field(c).alias(c) for c in columns])
+    return columns(schedule_records(lines, (name,)), cols, keep=[*SNAPSHOT, *(keep or [])])
 
 
-def snapshots(lines: DataFrame) -> DataFrame:
+def snapshots(lines) -> DataFrame:
     """``source, partition_date`` of every snapshot with at least one table file."""
-    return gtfs_files(lines).select(*SNAPSHOT).distinct()
+    return table_files(lines).select(*SNAPSHOT).distinct()
 
 
-def table_presence(lines: DataFrame) -> DataFrame:
+def table_presence(lines) -> DataFrame:
     """``source, partition_date, table_name`` for every table file a snapshot has."""
-    return gtfs_files(lines).select(*SNAPSHOT, "table_name").distinct()
+    return table_files(lines).select(*SNAPSHOT, "table_name").distinct()
 
 
 # ---------------------------------------------------------------------------
@@ -64,39 +124,29 @@ TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
 
 def gtfs_seconds(text: Column) -> Column:
     """``H:MM:SS`` or ``HH:MM:SS`` (hours may pass 23) as seconds; else NULL."""
-    t = F.trim(text)
-    ok = t.rlike(TIME_PATTERN)
-    secs = (
-        F.regexp_extract(t, TIME_PATTERN, 1).cast("int") * 3600
-        + F.regexp_extract(t, TIME_PATTERN, 2).cast("int") * 60
-        + F.regexp_extract(t, TIME_PATTERN, 3).cast("int")
-    )
-    return F.when(ok, secs)
+    parts = F.when(text.rlike(TIME_PATTERN), F.split(text, ":"))
+    return F.aggregate(parts, F.lit(0), lambda acc, p: acc * 60 + p.cast("int"))
 
 
 def integer(text: Column) -> Column:
-    """Integer value of text, NULL when it is not an integer."""
-    t = F.trim(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    """Integer value of (trimmed) text, NULL when it is not an integer."""
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
 
 
-def typed_stop_times(lines: DataFrame) -> DataFrame:
+def typed_stop_times(lines: ScheduleInput) -> DataFrame:
     """Stop times with integer sequence and times in seconds after service-day start.
 
     Records equal in every output column collapse to one row.
     """
-    recs = schedule_records(lines, ("stop_times",))
-    return recs.select(
-        *SNAPSHOT,
-        field("trip_id").alias("trip_id"),
-        integer(F.col("record")["stop_sequence"]).alias("stop_sequence"),
-        field("stop_id").alias("stop_id"),
-        gtfs_seconds(F.col("record")["arrival_time"]).alias("arrival_secs"),
-        gtfs_seconds(F.col("record")["departure_time"]).alias("departure_secs"),
+    text = table(lines, "stop_times", ["trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time"])
+    return text.select(
+        *SNAPSHOT, "trip_id", integer(F.col("stop_sequence")).alias("stop_sequence"), "stop_id",
+        gtfs_seconds(F.col("arrival_time")).alias("arrival_secs"),
+        gtfs_seconds(F.col("departure_time")).alias("departure_secs"),
     ).distinct()
 
 
-def trips(lines: DataFrame) -> DataFrame:
+def trips(lines: ScheduleInput) -> DataFrame:
     return table(lines, "trips", ["trip_id", "route_id", "service_id", "direction_id"])
 
 
@@ -104,7 +154,7 @@ def trips(lines: DataFrame) -> DataFrame:
 # Service calendar
 # ---------------------------------------------------------------------------
 
-def service_dates(lines: DataFrame) -> DataFrame:
+def service_dates(lines: ScheduleInput) -> DataFrame:
     """Dates on which each service of each snapshot runs.
 
     A calendar row runs on the weekdays it flags between its start and end
@@ -137,7 +187,7 @@ def _as_date(d) -> Column:
     return F.lit(d)
 
 
-def version_in_force(lines: DataFrame, from_date, to_date) -> DataFrame:
+def version_in_force(lines: ScheduleInput, from_date, to_date) -> DataFrame:
     """``source, service_date, partition_date``: the latest snapshot dated on or
     before each date of ``[from_date, to_date]``.
 
@@ -160,7 +210,7 @@ def version_in_force(lines: DataFrame, from_date, to_date) -> DataFrame:
     )
 
 
-def running_trips(lines: DataFrame, from_date, to_date) -> DataFrame:
+def running_trips(lines: ScheduleInput, from_date, to_date) -> DataFrame:
     """Trips of the snapshot in force that run on each date of the range.
 
     Columns: ``source, partition_date, service_date, trip_id, route_id,
@@ -173,14 +223,14 @@ def running_trips(lines: DataFrame, from_date, to_date) -> DataFrame:
     )
 
 
-def trip_stop_times(lines: DataFrame) -> DataFrame:
+def trip_stop_times(lines: ScheduleInput) -> DataFrame:
     """Typed stop times with ``is_last``: the row holds its trip's greatest stop_sequence."""
     st = typed_stop_times(lines)
     w = Window.partitionBy(*SNAPSHOT, "trip_id")
     return st.withColumn("is_last", F.col("stop_sequence") == F.max("stop_sequence").over(w))
 
 
-def departures(lines: DataFrame, from_date, to_date) -> DataFrame:
+def departures(lines: ScheduleInput, from_date, to_date) -> DataFrame:
     """Scheduled departures: stop times of running trips except each trip's last stop.
 
     Columns: ``source, partition_date, service_date, trip_id, route_id,
@@ -191,7 +241,7 @@ def departures(lines: DataFrame, from_date, to_date) -> DataFrame:
     return st.join(run, [*SNAPSHOT, "trip_id"])
 
 
-def stop_departures_per_day(lines: DataFrame, from_date, to_date) -> DataFrame:
+def stop_departures_per_day(lines: ScheduleInput, from_date, to_date) -> DataFrame:
     deps = departures(lines, from_date, to_date)
     return deps.groupBy("stop_id", "service_date").agg(
         F.count("*").alias("departures"),
@@ -201,13 +251,13 @@ def stop_departures_per_day(lines: DataFrame, from_date, to_date) -> DataFrame:
     )
 
 
-def scheduled_trips_per_day(lines: DataFrame, from_date, to_date) -> DataFrame:
+def scheduled_trips_per_day(lines: ScheduleInput, from_date, to_date) -> DataFrame:
     return running_trips(lines, from_date, to_date).groupBy("source", "route_id", "service_date").agg(
         F.count_distinct("trip_id").alias("trips")
     )
 
 
-def scheduled_headways(lines: DataFrame, from_date, to_date) -> DataFrame:
+def scheduled_headways(lines: ScheduleInput, from_date, to_date) -> DataFrame:
     """Gap to the previous departure of the same route and direction at the stop."""
     deps = departures(lines, from_date, to_date).where(F.col("departure_secs").isNotNull())
     w = Window.partitionBy("source", "route_id", "direction_id", "stop_id", "service_date").orderBy(
@@ -221,7 +271,7 @@ def scheduled_headways(lines: DataFrame, from_date, to_date) -> DataFrame:
     )
 
 
-def trip_spans(lines: DataFrame) -> DataFrame:
+def trip_spans(lines: ScheduleInput) -> DataFrame:
     st = typed_stop_times(lines)
     routes = trips(lines).groupBy(*SNAPSHOT, "trip_id").agg(F.min("route_id").alias("route_id"))
     spans = st.groupBy(*SNAPSHOT, "trip_id").agg(
@@ -242,7 +292,7 @@ def trip_spans(lines: DataFrame) -> DataFrame:
 DIFF_KINDS = {"stop": ("stops", "stop_id"), "route": ("routes", "route_id"), "trip": ("trips", "trip_id")}
 
 
-def snapshot_pairs(lines: DataFrame) -> DataFrame:
+def snapshot_pairs(lines: ScheduleInput) -> DataFrame:
     """Each snapshot with its source's previous one, by partition_date text."""
     w = Window.partitionBy("source").orderBy("partition_date")
     return snapshots(lines).withColumn("previous_date", F.lag("partition_date").over(w)).where(
@@ -250,7 +300,7 @@ def snapshot_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def schedule_snapshot_diff(lines: DataFrame) -> DataFrame:
+def schedule_snapshot_diff(lines: ScheduleInput) -> DataFrame:
     """Ids added, removed or changed between consecutive snapshots of a source.
 
     An id changed when its sets of distinct value tuples, over the columns
@@ -298,17 +348,18 @@ def schedule_snapshot_diff(lines: DataFrame) -> DataFrame:
     )
 
 
-def stop_versions(lines: DataFrame) -> DataFrame:
+def stop_versions(lines: ScheduleInput) -> DataFrame:
     """Versioned stop dimension (type 2 history) over each source's snapshots."""
     snaps = snapshots(lines)
     w_snap = Window.partitionBy("source").orderBy("partition_date")
     ordered = snaps.withColumn("snap_idx", F.row_number().over(w_snap))
-    stops = schedule_records(lines, ("stops",)).select(
-        *SNAPSHOT, field("stop_id").alias("stop_id"),
+    text = table(lines, "stops", ["stop_id", "stop_name", "stop_lat", "stop_lon"])
+    stops = text.select(
+        *SNAPSHOT, "stop_id",
         F.struct(
-            field("stop_name").alias("stop_name"),
-            F.trim(F.col("record")["stop_lat"]).try_cast("double").alias("stop_lat"),
-            F.trim(F.col("record")["stop_lon"]).try_cast("double").alias("stop_lon"),
+            "stop_name",
+            F.col("stop_lat").try_cast("double").alias("stop_lat"),
+            F.col("stop_lon").try_cast("double").alias("stop_lon"),
         ).alias("attrs"),
     ).where(F.col("stop_id").isNotNull())
     per_snapshot = stops.groupBy(*SNAPSHOT, "stop_id").agg(F.min("attrs").alias("attrs")).join(ordered, SNAPSHOT)
@@ -337,7 +388,7 @@ def stop_versions(lines: DataFrame) -> DataFrame:
 # Validation
 # ---------------------------------------------------------------------------
 
-def schedule_integrity_checks(lines: DataFrame) -> DataFrame:
+def schedule_integrity_checks(lines: ScheduleInput) -> DataFrame:
     """Broken references, repeated stop_times lines and missing files per snapshot."""
     present = table_presence(lines)
     snaps = snapshots(lines)
@@ -365,9 +416,10 @@ def schedule_integrity_checks(lines: DataFrame) -> DataFrame:
         unknown(tr, "service_id", services, ["calendar", "calendar_dates"], "trips_unknown_service"),
     ]
     repeated = (
-        schedule_records(lines, ("stop_times",), keep_line=True)
+        columns(schedule_records(lines, ("stop_times",), keep_line=True), ["trip_id"],
+                keep=[*SNAPSHOT, "file_path", "line"])
         .groupBy(*SNAPSHOT, "file_path", "line")
-        .agg(F.count("*").alias("copies"), F.first(field("trip_id")).alias("detail"))
+        .agg(F.count("*").alias("copies"), F.first("trip_id").alias("detail"))
         .where(F.col("copies") > 1)
         .groupBy(*SNAPSHOT, "detail")
         .agg(F.sum(F.col("copies") - 1).alias("count"))
@@ -388,13 +440,13 @@ def schedule_integrity_checks(lines: DataFrame) -> DataFrame:
 # Transfers
 # ---------------------------------------------------------------------------
 
-def running_stop_times(lines: DataFrame, from_date, to_date) -> DataFrame:
+def running_stop_times(lines: ScheduleInput, from_date, to_date) -> DataFrame:
     """Typed stop times of running trips, with ``is_last`` and the trip's route."""
     run = running_trips(lines, from_date, to_date).drop("service_id")
     return trip_stop_times(lines).join(run, [*SNAPSHOT, "trip_id"])
 
 
-def hub_transfer_windows(lines: DataFrame, from_date, to_date, min_wait: int = 180, max_wait: int = 900) -> DataFrame:
+def hub_transfer_windows(lines: ScheduleInput, from_date, to_date, min_wait: int = 180, max_wait: int = 900) -> DataFrame:
     """Arrivals of one route followed within ``[min_wait, max_wait]`` seconds by a
     departure of another route at the same stop and service date.
 

@@ -11,7 +11,7 @@ from transitlake.operators import schedule as sch
 from transitlake.operators import weather as wx
 from transitlake.operators.nearest import nearest
 from transitlake.plans.schedule import FROM_DATE, TO_DATE
-from transitlake.session import shared_dir
+from transitlake.session import materialize, shared_dir
 from transitlake.sources.tables import read_table
 
 
@@ -19,8 +19,9 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_snapshots")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "gtfs_file_lines")
+def _lines(spark: SparkSession, data_dir: str) -> sch.StagedSchedule:
+    """The schedule, parsed once per query since every user reads several tables."""
+    return sch.stage(read_table(spark, data_dir, "gtfs_file_lines"))
 
 
 def trip_update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def trip_update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_update_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip_update entity of any valid payload, stop updates or not."""
     decoded = rt.decoded_payloads(_snapshots(spark, data_dir), kinds=("trip_update",))
-    return rt.trip_update_entities(rt.feed_entities(decoded))
+    return materialize(rt.trip_update_entities(rt.feed_entities(decoded)).drop("stop_time_update"), "trip-entities")
 
 
 def vehicle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,9 @@ def latest_stop_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delays_with_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.arrival_delays(latest_stop_predictions(spark, data_dir), _lines(spark, data_dir))
+    # the predictions feed both the fact side and the snapshot lookup
+    latest = materialize(latest_stop_predictions(spark, data_dir), "latest-predictions")
+    return an.arrival_delays(latest, _lines(spark, data_dir))
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +152,7 @@ def weather_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ghost_trips(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
-    decoded = rt.decoded_payloads(_snapshots(spark, data_dir), kinds=("trip_update",))
+    decoded = materialize(rt.decoded_payloads(_snapshots(spark, data_dir), kinds=("trip_update",)), "trip-payloads")
     entities = rt.trip_update_entities(rt.feed_entities(decoded))
     polls = rt.valid_payloads(decoded).where(
         (F.col("feed") == "trip_updates") & F.exists("entities", lambda e: e["kinds"]["has_trip_update"])
@@ -158,7 +161,7 @@ def ghost_trips(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date
 
 
 def alert_affected_departures(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
-    projected = alert_projection(spark, data_dir).where(F.col("entity_id").isNotNull())
+    projected = materialize(alert_projection(spark, data_dir).where(F.col("entity_id").isNotNull()), "alerts")
     latest = projected.groupBy("source", "entity_id").agg(
         F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id")
     )
@@ -172,10 +175,10 @@ def nearest_weather_station(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     latest = sch.snapshots(lines).groupBy("source").agg(F.max("partition_date").alias("partition_date"))
     recs = sch.schedule_records(lines, ("stops",)).join(latest, sch.SNAPSHOT, "left_semi")
-    stops = recs.select(
-        "source", sch.field("stop_id").alias("stop_id"), "line_number",
-        F.trim(F.col("record")["stop_lat"]).try_cast("double").alias("lat"),
-        F.trim(F.col("record")["stop_lon"]).try_cast("double").alias("lon"),
+    text = sch.columns(recs, ["stop_id", "stop_lat", "stop_lon"], keep=["source", "line_number"])
+    stops = text.select(
+        "source", "stop_id", "line_number",
+        F.col("stop_lat").try_cast("double").alias("lat"), F.col("stop_lon").try_cast("double").alias("lon"),
     ).where(F.col("stop_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
     first = stops.groupBy("source", "stop_id").agg(F.min_by(F.struct("lat", "lon"), "line_number").alias("p")).select(
         "source", "stop_id", "p.lat", "p.lon"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.operators import realtime as rt
+from transitlake.operators import schedule as sch
 from transitlake.session import run_dir
 from transitlake.sources.tables import read_table, stream_table, table_path
 from transitlake.streaming import feeds
@@ -62,7 +63,7 @@ def stream_feed_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_route_delays")
-    lines = read_table(spark, data_dir, "gtfs_file_lines")
+    lines = sch.stage(read_table(spark, data_dir, "gtfs_file_lines"))
     _run(feeds.stream_route_delays(_stream(spark, data_dir), lines, f"{base}/out", f"{base}/checkpoint",
                                    available_now=True))
     return feeds.read_route_delays(spark, f"{base}/out")

@@ -43,3 +43,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below :func:`shared_dir` for one run of job ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below :func:`shared_dir` and read it back.
+
+    Used where one intermediate result feeds several branches of a plan: the
+    branches then scan the written table (with column pruning) instead of
+    recomputing it, and the plan gets a boundary the optimizer does not
+    inline expressions across.  The folder is scratch space of this run.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -26,22 +26,36 @@ def path_part(path: Column, index: int) -> Column:
     return F.element_at(F.split(path, "/"), index)
 
 
-def csv_records(lines: DataFrame, keep_line: bool = False) -> DataFrame:
-    """One row per data line: the input's columns, ``header`` and ``record``.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+
+
+def csv_records(lines: DataFrame, keep_line: bool = False, width: int | None = None) -> DataFrame:
+    """One row per data line: the input's columns, ``header``, ``fields`` and ``record``.
 
     Line 1 of a file is its header; empty lines are skipped; every other line
-    is one record, including repeated lines.  ``line`` (cleaned) is kept only
-    when ``keep_line`` is set.
+    is one record, including repeated lines.  Data lines are parsed by the
+    JVM CSV parser (``from_csv``) into ``width`` positional string fields,
+    ``width`` being the widest header (found with one small aggregate when
+    not given).  ``fields`` hold the unquoted values, NULL when empty;
+    readers of a few columns take them by header position
+    (:func:`transitlake.functions.csvline.raw_field_at`), and the unused
+    ``record`` map is then pruned from the plan.  ``line`` (cleaned) is kept
+    only when ``keep_line`` is set.
     """
     extra = [c for c in lines.columns if c not in ("file_path", "line_number", "line")]
     cleaned = lines.withColumn("line", clean_line(F.col("line")))
     headers = cleaned.where(F.col("line_number") == 1).select(
         "file_path", csv_fields(F.col("line")).alias("header")
     )
+    if width is None:
+        width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    schema = ", ".join(f"c{i} string" for i in range(width))
     data = cleaned.where((F.col("line_number") > 1) & (F.col("line") != ""))
-    return data.join(headers, "file_path").select(
-        *extra, "file_path", "line_number", "header",
-        csv_record(F.col("header"), csv_fields(F.col("line"))).alias("record"),
+    parsed = data.withColumn("_csv", F.from_csv(F.col("line"), schema, CSV_OPTIONS))
+    fields = F.array(*[F.col("_csv")[f"c{i}"] for i in range(width)])
+    return parsed.join(headers, "file_path").select(
+        *extra, "file_path", "line_number", "header", fields.alias("fields"),
+        csv_record(F.col("header"), fields).alias("record"),
         *(["line"] if keep_line else []),
     )
 

@@ -58,12 +58,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Landed tables whose rows carry heavy per-row work (CSV parsing, decoding).
+SPREAD = {"gtfs_file_lines", "weather_file_lines", "feed_snapshots", "weather_responses"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table of ``data_dir`` (``<data_dir>/<name>.parquet``)."""
+    """One landed table of ``data_dir`` (``<data_dir>/<name>.parquet``).
+
+    A scan of a heavy table that yields fewer partitions than the cluster
+    has cores (a table landed as one small file) is spread round-robin over
+    all cores, so parsing and decoding do not run in a single task.  Large
+    tables already split into many partitions and are left as they are.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    if name in SPREAD:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

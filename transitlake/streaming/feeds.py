@@ -121,16 +121,20 @@ def stream_route_delays(stream: DataFrame, lines: DataFrame, out: str, checkpoin
         decoded = rt.decode_feed(batch, kinds=("trip_update",))
         rows = rt.trip_update_rows(rt.feed_entities(decoded), keep=["payload_id", "fetched_at", "source"]).where(
             (F.col("trip_id") != "") & F.col("stop_sequence").isNotNull()
-        )
-        m = an.match_schedule(rows, lines).where(
-            F.col("scheduled_epoch").isNotNull() & F.col("predicted_epoch").isNotNull()
-        )
-        delay = F.col("predicted_epoch") - F.col("scheduled_epoch")
-        part = m.groupBy(
-            "source", F.col("sched_route_id").alias("route_id"),
-            utc_floor(F.col("fetched_at"), window_secs).alias("window_start"),
-        ).agg(F.count("*").alias("events"), F.sum(delay).alias("delay_sum"), F.count_if(delay > 300).alias("late_events"))
-        write_batch(part, f"{out}/route_delays", batch_id)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            m = an.match_schedule(rows, lines).where(
+                F.col("scheduled_epoch").isNotNull() & F.col("predicted_epoch").isNotNull()
+            )
+            delay = F.col("predicted_epoch") - F.col("scheduled_epoch")
+            part = m.groupBy(
+                "source", F.col("sched_route_id").alias("route_id"),
+                utc_floor(F.col("fetched_at"), window_secs).alias("window_start"),
+            ).agg(F.count("*").alias("events"), F.sum(delay).alias("delay_sum"),
+                  F.count_if(delay > 300).alias("late_events"))
+            write_batch(part, f"{out}/route_delays", batch_id)
+        finally:
+            rows.unpersist()
 
     return start(src, handle, checkpoint, name="route_delays", **trigger)
 
