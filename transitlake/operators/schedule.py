@@ -455,8 +455,14 @@ def hub_transfer_windows(lines: ScheduleInput, from_date, to_date, min_wait: int
     and a running count over that route's ordered departures gives the
     number inside the window and the first one in it.
     """
-    rows = running_stop_times(lines, from_date, to_date).withColumn(
-        "route", F.concat_ws(":", F.col("source"), F.coalesce(F.col("route_id"), F.lit("")))
+    # arrivals, departures and the routes serving each stop all come from
+    # these rows, so they are written once
+    rows = materialize(
+        running_stop_times(lines, from_date, to_date).select(
+            "stop_id", "service_date", "source", "trip_id", "stop_sequence", "arrival_secs", "departure_secs",
+            "is_last", F.concat_ws(":", F.col("source"), F.coalesce(F.col("route_id"), F.lit(""))).alias("route"),
+        ),
+        "running-stop-times",
     )
     deps = rows.where(F.col("departure_secs").isNotNull() & ~F.coalesce(F.col("is_last"), F.lit(False))).select(
         "stop_id", "service_date", F.col("route").alias("to_route"), F.col("departure_secs").alias("t")
@@ -472,11 +478,16 @@ def hub_transfer_windows(lines: ScheduleInput, from_date, to_date, min_wait: int
     ev = deps.select(*keys, "t", F.lit(1).alias("kind"), *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_id])
     lo = probes.select(*keys, (F.col("a") + min_wait).alias("t"), F.lit(0).alias("kind"), *probe_id)
     hi = probes.select(*keys, (F.col("a") + max_wait).alias("t"), F.lit(2).alias("kind"), *probe_id)
-    order = Window.partitionBy(*keys).orderBy("t", "kind")
+    # both are running aggregates over a growing frame, which Spark evaluates
+    # in one pass; the next departure is a running minimum in reverse order
+    forward = Window.partitionBy(*keys).orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    backward = Window.partitionBy(*keys).orderBy(F.col("t").desc(), F.col("kind").desc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     merged = (
         ev.unionByName(lo).unionByName(hi)
-        .withColumn("run", F.sum((F.col("kind") == 1).cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("next_dep", F.min(F.when(F.col("kind") == 1, F.col("t"))).over(order.rowsBetween(0, Window.unboundedFollowing)))
+        .withColumn("run", F.sum((F.col("kind") == 1).cast("long")).over(forward))
+        .withColumn("next_dep", F.min(F.when(F.col("kind") == 1, F.col("t"))).over(backward))
         .where(F.col("kind") != 1)
     )
     per_arrival = merged.groupBy(*keys, *probe_id).agg(
