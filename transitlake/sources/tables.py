@@ -58,17 +58,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Landed tables whose rows carry heavy per-row work (CSV parsing, decoding).
-SPREAD = {"gtfs_file_lines", "weather_file_lines", "feed_snapshots", "weather_responses"}
+# Landed tables parsed row by row before any shuffle.  Payload tables are not
+# listed: their deduplication by id already spreads them by hash.
+SPREAD = {"gtfs_file_lines", "weather_file_lines"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table of ``data_dir`` (``<data_dir>/<name>.parquet``).
 
-    A scan of a heavy table that yields fewer partitions than the cluster
+    A scan of a line table that yields fewer partitions than the cluster
     has cores (a table landed as one small file) is spread round-robin over
-    all cores, so parsing and decoding do not run in a single task.  Large
-    tables already split into many partitions and are left as they are.
+    all cores, so parsing does not run in a single task.  Filters and column
+    pruning still reach the scan; large tables already split into many
+    partitions and are left as they are.
     """
     reader = spark.read
     if name in SCHEMAS:
