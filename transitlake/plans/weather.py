@@ -65,3 +65,82 @@ def weather_history_yearly_summary(spark: SparkSession, data_dir: str) -> DataFr
 
 def weather_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.history_gaps(wx.typed_history(wx.weather_history_records(history_lines(spark, data_dir))))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# daily-weather queries return; tests compare the queries with it.
+
+DAILY_ELEMENTS_SQL = """
+WITH ok AS (
+    SELECT DISTINCT ON (response_id) response_id, fetched_at, body
+    FROM weather_responses WHERE status = 200
+), parsed AS (
+    SELECT response_id, fetched_at, json_valid(body) AS body_ok,
+           CASE WHEN json_valid(body) THEN json_extract(body, '$.results[*]') END AS results
+    FROM ok
+), elements AS (
+    SELECT response_id, fetched_at, i - 1 AS element_index, results[i] AS e
+    FROM (SELECT *, unnest(range(1, len(results) + 1)) AS i FROM parsed WHERE body_ok AND results IS NOT NULL)
+), typed AS (
+    SELECT response_id, fetched_at, element_index,
+           json_extract_string(e, '$.station') AS station,
+           json_extract_string(e, '$.datatype') AS datatype,
+           CASE WHEN json_type(e, '$.value') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'VARCHAR')
+                THEN TRY_CAST(json_extract_string(e, '$.value') AS DOUBLE) END AS raw_value,
+           CASE WHEN regexp_matches(left(json_extract_string(e, '$.date'), 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                THEN TRY_CAST(left(json_extract_string(e, '$.date'), 10) AS DATE) END AS date
+    FROM elements
+)
+SELECT response_id, fetched_at, element_index, station, datatype,
+       CASE WHEN isfinite(raw_value) THEN raw_value END AS value, date
+FROM typed
+"""
+
+INGEST_DAILY_WEATHER_SQL = f"""
+SELECT response_id, fetched_at, station, datatype, value, date
+FROM ({DAILY_ELEMENTS_SQL}) WHERE value IS NOT NULL AND date IS NOT NULL
+"""
+
+DAILY_WEATHER_REJECTS_SQL = f"""
+SELECT DISTINCT ON (response_id) response_id, CAST(NULL AS INTEGER) AS element_index, 'not_json' AS reason
+FROM weather_responses WHERE status = 200 AND NOT json_valid(body)
+UNION ALL
+SELECT response_id, element_index,
+       CASE WHEN value IS NULL THEN 'bad_value' ELSE 'bad_date' END AS reason
+FROM ({DAILY_ELEMENTS_SQL}) WHERE value IS NULL OR date IS NULL
+"""
+
+CURRENT_DAILY_WEATHER_SQL = f"""
+WITH obs AS (
+    SELECT * FROM ({DAILY_ELEMENTS_SQL}) WHERE value IS NOT NULL AND date IS NOT NULL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY station, datatype, date
+                                 ORDER BY fetched_at DESC, response_id DESC, element_index DESC) AS rn,
+           count(DISTINCT response_id) OVER (PARTITION BY station, datatype, date) AS fetch_count
+    FROM obs
+)
+SELECT station, datatype, date, value, fetched_at, fetch_count FROM ranked WHERE rn = 1
+"""
+
+DAILY_WEATHER_WIDE_SQL = f"""
+SELECT station, date,
+       max(CASE WHEN datatype = 'PRCP' THEN value END) AS prcp,
+       max(CASE WHEN datatype = 'SNOW' THEN value END) AS snow,
+       max(CASE WHEN datatype = 'SNWD' THEN value END) AS snwd,
+       max(CASE WHEN datatype = 'TMAX' THEN value END) AS tmax,
+       max(CASE WHEN datatype = 'TMIN' THEN value END) AS tmin,
+       max(CASE WHEN datatype = 'AWND' THEN value END) AS awnd,
+       max(CASE WHEN datatype = 'TAVG' THEN value END) AS tavg
+FROM ({CURRENT_DAILY_WEATHER_SQL}) GROUP BY station, date
+"""
+
+WEATHER_REVISIONS_SQL = f"""
+WITH obs AS (
+    SELECT *, lag(value) OVER w AS previous_value, lag(fetched_at) OVER w AS previous_fetched_at
+    FROM ({DAILY_ELEMENTS_SQL})
+    WHERE value IS NOT NULL AND date IS NOT NULL
+    WINDOW w AS (PARTITION BY station, datatype, date ORDER BY fetched_at, response_id, element_index)
+)
+SELECT station, datatype, date, response_id, fetched_at, value, previous_value, previous_fetched_at
+FROM obs WHERE previous_value IS NOT NULL AND value <> previous_value
+"""
