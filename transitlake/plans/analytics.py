@@ -9,6 +9,7 @@ from transitlake.operators import analytics as an
 from transitlake.operators import realtime as rt
 from transitlake.operators import schedule as sch
 from transitlake.operators import weather as wx
+from transitlake.operators.model import delay_features, train_and_score
 from transitlake.operators.nearest import nearest
 from transitlake.plans.schedule import FROM_DATE, TO_DATE
 from transitlake.session import materialize, shared_dir
@@ -188,3 +189,11 @@ def nearest_weather_station(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     shared_dir(spark)
     return nearest(first, ["source", "stop_id"], stations, "station_id")
+
+
+def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay model trained on earlier service dates and scored on all, the latest date as live."""
+    delays = arrival_delays(spark, data_dir)
+    days = an.regional_weather(daily_weather_wide(spark, data_dir)).select("service_date", "region_prcp", "region_snow")
+    obs = materialize(delay_features(delays, days), "delay-observations")
+    return train_and_score(obs)
