@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from transitlake.functions.timefn import utc_hour
 from transitlake.operators import realtime as rt
 from transitlake.operators.sequence import with_previous
+from transitlake.session import run_dir
+from transitlake.sources import http
 from transitlake.sources.tables import read_table
 
 
@@ -142,3 +144,15 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("lag_secs") > 120).alias("stale_payloads"),
         F.count_if(F.coalesce(unchanged, F.lit(False))).alias("unchanged_payloads"),
     )
+
+
+def fetch_feed_payloads(spark: SparkSession, data_dir: str, timeout: float = 5.0, retries: int = 0) -> DataFrame:
+    """Fetch every feed address of the payload table once and land the responses.
+
+    Without a network every row carries the transport error.  The landed
+    copy lives below the shared checkpoint folder.
+    """
+    requests = http.feed_requests(snapshots(spark, data_dir))
+    fetched = http.fetch(requests, timeout=timeout, retries=retries,
+                         concurrency=spark.sparkContext.defaultParallelism)
+    return http.land(fetched, run_dir(spark, "fetched-payloads"))
