@@ -143,3 +143,18 @@ def test_snapshot_diff_and_stop_history(spark, lines):
     assert hist[("001", "20250101")]["valid_to"] == "20250105"
     assert hist[("001", "20250105")]["is_current"] and hist[("001", "20250105")]["stop_name"] == "Main St North"
     assert hist[("51000", "20250101")]["valid_to"] is None
+
+
+def test_landed_files_read_like_landed_lines(spark, lines, tmp_path):
+    from transitlake.sources.files import schedule_lines
+
+    for path, content in FILES.items():
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("\n".join(content) + "\n", encoding="utf-8", newline="")
+    read = schedule_lines(spark, str(tmp_path / "gtfs"))
+    read = read.withColumn("file_path", F.regexp_extract("file_path", r"(gtfs/.*)$", 1))
+    want = {(r["file_path"], r["line_number"], r["line"]) for r in lines.collect()}
+    got = {(r["file_path"], r["line_number"], r["line"]) for r in read.collect()}
+    assert got == want
+    assert sch.typed_stop_times(read).count() == sch.typed_stop_times(lines).count()
