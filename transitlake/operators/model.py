@@ -43,12 +43,6 @@ def delay_features(delays: DataFrame, weather_days: DataFrame) -> DataFrame:
     )
 
 
-def split_by_date(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Training rows (earlier service dates) and live rows (the latest date)."""
-    last = obs.agg(F.max("service_date")).first()[0]
-    return obs.where(F.col("service_date") < F.lit(last)), obs.where(F.col("service_date") == F.lit(last))
-
-
 def delay_pipeline(reg: float = 0.1) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCols=["route_key", "stop_key"], outputCols=["route_idx", "stop_idx"], handleInvalid="keep"),
@@ -58,18 +52,26 @@ def delay_pipeline(reg: float = 0.1) -> Pipeline:
     ])
 
 
+OUTPUT = ("source string, route_id string, trip_id string, service_date date, stop_sequence bigint, "
+          "stop_id string, delay_secs bigint, predicted_delay_secs double, split string")
+
+
 def train_and_score(obs: DataFrame) -> DataFrame:
     """Fit on the training dates and score every observation.
 
     Returns the observation keys with ``delay_secs``, ``predicted_delay_secs``
-    and ``split`` ('train' or 'live').
+    and ``split`` ('train' or 'live').  With a single service date there is no
+    live day and every row trains; with no rows the result is empty.
     """
-    train, _ = split_by_date(obs)
-    model = delay_pipeline().fit(train)
+    dates = obs.select("service_date").distinct().count()
+    if dates == 0:
+        return obs.sparkSession.createDataFrame([], OUTPUT)
     last = obs.agg(F.max("service_date")).first()[0]
-    scored = model.transform(obs)
-    return scored.select(
+    train = obs.where(F.col("service_date") < F.lit(last)) if dates > 1 else obs
+    model = delay_pipeline().fit(train)
+    live = F.col("service_date") == F.lit(last) if dates > 1 else F.lit(False)
+    return model.transform(obs).select(
         "source", "route_id", "trip_id", "service_date", "stop_sequence", "stop_id", "delay_secs",
         F.col("prediction").alias("predicted_delay_secs"),
-        F.when(F.col("service_date") == F.lit(last), F.lit("live")).otherwise(F.lit("train")).alias("split"),
+        F.when(live, F.lit("live")).otherwise(F.lit("train")).alias("split"),
     )

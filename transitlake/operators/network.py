@@ -174,17 +174,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7, bud
     def total(s: DataFrame) -> float:
         return s.agg(F.sum("s")).first()[0]
 
+    n_nodes = nodes.count()
     s = nodes.select("stop_id", F.lit(1.0).alias("s"))
-    s_total, m = float(nodes.count()), 1
+    s_total, m = float(n_nodes), 1
     while True:
         # s holds the first m terms and power is A^m; double both
         nxt = advance(s, power, s)
         nxt_total = total(nxt)
         if damping / (1 - damping) * (nxt_total - s_total) / m <= rel_tol:
             return _normalise(nxt, nxt_total)
-        indeg = power.groupBy(F.col("v").alias("mid")).agg(F.count("*").alias("i"))
-        outdeg = power.groupBy(F.col("u").alias("mid")).agg(F.count("*").alias("o"))
-        size = indeg.join(outdeg, "mid").agg(F.coalesce(F.sum(F.col("i") * F.col("o")), F.lit(0))).first()[0]
+        if n_nodes * n_nodes <= budget:
+            size = 0  # even a dense power fits the budget
+        else:
+            indeg = power.groupBy(F.col("v").alias("mid")).agg(F.count("*").alias("i"))
+            outdeg = power.groupBy(F.col("u").alias("mid")).agg(F.count("*").alias("o"))
+            size = indeg.join(outdeg, "mid").agg(F.coalesce(F.sum(F.col("i") * F.col("o")), F.lit(0))).first()[0]
         if size > budget:
             # keep A^m: advance m terms per round from s_m
             block, s, s_total = s, nxt, nxt_total

@@ -25,33 +25,36 @@ WEEKDAY_COLUMNS = ["sunday", "monday", "tuesday", "wednesday", "thursday", "frid
 
 
 class StagedSchedule:
-    """Parsed records of the seven tables and the list of landed table files,
-    written once to the shared checkpoint folder.
+    """Parsed records of some schedule tables, written once to the shared
+    checkpoint folder, and the list of all landed table files.
 
     Queries that read several schedule tables parse the raw lines once
     through :func:`stage` and hand this object to the operators below, which
     accept it wherever they accept raw lines.
     """
 
-    def __init__(self, records: DataFrame, files: DataFrame):
+    def __init__(self, records: DataFrame, files: DataFrame, tables: tuple[str, ...]):
         self.records = records
         self.files = files
+        self.tables = tables
 
 
 ScheduleInput = DataFrame | StagedSchedule
 
 
-def stage(lines: DataFrame) -> StagedSchedule:
-    """Parse every schedule table of ``lines`` once and write the result.
+def stage(lines: DataFrame, tables=GTFS_TABLES) -> StagedSchedule:
+    """Parse the chosen schedule tables of ``lines`` once and write the result.
 
     The records are stored without their name-to-field map, which is rebuilt
     from ``header`` and ``fields`` by the few readers that need it.
     """
+    tables = tuple(tables)
     files = gtfs_files(lines)
     # the listing only needs file paths, which the scan prunes to
     listing = files.select("file_path", *SNAPSHOT, "table_name").distinct()
-    records = materialize(csv_records(files, keep_line=True).drop("record"), "schedule-records")
-    return StagedSchedule(records.withColumn("record", csv_record(F.col("header"), F.col("fields"))), listing)
+    chosen = files.where(F.col("table_name").isin(*tables))
+    records = materialize(csv_records(chosen, keep_line=True).drop("record"), "schedule-records")
+    return StagedSchedule(records.withColumn("record", csv_record(F.col("header"), F.col("fields"))), listing, tables)
 
 
 def schedule_records(lines, tables=GTFS_TABLES, keep_line: bool = False) -> DataFrame:
@@ -62,8 +65,11 @@ def schedule_records(lines, tables=GTFS_TABLES, keep_line: bool = False) -> Data
     ``lines`` are raw landed lines or a :class:`StagedSchedule`.
     """
     if isinstance(lines, StagedSchedule):
+        missing = set(tables) - set(lines.tables)
+        if missing:
+            raise ValueError(f"schedule tables {sorted(missing)} were not staged")
         recs = lines.records
-        if tuple(tables) != tuple(GTFS_TABLES):
+        if set(tables) != set(lines.tables):
             recs = recs.where(F.col("table_name").isin(*tables))
         return recs if keep_line else recs.drop("line")
     files = gtfs_files(lines)

@@ -11,7 +11,7 @@ from transitlake.operators import schedule as sch
 from transitlake.operators import weather as wx
 from transitlake.operators.model import delay_features, train_and_score
 from transitlake.operators.nearest import nearest
-from transitlake.plans.schedule import FROM_DATE, TO_DATE
+from transitlake.plans.schedule import FROM_DATE, RUNNING, TO_DATE
 from transitlake.session import materialize, shared_dir
 from transitlake.sources.tables import read_table
 
@@ -20,9 +20,10 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_snapshots")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> sch.StagedSchedule:
-    """The schedule, parsed once per query since every user reads several tables."""
-    return sch.stage(read_table(spark, data_dir, "gtfs_file_lines"))
+def _lines(spark: SparkSession, data_dir: str, tables=("stop_times", "trips")) -> sch.StagedSchedule:
+    """The schedule tables a query reads, parsed once (the matching of
+    predictions reads stop times and trips)."""
+    return sch.stage(read_table(spark, data_dir, "gtfs_file_lines"), tables)
 
 
 def trip_update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def trip_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_realtime_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.unmatched_realtime_trips(trip_update_entities(spark, data_dir), _lines(spark, data_dir))
+    return an.unmatched_realtime_trips(trip_update_entities(spark, data_dir), read_table(spark, data_dir, "gtfs_file_lines"))
 
 
 def vehicle_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,7 @@ def ghost_trips(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date
     polls = rt.valid_payloads(decoded).where(
         (F.col("feed") == "trip_updates") & F.exists("entities", lambda e: e["kinds"]["has_trip_update"])
     ).select("source", "fetched_at")
-    return an.ghost_trips(_lines(spark, data_dir), entities, polls, from_date, to_date)
+    return an.ghost_trips(_lines(spark, data_dir, RUNNING), entities, polls, from_date, to_date)
 
 
 def alert_affected_departures(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
@@ -168,12 +169,12 @@ def alert_affected_departures(spark: SparkSession, data_dir: str, from_date=FROM
     )
     decoded = rt.decoded_payloads(_snapshots(spark, data_dir), "alerts", kinds=("alert",))
     rows = rt.alert_rows(rt.feed_entities(decoded), keep=["source"])
-    return an.alert_affected_departures(rows, latest, _lines(spark, data_dir), from_date, to_date)
+    return an.alert_affected_departures(rows, latest, _lines(spark, data_dir, RUNNING), from_date, to_date)
 
 
 def nearest_weather_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest weather station of every stop of each source's latest snapshot."""
-    lines = _lines(spark, data_dir)
+    lines = read_table(spark, data_dir, "gtfs_file_lines")
     latest = sch.snapshots(lines).groupBy("source").agg(F.max("partition_date").alias("partition_date"))
     recs = sch.schedule_records(lines, ("stops",)).join(latest, sch.SNAPSHOT, "left_semi")
     text = sch.columns(recs, ["stop_id", "stop_lat", "stop_lon"], keep=["source", "line_number"])

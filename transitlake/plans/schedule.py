@@ -21,9 +21,14 @@ def gtfs_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "gtfs_file_lines")
 
 
-def staged_schedule(spark: SparkSession, data_dir: str) -> sch.StagedSchedule:
-    """The schedule parsed once, for queries that read several of its tables."""
-    return sch.stage(gtfs_lines(spark, data_dir))
+# Tables read by the service calendar, and by queries over running trips.
+CALENDAR = ("trips", "calendar", "calendar_dates")
+RUNNING = ("trips", "calendar", "calendar_dates", "stop_times")
+
+
+def staged_schedule(spark: SparkSession, data_dir: str, tables=sch.GTFS_TABLES) -> sch.StagedSchedule:
+    """The chosen schedule tables parsed once, for queries that read several of them."""
+    return sch.stage(gtfs_lines(spark, data_dir), tables)
 
 
 def ingest_schedule_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,27 +64,27 @@ def schedule_version_in_force(spark: SparkSession, data_dir: str, from_date=FROM
 
 
 def scheduled_trips_per_day(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
-    return sch.scheduled_trips_per_day(staged_schedule(spark, data_dir), from_date, to_date)
+    return sch.scheduled_trips_per_day(staged_schedule(spark, data_dir, CALENDAR), from_date, to_date)
 
 
 def stop_departures_per_day(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
-    return sch.stop_departures_per_day(staged_schedule(spark, data_dir), from_date, to_date)
+    return sch.stop_departures_per_day(staged_schedule(spark, data_dir, RUNNING), from_date, to_date)
 
 
 def scheduled_headways(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
-    return sch.scheduled_headways(staged_schedule(spark, data_dir), from_date, to_date)
+    return sch.scheduled_headways(staged_schedule(spark, data_dir, RUNNING), from_date, to_date)
 
 
 def trip_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sch.trip_spans(staged_schedule(spark, data_dir))
+    return sch.trip_spans(gtfs_lines(spark, data_dir))
 
 
 def schedule_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sch.schedule_snapshot_diff(staged_schedule(spark, data_dir))
+    return sch.schedule_snapshot_diff(gtfs_lines(spark, data_dir))
 
 
 def stop_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sch.stop_versions(staged_schedule(spark, data_dir))
+    return sch.stop_versions(gtfs_lines(spark, data_dir))
 
 
 def schedule_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,24 +92,24 @@ def schedule_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_transfer_windows(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
-    return sch.hub_transfer_windows(staged_schedule(spark, data_dir), from_date, to_date)
+    return sch.hub_transfer_windows(staged_schedule(spark, data_dir, RUNNING), from_date, to_date)
 
 
 def stop_network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return net.stop_network_edges(staged_schedule(spark, data_dir))
+    return net.stop_network_edges(gtfs_lines(spark, data_dir))
 
 
 def stop_reachability(spark: SparkSession, data_dir: str, origin: str = "51000") -> DataFrame:
     """Hops from ``origin`` (by default the shared interchange) over the current network."""
     shared_dir(spark)
-    return net.reachability(net.stop_network_edges(staged_schedule(spark, data_dir)).checkpoint(), origin)
+    return net.reachability(net.stop_network_edges(gtfs_lines(spark, data_dir)).checkpoint(), origin)
 
 
 def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
-    return net.connected_components(net.stop_network_edges(staged_schedule(spark, data_dir)).checkpoint())
+    return net.connected_components(net.stop_network_edges(gtfs_lines(spark, data_dir)).checkpoint())
 
 
 def stop_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
-    return net.pagerank(net.stop_network_edges(staged_schedule(spark, data_dir)).checkpoint())
+    return net.pagerank(net.stop_network_edges(gtfs_lines(spark, data_dir)).checkpoint())

@@ -63,7 +63,7 @@ def stream_feed_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_route_delays")
-    lines = sch.stage(read_table(spark, data_dir, "gtfs_file_lines"))
+    lines = sch.stage(read_table(spark, data_dir, "gtfs_file_lines"), ("stop_times", "trips"))
     _run(feeds.stream_route_delays(_stream(spark, data_dir), lines, f"{base}/out", f"{base}/checkpoint",
                                    available_now=True))
     return feeds.read_route_delays(spark, f"{base}/out")
