@@ -1,4 +1,4 @@
-"""The daily-weather queries against their reference SQL in DuckDB."""
+"""The daily-weather queries against their expected-result SQL in DuckDB."""
 
 from __future__ import annotations
 

@@ -61,7 +61,7 @@ FEEDS = {
 
 
 def feed_rows(decoded: DataFrame, feed: str) -> DataFrame:
-    """Contract rows of one feed from decoded payloads."""
+    """Query rows of one feed from decoded payloads."""
     entities = rt.feed_entities(decoded)
     if feed == "trip_updates":
         return rt.trip_update_rows(entities).select(*rt.TRIP_UPDATE_COLUMNS)
@@ -73,7 +73,7 @@ def feed_rows(decoded: DataFrame, feed: str) -> DataFrame:
 
 
 def bronze_rows(rows: DataFrame, feed: str, at: dt.datetime | None = None) -> DataFrame:
-    """Contract rows in the bronze layout of ``feed``, stamped."""
+    """Query rows in the bronze layout of ``feed``, stamped."""
     stamped = stamp_ingestion(rows, at)
     if feed == "trip_updates":
         schema = TRIP_UPDATES_BRONZE

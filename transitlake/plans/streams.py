@@ -43,7 +43,7 @@ def stream_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(feeds.stream_feed(_stream(spark, data_dir), "vehicle_positions", f"{base}/out", f"{base}/checkpoint",
                            available_now=True))
     rows = feeds.read_batches(spark, f"{base}/out/vehicle_positions")
-    # bronze keeps the reference's text columns; typed values are read back from it
+    # bronze keeps the eight vehicle fields as text; typed values are read back from it
     return rows.select(
         "payload_id", "fetched_at", "entity_index", "entity_id", "vehicle_id", "trip_id", "route_id",
         *[F.col(c).try_cast("double").alias(c) for c in ("latitude", "longitude", "bearing", "speed")],

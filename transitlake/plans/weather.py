@@ -67,8 +67,8 @@ def weather_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.history_gaps(wx.typed_history(wx.weather_history_records(history_lines(spark, data_dir))))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
-# daily-weather queries return; tests compare the queries with it.
+# Expected-result SQL (DuckDB, tables as views under their names) stating what
+# the daily-weather queries return; tests compare the queries with it.
 
 DAILY_ELEMENTS_SQL = """
 WITH ok AS (
