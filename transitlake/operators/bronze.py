@@ -60,3 +60,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Iterable[
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/batch={batch_id}")
     return True
+
+
+def read_partitioned(spark, path: str, partition_cols: Iterable[str]) -> DataFrame:
+    """Read a partitioned bronze table with its partition keys kept as text.
+
+    Partition discovery would turn ``partition_date=20250101`` into an
+    integer and drop leading zeros of ids, so the discovered schema is read
+    once and re-applied with the keys as strings; ``mergeSchema`` picks up
+    columns added by later snapshots.
+    """
+    keys = set(partition_cols)
+    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    schema = T.StructType([
+        T.StructField(f.name, T.StringType(), True) if f.name in keys else f for f in found.fields
+    ])
+    return spark.read.schema(schema).option("mergeSchema", "true").parquet(path)

@@ -113,3 +113,31 @@ def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     return net.pagerank(net.stop_network_edges(gtfs_lines(spark, data_dir)).checkpoint())
+
+
+# Expected-result SQL (DuckDB, tables as views under their names) of the
+# snapshot in force for the default date range.
+SCHEDULE_VERSION_IN_FORCE_SQL = f"""
+WITH parts AS (
+    SELECT string_split(file_path, '/') AS p FROM gtfs_file_lines
+), files AS (
+    SELECT p[len(p) - 2] AS source, p[len(p) - 1] AS folder, p[len(p)] AS file_name
+    FROM parts WHERE len(p) >= 3
+), snaps AS (
+    SELECT DISTINCT source, replace(folder, 'GTFS', '') AS partition_date
+    FROM files
+    WHERE starts_with(folder, 'GTFS')
+      AND file_name IN ('agency.txt', 'stops.txt', 'routes.txt', 'trips.txt', 'stop_times.txt',
+                        'calendar.txt', 'calendar_dates.txt')
+), dated AS (
+    SELECT source, partition_date, CAST(try_strptime(partition_date, '%Y%m%d') AS DATE) AS snap_date
+    FROM snaps WHERE regexp_matches(partition_date, '^[0-9]{{8}}$')
+), days AS (
+    SELECT CAST(d AS DATE) AS service_date
+    FROM generate_series(DATE '{FROM_DATE}', DATE '{TO_DATE}', INTERVAL 1 DAY) AS g(d)
+)
+SELECT source, service_date, arg_max(partition_date, snap_date) AS partition_date
+FROM dated JOIN days ON snap_date <= service_date
+WHERE snap_date IS NOT NULL
+GROUP BY source, service_date
+"""

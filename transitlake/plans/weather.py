@@ -144,3 +144,16 @@ WITH obs AS (
 SELECT station, datatype, date, response_id, fetched_at, value, previous_value, previous_fetched_at
 FROM obs WHERE previous_value IS NOT NULL AND value <> previous_value
 """
+
+MISSING_WEATHER_DAYS_SQL = f"""
+WITH plan AS (
+    SELECT station_id, CAST(DATE '{AS_OF}' - CAST(n AS INTEGER) AS DATE) AS day
+    FROM weather_stations, range(1, 6) AS r(n)
+), loaded AS (
+    SELECT DISTINCT station AS station_id, date AS day
+    FROM ({DAILY_ELEMENTS_SQL}) WHERE value IS NOT NULL AND date IS NOT NULL
+)
+SELECT station_id, day FROM plan
+EXCEPT ALL
+SELECT p.station_id, p.day FROM plan p JOIN loaded l USING (station_id, day)
+"""
