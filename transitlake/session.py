@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,10 +23,12 @@ RECOMMENDED_CONF = {
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Iterative jobs cut lineage there and streaming jobs keep their
-    checkpoints and sinks there.  The setting is read from the session and
-    must be set by whoever starts the session: a machine-local folder would
-    not survive the loss of an executor.
+    Iterative jobs cut lineage there, and staged and streaming jobs keep
+    their intermediate tables and checkpoints there.  The setting is read
+    from the session.  When it is unset and the session runs in local mode,
+    all executors share one machine's disk, so a fresh folder on it is
+    taken; on a cluster an unset setting is an error, since a machine-local
+    folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -33,9 +36,11 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="transitlake-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
