@@ -27,7 +27,7 @@ def ok_responses(responses: DataFrame) -> DataFrame:
 
 
 def iso_date(text: Column) -> Column:
-    """First 10 characters as a ``yyyy-MM-dd`` date; NULL when not a valid date."""
+    """First 10 characters as a strict ``yyyy-MM-dd`` date; NULL when not a valid date."""
     head = F.substring(text, 1, 10)
     return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
@@ -197,7 +197,7 @@ def typed_history(records: DataFrame) -> DataFrame:
     entries = records.select(
         "file_path", "line_number", "partition_year",
         F.col("record")["STATION"].alias("station"),
-        F.try_to_date(F.trim(F.col("record")["DATE"]), "yyyy-MM-dd").alias("date"),
+        iso_date(F.trim(F.col("record")["DATE"])).alias("date"),
         F.explode(F.map_filter("record", lambda k, v: ~k.isin(*ID_COLUMNS))).alias("element", "raw"),
     )
     raw = F.trim(F.col("raw"))

@@ -43,7 +43,8 @@ def decode_feed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
         "payload_id", "source", "feed", "fetched_at", "header_timestamp",
         F.col("entity_index"), e["id"].alias("entity_id"),
         rt.entity_kind(e).alias("kind"),
-        F.coalesce(e["trip_update"]["timestamp"], e["vehicle"]["timestamp"]).alias("entity_timestamp"),
+        F.when(e["kinds"]["has_trip_update"], e["trip_update"]["timestamp"])
+        .when(e["kinds"]["has_vehicle"], e["vehicle"]["timestamp"]).alias("entity_timestamp"),
     )
 
 
@@ -83,7 +84,7 @@ def alerts_active_at(spark: SparkSession, data_dir: str, as_of: int = 1741564800
 
     ``as_of`` is epoch seconds; the default is 2025-03-10 00:00 UTC.
     """
-    ok = rt.ok_payloads(snapshots(spark, data_dir), "alerts").where(F.unix_seconds("fetched_at") <= as_of)
+    ok = rt.ok_payloads(snapshots(spark, data_dir), "alerts").where(F.col("fetched_at") <= F.timestamp_seconds(F.lit(as_of)))
     decoded = rt.decoded_payloads(ok, kinds=("alert",))
     valid = rt.valid_payloads(decoded)
     latest = valid.groupBy("source").agg(
