@@ -59,3 +59,14 @@ def test_feed_job_skips_empty_batches(spark, sf_small):
     report = bronze.ingest_feed(snaps, "trip_updates", out)
     assert report["rows"] == 0
     assert not os.path.exists(f"{out}/trip_updates")
+
+
+def test_union_snapshots_and_batch_counts(spark):
+    from transitlake.operators.bronze import batch_counts, union_snapshots
+
+    a = spark.createDataFrame([("1", "x")], "stop_id string, stop_name string")
+    b = spark.createDataFrame([("x2", "2")], "stop_code string, stop_id string")
+    u = union_snapshots([a, b])
+    assert sorted(tuple(r) for r in u.select("stop_id", "stop_name", "stop_code").collect()) == [
+        ("1", "x", None), ("2", None, "x2")]
+    assert batch_counts(u, []).first()["records"] == 2

@@ -43,6 +43,7 @@ def test_rejects_cost_only_their_payload(spark):
     e = bad_text.entity.add(id="x")
     e.alert.header_text.translation.add(text="ok")
     raw_bad_text = bad_text.SerializeToString().replace(b"ok", b"\xff\xfe")
+    # deliberately corrupted payloads, made up for the test
     rows = [
         {"payload_id": "good", "content": good},
         {"payload_id": "truncated", "content": bytes.fromhex("0a7f7878")},
@@ -175,3 +176,13 @@ def test_repeated_payload_counts_once(spark):
     row = {"payload_id": "same", "content": msg.SerializeToString()}
     d = decode(spark, [row, dict(row)], "trip_updates", ("trip_update",))
     assert rt.trip_update_rows(rt.feed_entities(d)).count() == 1
+
+
+def test_entities_of_kind(spark):
+    msg = feed_message()
+    msg.entity.add(id="t").trip_update.trip.trip_id = "T"
+    msg.entity.add(id="v").vehicle.timestamp = 1
+    d = decode(spark, [{"content": msg.SerializeToString()}], kinds=())
+    ents = rt.feed_entities(d)
+    assert [r["entity"]["id"] for r in rt.entities_of(ents, "vehicle").collect()] == ["v"]
+    assert [r["entity"]["id"] for r in rt.entities_of(ents, "trip_update").collect()] == ["t"]

@@ -63,3 +63,8 @@ def parse_yyyymmdd(text: Column) -> Column:
 
 def format_yyyymmdd(d: Column) -> Column:
     return F.date_format(d, "yyyyMMdd")
+
+
+def days_before(as_of: Column, n: Column) -> Column:
+    """The calendar day ``n`` days before ``as_of`` as ``yyyy-MM-dd`` text."""
+    return F.date_format(F.date_sub(as_of, n), "yyyy-MM-dd")

@@ -76,3 +76,19 @@ def read_partitioned(spark, path: str, partition_cols: Iterable[str]) -> DataFra
         T.StructField(f.name, T.StringType(), True) if f.name in keys else f for f in found.fields
     ])
     return spark.read.schema(schema).option("mergeSchema", "true").parquet(path)
+
+
+def batch_counts(df: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Records per write key (for example per payload, or per date partition)."""
+    return df.groupBy(*keys).agg(F.count("*").alias("records"))
+
+
+def union_snapshots(frames: Iterable[DataFrame]) -> DataFrame:
+    """UNION ALL by column name across snapshots; columns a frame lacks are NULL."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("no frames to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -66,6 +66,12 @@ def feed_entities(decoded: DataFrame, keep: Iterable[str] = ("payload_id", "sour
     )
 
 
+def entities_of(entities: DataFrame, kind: str) -> DataFrame:
+    """Entities carrying ``kind`` ('trip_update', 'vehicle' or 'alert')."""
+    flag = {"trip_update": "has_trip_update", "vehicle": "has_vehicle", "alert": "has_alert"}[kind]
+    return entities.where(F.col("entity.kinds")[flag])
+
+
 def entity_kind(entity: Column) -> Column:
     """'trip_update', 'vehicle' or 'alert', the first present in that order."""
     k = entity["kinds"]

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlake.functions.timefn import days_before
 from transitlake.sources.file_lines import csv_records, weather_files
 
 # Main elements of the daily summaries, in column order of the wide table.
@@ -159,7 +160,7 @@ def backfill_requests(stations: DataFrame, as_of, days: int = 5) -> DataFrame:
         as_of = dt.date.fromisoformat(as_of)
     run = F.lit(as_of)
     day = F.date_sub(run, F.col("n"))
-    text = F.date_format(F.col("day"), "yyyy-MM-dd")
+    text = days_before(run, F.col("n"))
     return (
         stations.select("station_id", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("n"))
         .withColumn("day", day)

@@ -26,6 +26,16 @@ def path_part(path: Column, index: int) -> Column:
     return F.element_at(F.split(path, "/"), index)
 
 
+def snapshot_key(folder: Column) -> Column:
+    """``partition_date`` of a snapshot folder: its name with every ``GTFS`` removed (not checked to be a date)."""
+    return F.replace(folder, F.lit("GTFS"), F.lit(""))
+
+
+def year_key(file_name: Column) -> Column:
+    """``partition_year`` of an export: the file name before its first '-', or all of it."""
+    return F.substring_index(file_name, "-", 1)
+
+
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -80,7 +90,7 @@ def gtfs_files(lines: DataFrame) -> DataFrame:
         lines.where(folder.startswith("GTFS") & table.isin(*GTFS_TABLES) & (F.size(F.split("file_path", "/")) >= 3))
         .withColumn("table_name", table)
         .withColumn("source", path_part(F.col("file_path"), -3))
-        .withColumn("partition_date", F.replace(folder, F.lit("GTFS"), F.lit("")))
+        .withColumn("partition_date", snapshot_key(folder))
     )
 
 
@@ -91,6 +101,4 @@ def weather_files(lines: DataFrame) -> DataFrame:
     it has none.
     """
     file_name = path_part(F.col("file_path"), -1)
-    return lines.where(file_name.endswith(".csv")).withColumn(
-        "partition_year", F.substring_index(file_name, "-", 1)
-    )
+    return lines.where(file_name.endswith(".csv")).withColumn("partition_year", year_key(file_name))

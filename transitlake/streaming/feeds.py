@@ -31,8 +31,16 @@ from transitlake.plans.bronze import ingest_feed
 DEFAULT_TRIGGER = "60 seconds"
 
 
-def unique_stream(stream: DataFrame) -> DataFrame:
-    """Payload rows with repeated ``payload_id`` dropped across all batches."""
+def unique_stream(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Payload rows with repeated ``payload_id`` dropped across all batches.
+
+    By default every id seen stays in the state, which is exact for copies
+    landed any time later.  When copies are known to land within a bound
+    (``copies_within``, e.g. ``"2 days"`` of each other by ``landed_at``), the
+    state is kept only that long.
+    """
+    if copies_within:
+        return stream.withWatermark("landed_at", copies_within).dropDuplicatesWithinWatermark(["payload_id"])
     return stream.dropDuplicates(["payload_id"])
 
 
