@@ -15,6 +15,10 @@ CASES = {
                                   ["gtfs_file_lines"]),
     "missing_weather_days": (weather.missing_weather_days, weather.MISSING_WEATHER_DAYS_SQL,
                              ["weather_stations", "weather_responses"]),
+    "typed_weather_history": (weather.typed_weather_history, weather.TYPED_WEATHER_HISTORY_SQL,
+                              ["weather_file_lines"]),
+    "weather_history_gaps": (weather.weather_history_gaps, weather.WEATHER_HISTORY_GAPS_SQL,
+                             ["weather_file_lines"]),
 }
 
 

@@ -157,3 +157,50 @@ SELECT station_id, day FROM plan
 EXCEPT ALL
 SELECT p.station_id, p.day FROM plan p JOIN loaded l USING (station_id, day)
 """
+
+# Expected-result SQL of the typed yearly exports, for exports whose fields
+# are all double-quoted (as the landed exports are).
+TYPED_WEATHER_HISTORY_SQL = r"""
+WITH files AS (
+    SELECT file_path, line_number,
+           regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', '') AS line,
+           string_split(file_path, '/')[-1] AS file_name
+    FROM weather_file_lines
+), chosen AS (
+    SELECT *, split_part(file_name, '-', 1) AS partition_year FROM files WHERE ends_with(file_name, '.csv')
+), split AS (
+    SELECT file_path, line_number, partition_year,
+           list_transform(string_split(line[2:-2], '","'), lambda x: replace(x, '""', '"')) AS f
+    FROM chosen WHERE line <> ''
+), headers AS (
+    SELECT file_path, f AS h FROM split WHERE line_number = 1
+), recs AS (
+    SELECT s.file_path, s.line_number, s.partition_year, s.f, h.h
+    FROM split s JOIN headers h USING (file_path) WHERE s.line_number > 1
+), cells AS (
+    SELECT file_path, line_number, partition_year, f, h, unnest(range(1, len(h) + 1)) AS i FROM recs
+), keyed AS (
+    SELECT file_path, line_number, partition_year,
+           f[list_position(h, 'STATION')] AS station,
+           trim(f[list_position(h, 'DATE')]) AS date_text,
+           h[i] AS element, trim(f[i]) AS raw
+    FROM cells WHERE i <= len(f) AND list_position(h, h[i]) = i
+)
+SELECT file_path, line_number, element, station,
+       CASE WHEN regexp_matches(left(date_text, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+            THEN TRY_CAST(left(date_text, 10) AS DATE) END AS date,
+       TRY_CAST(raw AS DOUBLE) AS value, partition_year
+FROM keyed
+WHERE element NOT IN ('STATION', 'NAME', 'DATE') AND raw <> ''
+  AND TRY_CAST(raw AS DOUBLE) IS NOT NULL AND isfinite(TRY_CAST(raw AS DOUBLE))
+  AND CASE WHEN regexp_matches(left(date_text, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+           THEN TRY_CAST(left(date_text, 10) AS DATE) END IS NOT NULL
+"""
+
+WEATHER_HISTORY_GAPS_SQL = f"""
+WITH observed AS (SELECT DISTINCT station, date FROM ({TYPED_WEATHER_HISTORY_SQL})),
+seq AS (SELECT station, date, lag(date) OVER (PARTITION BY station ORDER BY date) AS prev FROM observed)
+SELECT station, CAST(prev + 1 AS DATE) AS gap_start, CAST(date - 1 AS DATE) AS gap_end,
+       CAST(date - prev - 1 AS INTEGER) AS days
+FROM seq WHERE date - prev > 1
+"""
