@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import duckdb
@@ -19,9 +20,15 @@ CASES = {
                               ["weather_file_lines"]),
     "weather_history_gaps": (weather.weather_history_gaps, weather.WEATHER_HISTORY_GAPS_SQL,
                              ["weather_file_lines"]),
+    "weather_history_yearly_summary": (weather.weather_history_yearly_summary, weather.WEATHER_HISTORY_YEARLY_SQL,
+                                       ["weather_file_lines"]),
 }
 
 
+def order(row):
+    return tuple((v is None, "" if v is None else (round(v, 6) if isinstance(v, float) else str(v))) for v in row)
+
+
 def norm(row):
     return tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in row)
 
@@ -38,6 +45,12 @@ def test_query_matches_sql(spark, data_root, name, folder):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     cur = con.execute(sql)
     assert [d[0] for d in cur.description] == got_df.columns
-    want = sorted(norm(r) for r in cur.fetchall())
-    got = sorted(norm(tuple(r)) for r in got_df.collect())
-    assert got == want
+    want = sorted((norm(r) for r in cur.fetchall()), key=order)
+    got = sorted((norm(tuple(r)) for r in got_df.collect()), key=order)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (g, w)
+            else:
+                assert a == b, (g, w)

@@ -204,3 +204,19 @@ SELECT station, CAST(prev + 1 AS DATE) AS gap_start, CAST(date - 1 AS DATE) AS g
        CAST(date - prev - 1 AS INTEGER) AS days
 FROM seq WHERE date - prev > 1
 """
+
+WEATHER_HISTORY_YEARLY_SQL = f"""
+WITH t AS (SELECT DISTINCT station, date, element, value FROM ({TYPED_WEATHER_HISTORY_SQL})),
+d AS (SELECT station, date, element, max(value) AS value FROM t GROUP BY station, date, element),
+y AS (
+    SELECT station, CAST(year(date) AS INTEGER) AS year, count(DISTINCT date) AS days,
+           sum(CASE WHEN element = 'PRCP' THEN value END) AS prcp_total,
+           sum(CASE WHEN element = 'SNOW' THEN value END) AS snow_total,
+           max(CASE WHEN element = 'TMAX' THEN value END) AS tmax_max,
+           min(CASE WHEN element = 'TMIN' THEN value END) AS tmin_min
+    FROM d GROUP BY station, year(date)
+)
+SELECT station, year, days, prcp_total, snow_total, tmax_max, tmin_min,
+       CAST(date_diff('day', make_date(year, 1, 1), make_date(year + 1, 1, 1)) - days AS BIGINT) AS missing_days
+FROM y
+"""
