@@ -14,6 +14,7 @@ from transitlake.plans import schedule, weather
 CASES = {
     "schedule_version_in_force": (schedule.schedule_version_in_force, schedule.SCHEDULE_VERSION_IN_FORCE_SQL,
                                   ["gtfs_file_lines"]),
+    "service_dates": (schedule.service_dates, schedule.SERVICE_DATES_SQL, ["gtfs_file_lines"]),
     "missing_weather_days": (weather.missing_weather_days, weather.MISSING_WEATHER_DAYS_SQL,
                              ["weather_stations", "weather_responses"]),
     "typed_weather_history": (weather.typed_weather_history, weather.TYPED_WEATHER_HISTORY_SQL,

@@ -141,3 +141,65 @@ FROM dated JOIN days ON snap_date <= service_date
 WHERE snap_date IS NOT NULL
 GROUP BY source, service_date
 """
+
+# Expected-result SQL of the service calendar expansion.  Calendar fields
+# (ids, 0/1 flags, dates) never hold commas, so lines are split on commas and
+# each field unquoted.
+SERVICE_DATES_SQL = r"""
+WITH parts AS (
+    SELECT file_path, line_number,
+           regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', '') AS line,
+           string_split(file_path, '/') AS p
+    FROM gtfs_file_lines
+), files AS (
+    SELECT file_path, line_number, line, p[len(p) - 2] AS source,
+           replace(p[len(p) - 1], 'GTFS', '') AS partition_date, p[len(p)] AS file_name
+    FROM parts
+    WHERE len(p) >= 3 AND starts_with(p[len(p) - 1], 'GTFS')
+      AND p[len(p)] IN ('calendar.txt', 'calendar_dates.txt')
+), split AS (
+    SELECT *, list_transform(string_split(line, ','), lambda x:
+               CASE WHEN len(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                    THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+    FROM files WHERE line <> ''
+), hdr AS (
+    SELECT file_path, f AS h FROM split WHERE line_number = 1
+), recs AS (
+    SELECT s.source, s.partition_date, s.file_name, s.f, h.h
+    FROM split s JOIN hdr h USING (file_path) WHERE s.line_number > 1
+), cal AS (
+    SELECT source, partition_date,
+           nullif(trim(f[list_position(h, 'service_id')]), '') AS service_id,
+           trim(f[list_position(h, 'start_date')]) AS s, trim(f[list_position(h, 'end_date')]) AS e,
+           [trim(f[list_position(h, 'sunday')]), trim(f[list_position(h, 'monday')]),
+            trim(f[list_position(h, 'tuesday')]), trim(f[list_position(h, 'wednesday')]),
+            trim(f[list_position(h, 'thursday')]), trim(f[list_position(h, 'friday')]),
+            trim(f[list_position(h, 'saturday')])] AS flags
+    FROM recs WHERE file_name = 'calendar.txt'
+), cal_dated AS (
+    SELECT *, CAST(try_strptime(s, '%Y%m%d') AS DATE) AS sd, CAST(try_strptime(e, '%Y%m%d') AS DATE) AS ed
+    FROM cal WHERE regexp_matches(s, '^[0-9]{8}$') AND regexp_matches(e, '^[0-9]{8}$')
+), by_calendar AS (
+    SELECT source, partition_date, service_id, CAST(d AS DATE) AS service_date, flags
+    FROM cal_dated, generate_series(sd, ed, INTERVAL 1 DAY) AS g(d)
+    WHERE sd IS NOT NULL AND ed IS NOT NULL AND sd <= ed
+), exc AS (
+    SELECT source, partition_date,
+           nullif(trim(f[list_position(h, 'service_id')]), '') AS service_id,
+           CASE WHEN regexp_matches(trim(f[list_position(h, 'date')]), '^[0-9]{8}$')
+                THEN CAST(try_strptime(trim(f[list_position(h, 'date')]), '%Y%m%d') AS DATE) END AS service_date,
+           nullif(trim(f[list_position(h, 'exception_type')]), '') AS exception_type
+    FROM recs WHERE file_name = 'calendar_dates.txt'
+)
+SELECT DISTINCT source, partition_date, service_id, service_date FROM (
+    SELECT source, partition_date, service_id, service_date FROM by_calendar
+    WHERE flags[dayofweek(service_date) + 1] = '1'
+      AND NOT EXISTS (SELECT 1 FROM exc x WHERE x.exception_type = '2' AND x.service_date IS NOT NULL
+                      AND x.source = by_calendar.source AND x.partition_date = by_calendar.partition_date
+                      AND x.service_id = by_calendar.service_id
+                      AND x.service_date = by_calendar.service_date)
+    UNION ALL
+    SELECT source, partition_date, service_id, service_date FROM exc
+    WHERE exception_type = '1' AND service_date IS NOT NULL
+)
+"""
