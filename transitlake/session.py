@@ -56,9 +56,12 @@ def materialize(df, name: str):
     Used where one intermediate result feeds several branches of a plan: the
     branches then scan the written table (with column pruning) instead of
     recomputing it, and the plan gets a boundary the optimizer does not
-    inline expressions across.  The folder is scratch space of this run.
+    inline expressions across.  The folder is scratch space of this run: the
+    file system removes it when the application ends.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.parquet(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
     return spark.read.schema(df.schema).parquet(path)
