@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.alerts import active_periods, first_translation, latest_period
+from transitlake.operators.dedupe import unique_rows
 from transitlake.sources.gtfs_realtime import KINDS, decode_feed
 
 PAYLOAD_COLUMNS = ["payload_id", "source", "feed", "fetched_at", "landed_at", "content"]
@@ -34,7 +35,7 @@ def ok_payloads(snapshots: DataFrame, feed: str | None = None) -> DataFrame:
 
 def unique_payloads(snapshots: DataFrame) -> DataFrame:
     """One row per ``payload_id``; rows landed twice are exact copies."""
-    return snapshots.dropDuplicates(["payload_id"])
+    return unique_rows(snapshots, "payload_id")
 
 
 def decoded_payloads(

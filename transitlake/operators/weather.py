@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.timefn import days_before
+from transitlake.functions.text import number
+from transitlake.operators.dedupe import unique_rows
 from transitlake.sources.file_lines import csv_records, weather_files
 
 # Main elements of the daily summaries, in column order of the wide table.
@@ -24,7 +26,7 @@ ELEMENT_KEY = ["station", "datatype", "date"]
 
 def ok_responses(responses: DataFrame) -> DataFrame:
     """Status-200 responses, each ``response_id`` once (rows landed twice are copies)."""
-    return responses.where(F.col("status") == 200).dropDuplicates(["response_id"])
+    return unique_rows(responses.where(F.col("status") == 200), "response_id")
 
 
 def iso_date(text: Column) -> Column:
@@ -33,12 +35,6 @@ def iso_date(text: Column) -> Column:
     return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
-def number(text: Column) -> Column:
-    """Text holding a finite number as a double, else NULL."""
-    v = text.try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
-
-
 def response_elements(responses: DataFrame) -> DataFrame:
     """Every element of every status-200 response, with its parse outcome.
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.csvline import clean_line, csv_fields, csv_record
+from transitlake.session import materialize
 
 # The seven GTFS schedule tables that are loaded.
 GTFS_TABLES = ("agency", "stops", "routes", "trips", "stop_times", "calendar", "calendar_dates")
@@ -57,6 +58,8 @@ def csv_records(lines: DataFrame, keep_line: bool = False, width: int | None = N
     headers = cleaned.where(F.col("line_number") == 1).select(
         "file_path", csv_fields(F.col("line")).alias("header")
     )
+    # written first, so that its size is known when the join with the lines is planned
+    headers = materialize(headers, "headers")
     if width is None:
         width = headers.agg(F.max(F.size("header"))).first()[0] or 1
     schema = ", ".join(f"c{i} string" for i in range(width))
