@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from transitlake.sources.tables import is_directory
+
 
 def stamp_ingestion(df: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Add ``ingestion_time``: one value for the whole write (pinned when ``at`` is given)."""
@@ -50,15 +52,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Iterable[
     """Write one micro-batch to ``path/batch=<id>``, replacing an earlier attempt.
 
     Replaying a batch id after a failure rewrites the same folder, which makes
-    a ``foreachBatch`` sink idempotent.
+    a ``foreachBatch`` sink idempotent.  Inside a stream the folder also names the
+    query, so another stream never replaces its batches.
     """
-    if skip_empty and df.isEmpty():
+    spark = df.sparkSession
+    # the first batch is written even if empty, so that readers find the table and its columns
+    if skip_empty and df.isEmpty() and is_directory(spark, path):
         return False
+    # a stream started with a new checkpoint counts its batches from 0 again, under a new id
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    batch = f"{query}-{batch_id}" if query else batch_id
     writer = df.write.mode("overwrite")
     partition_by = list(partition_by)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/batch={batch_id}")
+    writer.parquet(f"{path}/batch={batch}")
     return True
 
 

@@ -253,12 +253,12 @@ DECODED_FIELDS = [
 # Python side: message -> plain dicts (runs inside tasks)
 # ---------------------------------------------------------------------------
 
-class InvalidText(ValueError):
-    """A proto2 string field holding bytes that are not UTF-8."""
+class InvalidField(ValueError):
+    """A string field holding bytes that are not UTF-8, or a whole number that no column can hold."""
 
 
-def _check_text(msg) -> None:
-    """Raise :class:`InvalidText` if any set string field below ``msg`` is not UTF-8.
+def _check_fields(msg) -> None:
+    """Raise :class:`InvalidField` if any set string field below ``msg`` is not UTF-8, or any number exceeds 63 bits.
 
     The runtime leaves proto2 strings unvalidated and hands back ``bytes``
     for them, so the check walks the set fields once.
@@ -268,13 +268,16 @@ def _check_text(msg) -> None:
             values = value if fd.is_repeated else (value,)
             for v in values:
                 if isinstance(v, bytes):
-                    raise InvalidText(f"invalid UTF-8 in {fd.full_name}")
+                    raise InvalidField(f"invalid UTF-8 in {fd.full_name}")
+        elif fd.type == fd.TYPE_UINT64:
+            if max(value if fd.is_repeated else (value,)) >= 1 << 63:
+                raise InvalidField(f"number out of range in {fd.full_name}")
         elif fd.type == fd.TYPE_MESSAGE:
             if fd.is_repeated:
                 for v in value:
-                    _check_text(v)
+                    _check_fields(v)
             else:
-                _check_text(value)
+                _check_fields(value)
 
 
 def _opt(msg, name):
@@ -386,8 +389,8 @@ def decode_message(content: bytes | None, cls, kinds: Sequence[str] = KINDS):
         missing = ", ".join(msg.FindInitializationErrors()[:5])
         return f"missing required fields: {missing}", None, None, None
     try:
-        _check_text(msg)
-    except InvalidText as exc:
+        _check_fields(msg)
+    except InvalidField as exc:
         return str(exc), None, None, None
     want_tu, want_vp, want_al = ("trip_update" in kinds, "vehicle" in kinds, "alert" in kinds)
     entities = []
