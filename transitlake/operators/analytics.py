@@ -217,17 +217,23 @@ def top_delayed_stops(delays: DataFrame, k: int = 10, min_events: int = 20) -> D
 def route_day_delay_anomalies(otp: DataFrame) -> DataFrame:
     """Route-days more than two standard deviations from the route's other days.
 
-    Leave-one-out mean and sample deviation come from per-route sums, so each
-    route-day needs one join instead of a pass over its route's other days.
+    The moments of the days before and of the days after are merged, so a route whose
+    other days are all equal has a deviation of exactly 0 and is never flagged.
     """
     x = F.col("mean_delay_secs")
-    stats = otp.groupBy("source", "route_id").agg(
-        F.count("*").alias("n"), F.sum(x).alias("s"), F.sum(x * x).alias("ss")
-    )
-    j = otp.join(stats, ["source", "route_id"]).where(F.col("n") >= 3)
-    m = F.col("n") - 1
-    mean_o = (F.col("s") - x) / m
-    var_o = (F.col("ss") - x * x - m * mean_o * mean_o) / (m - 1)
+    days = Window.partitionBy("source", "route_id").orderBy("service_date")
+    sides = {"a": days.rowsBetween(Window.unboundedPreceding, -1), "b": days.rowsBetween(1, Window.unboundedFollowing)}
+    j = otp
+    for side, rows in sides.items():
+        j = j.withColumns({
+            f"n_{side}": F.count(x).over(rows), f"mean_{side}": F.coalesce(F.avg(x).over(rows), F.lit(0.0)),
+            f"var_{side}": F.coalesce(F.var_pop(x).over(rows), F.lit(0.0)),
+        })
+    n_a, n_b, m = F.col("n_a"), F.col("n_b"), F.col("n_a") + F.col("n_b")
+    j = j.where(m >= 2)
+    mean_o = (n_a * F.col("mean_a") + n_b * F.col("mean_b")) / m
+    apart = F.col("mean_a") - F.col("mean_b")
+    var_o = (n_a * F.col("var_a") + n_b * F.col("var_b") + apart * apart * n_a * n_b / m) / (m - 1)
     out = j.select(
         "source", "route_id", "service_date", "mean_delay_secs",
         mean_o.alias("baseline_mean"), F.sqrt(F.greatest(var_o, F.lit(0.0))).alias("baseline_std"),

@@ -63,6 +63,7 @@ def nearest(points: DataFrame, keys: list[str], targets: DataFrame, target_id: s
         F.floor(F.col("lon") / cell).cast("int").alias("_cj"),
     )
     done: list[DataFrame] = []
+    rounds = [*rounds[:-1], (int(math.ceil(180.0 / cell)) + 1, None)]  # the last round covers the sphere
     for i, (k_lat, k_lon) in enumerate(rounds):
         last = i == len(rounds) - 1
         rows = pending.select("*", F.explode(F.sequence(F.lit(-k_lat), F.lit(k_lat))).alias("_di")).withColumn(

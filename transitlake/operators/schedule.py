@@ -17,6 +17,7 @@ from transitlake.functions.csvline import raw_field_at
 from transitlake.functions.timefn import parse_yyyymmdd
 from transitlake.functions.csvline import csv_record
 from transitlake.session import materialize
+from transitlake.functions.text import number
 from transitlake.sources.file_lines import GTFS_TABLES, csv_records, gtfs_files
 
 SNAPSHOT = ["source", "partition_date"]
@@ -242,7 +243,7 @@ def departures(lines: ScheduleInput, from_date, to_date) -> DataFrame:
     Columns: ``source, partition_date, service_date, trip_id, route_id,
     direction_id, stop_id, stop_sequence, arrival_secs, departure_secs``.
     """
-    run = running_trips(lines, from_date, to_date).drop("service_id")
+    run = running_trips(lines, from_date, to_date).drop("service_id").distinct()
     st = trip_stop_times(lines).where(~F.coalesce(F.col("is_last"), F.lit(False))).drop("is_last")
     return st.join(run, [*SNAPSHOT, "trip_id"])
 
@@ -364,8 +365,8 @@ def stop_versions(lines: ScheduleInput) -> DataFrame:
         *SNAPSHOT, "stop_id",
         F.struct(
             "stop_name",
-            F.col("stop_lat").try_cast("double").alias("stop_lat"),
-            F.col("stop_lon").try_cast("double").alias("stop_lon"),
+            number(F.col("stop_lat")).alias("stop_lat"),
+            number(F.col("stop_lon")).alias("stop_lon"),
         ).alias("attrs"),
     ).where(F.col("stop_id").isNotNull())
     per_snapshot = stops.groupBy(*SNAPSHOT, "stop_id").agg(F.min("attrs").alias("attrs")).join(ordered, SNAPSHOT)
@@ -448,7 +449,7 @@ def schedule_integrity_checks(lines: ScheduleInput) -> DataFrame:
 
 def running_stop_times(lines: ScheduleInput, from_date, to_date) -> DataFrame:
     """Typed stop times of running trips, with ``is_last`` and the trip's route."""
-    run = running_trips(lines, from_date, to_date).drop("service_id")
+    run = running_trips(lines, from_date, to_date).drop("service_id").distinct()
     return trip_stop_times(lines).join(run, [*SNAPSHOT, "trip_id"])
 
 

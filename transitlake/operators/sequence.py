@@ -103,4 +103,4 @@ def count_in_ranges(
     counts = bounds.groupBy(*keys, *ids).agg(
         (F.max(F.when(F.col("_kind") == 2, F.col("_c"))) - F.max(F.when(F.col("_kind") == 0, F.col("_c")))).alias("count")
     )
-    return probes.join(counts, [*keys, *ids], "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))
+    return _null_safe_join(probes, counts, [*keys, *ids], "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.functions.text import number
 from transitlake.operators import analytics as an
 from transitlake.operators import realtime as rt
 from transitlake.operators import schedule as sch
@@ -180,7 +181,7 @@ def nearest_weather_station(spark: SparkSession, data_dir: str) -> DataFrame:
     text = sch.columns(recs, ["stop_id", "stop_lat", "stop_lon"], keep=["source", "line_number"])
     stops = text.select(
         "source", "stop_id", "line_number",
-        F.col("stop_lat").try_cast("double").alias("lat"), F.col("stop_lon").try_cast("double").alias("lon"),
+        number(F.col("stop_lat")).alias("lat"), number(F.col("stop_lon")).alias("lon"),
     ).where(F.col("stop_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
     first = stops.groupBy("source", "stop_id").agg(F.min_by(F.struct("lat", "lon"), "line_number").alias("p")).select(
         "source", "stop_id", "p.lat", "p.lon"

@@ -127,6 +127,19 @@ def ingest_feed(payloads: DataFrame, feed: str, out: str, at: dt.datetime | None
         decoded.unpersist()
 
 
+def distinct_names(names: list[str], taken: tuple[str, ...] = ("source", "partition_date")) -> list[str]:
+    """``names`` with a number added to those that differ from an earlier or taken one only in case."""
+    seen, out = set(taken), []
+    for name in names:
+        free, n = name, 1
+        while free.lower() in seen:
+            n += 1
+            free = f"{name}_{n}"
+        seen.add(free.lower())
+        out.append(free)
+    return out
+
+
 def ingest_schedule(lines: DataFrame, out: str) -> dict:
     """One bronze table per GTFS table, partitioned by source and partition_date.
 
@@ -145,7 +158,7 @@ def ingest_schedule(lines: DataFrame, out: str) -> dict:
         for table, cols in sorted(by_table.items()):
             cols = sorted(c for c in cols if c not in ("source", "partition_date"))
             df = recs.where(F.col("table_name") == table).select(
-                *[F.col("record")[c].alias(c) for c in cols], "source", "partition_date"
+                *[F.col("record")[c].alias(name) for c, name in zip(cols, distinct_names(cols), strict=True)], "source", "partition_date"
             )
             write_append(df, f"{out}/{table}", partition_by=["source", "partition_date"], skip_empty=False)
             report[table] = len(cols)

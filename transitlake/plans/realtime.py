@@ -66,9 +66,9 @@ def feed_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                 (acc["tu"] + F.when(e["kinds"]["has_trip_update"], 1).otherwise(0)).alias("tu"),
                 (acc["vp"] + F.when(e["kinds"]["has_vehicle"], 1).otherwise(0)).alias("vp"),
                 (acc["al"] + F.when(e["kinds"]["has_alert"], 1).otherwise(0)).alias("al"),
-                (acc["stu"] + F.coalesce(F.size(e["trip_update"]["stop_time_update"]), F.lit(0))).alias("stu"),
+                (acc["stu"] + F.coalesce(F.array_size(e["trip_update"]["stop_time_update"]), F.lit(0))).alias("stu"),
                 (acc["ar"] + F.when(e["alert"].isNotNull(),
-                                    F.greatest(F.size(e["alert"]["informed_entity"]), F.lit(1))).otherwise(0)).alias("ar"),
+                                    F.greatest(F.array_size(e["alert"]["informed_entity"]), F.lit(1))).otherwise(0)).alias("ar"),
             ),
         ).alias("c"),
     )
