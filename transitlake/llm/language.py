@@ -29,7 +29,7 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 
-_BINS = 4096
+_BINS = 2048
 _LETTER = re.compile(r"[^\W\d_]")
 # Bytes as they count: letters lower-cased, everything else in ASCII a space.
 _FOLDED = np.array([b | 32 if chr(b).isalpha() or b >= 128 else 32 for b in range(128)] + list(range(128, 256)), np.uint32)
@@ -46,7 +46,7 @@ def features(texts: pa.Array) -> np.ndarray:
         x = np.concatenate([[32], x, [32]]).astype(np.uint32)
         runs = (x[:-2] << np.uint32(16)) | (x[1:-1] << np.uint32(8)) | x[2:]
         runs = runs[x[1:-1] != 32]
-        out[i] = np.sqrt(np.bincount((runs * np.uint32(2654435761)) >> np.uint32(20), minlength=_BINS))
+        out[i] = np.sqrt(np.bincount((runs * np.uint32(2654435761)) >> np.uint32(21), minlength=_BINS))
     norms = np.linalg.norm(out, axis=1, keepdims=True)
     return out / np.where(norms > 0, norms, 1)
 
@@ -56,15 +56,14 @@ def train_svm(x: np.ndarray, positive: np.ndarray, penalty: float = 10.0, rounds
 
     Both classes weigh the same, however many rows they have.  Solved by accelerated gradient steps.
     """
-    x = np.column_stack([x, np.ones(len(x), np.float32)])
     y = np.where(positive, 1.0, -1.0).astype(np.float32)
     share = np.where(positive, 0.5 / positive.sum(), 0.5 / (~positive).sum()).astype(np.float32) * penalty * 100
-    step = 1 / (1 + 2 * float((share * (x**2).sum(axis=1)).sum()))
-    w = before = np.zeros(x.shape[1], np.float32)
+    step = 1 / (1 + 4 * float(share.sum()))  # rows have length 1, and 1 more for the bias
+    w = before = np.zeros(x.shape[1] + 1, np.float32)
     for i in range(rounds):
         ahead = w + i / (i + 3) * (w - before)
-        slack = np.maximum(1 - y * (x @ ahead), 0)
-        before, w = w, ahead - step * (ahead - 2 * (share * slack * y) @ x)
+        pull = 2 * share * y * np.maximum(1 - y * (x @ ahead[:-1] + ahead[-1]), 0)
+        before, w = w, ahead - step * (ahead - np.append(pull @ x, pull.sum()))
     return w
 
 
@@ -105,15 +104,21 @@ class LanguageModel:
         return langs.tolist(), score
 
 
-def train(docs: DataFrame, per_language: int = 500, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+def train(docs: DataFrame, per_language: int = 400, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learns from at most ``per_language`` documents of each language, the first by a hash of their ids.
 
     The sample is all that the driver gets to see.  Documents without a language, a text or
     an id are not used.  Without any others the model answers ``und``.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    sample = known.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= per_language).select("id")
+    counts = known.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    if not counts:
+        return LanguageModel(np.zeros((0, _BINS), np.float32), np.zeros(0, object))
+    # a range of hashes with about four times as many documents as are taken, so that few are ranked
+    share = F.create_map(*(F.lit(v) for row in counts for v in (row["lang"], 4.0 * per_language / row["n"])))
+    drawn = known.withColumn("draw", F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / (1 << 40)).where(F.col("draw") < share[F.col("lang")])
+    first = Window.partitionBy("lang").orderBy("draw", "id")
+    sample = drawn.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= per_language).select("id")
     texts = docs.where(F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
