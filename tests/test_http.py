@@ -31,7 +31,7 @@ def test_fetch_lands_each_response_once(spark):
     ])
     reqs = http.feed_requests(snaps)
     # the token is made up for the test
-    fetched = http.fetch(reqs, transport=fake_transport, headers={"token": "t0ken"}, retries=1, backoff=0.0)
+    fetched = http.fetch(reqs, transport=fake_transport, headers={"alerts": {"token": "t0ken"}}, retries=1, backoff=0.0)
     landed = http.land(fetched, tempfile.mkdtemp(prefix="landed-"))
     rows = {r["url"].rsplit("/", 1)[1]: r for r in landed.collect()}
     assert len(rows) == 4 and landed.count() == 4

@@ -47,6 +47,13 @@ def write_append(df: DataFrame, path: str, partition_by: Iterable[str] = (), fil
     return True
 
 
+def batch_folder(spark, path: str, batch_id: int) -> str:
+    """Folder of one micro-batch below ``path``; inside a stream its name holds the query's id too."""
+    # a stream started with a new checkpoint counts its batches from 0 again, under a new id
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{path}/batch={query}-{batch_id}" if query else f"{path}/batch={batch_id}"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Iterable[str] = (),
                 skip_empty: bool = True) -> bool:
     """Write one micro-batch to ``path/batch=<id>``, replacing an earlier attempt.
@@ -59,14 +66,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Iterable[
     # the first batch is written even if empty, so that readers find the table and its columns
     if skip_empty and df.isEmpty() and is_directory(spark, path):
         return False
-    # a stream started with a new checkpoint counts its batches from 0 again, under a new id
-    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    batch = f"{query}-{batch_id}" if query else batch_id
     writer = df.write.mode("overwrite")
     partition_by = list(partition_by)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/batch={batch}")
+    writer.parquet(batch_folder(spark, path, batch_id))
     return True
 
 

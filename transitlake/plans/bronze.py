@@ -8,6 +8,8 @@ return a small report of what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -19,6 +21,7 @@ from transitlake.operators import realtime as rt
 from transitlake.operators import schedule as sch
 from transitlake.operators import weather as wx
 from transitlake.operators.bronze import stamp_ingestion, write_append, write_batch
+from transitlake.sources.tables import exists
 
 # Bronze column layouts.  The payload id and fetch time follow the columns of
 # each table, since one write may hold many snapshots.
@@ -53,6 +56,13 @@ ALERTS_BRONZE = T.StructType([
     T.StructField("selector_index", T.IntegerType()),
 ])
 
+DAILY_WEATHER_BRONZE = T.StructType([
+    T.StructField("station", T.StringType()), T.StructField("datatype", T.StringType()),
+    T.StructField("value", T.DoubleType()), T.StructField("response_id", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()), T.StructField("ingestion_time", T.TimestampType()),
+    T.StructField("date", T.DateType()),
+])
+
 FEEDS = {
     "trip_updates": ("trip_update",),
     "vehicle_positions": ("vehicle",),
@@ -199,6 +209,35 @@ def ingest_daily_weather(responses: DataFrame, out: str, at: dt.datetime | None
         elements.unpersist()
 
 
+def backfill_daily_weather(wanted: DataFrame, requests: DataFrame, send: Callable[[DataFrame], DataFrame], out: str) -> DataFrame:
+    """Fetch, land and store the ``wanted`` station-days that ``out`` does not hold yet; returns the rows added.
+
+    ``wanted`` are ``station_id, day``; ``requests`` the request rows to choose from (the least ``request_id`` of each
+    station-day), which ``send`` turns into payload rows.  All responses land in ``out/responses``, failed ones too.
+    A station-day whose fetch fails or yields nothing stays wanted in the next run.
+    """
+    spark = wanted.sparkSession
+    table = f"{out}/noaa_daily_weather"
+    if exists(spark, table):
+        stored = spark.read.schema(DAILY_WEATHER_BRONZE).parquet(table)
+        wanted = wx.missing_days(wanted, stored)
+    of_day = requests.where(F.col("feed") == "daily_weather").withColumnRenamed("source", "station_id")
+    least = of_day.join(wanted, ["station_id", "day"], "left_semi").groupBy("station_id", "day").agg(
+        F.min("request_id").alias("request_id")
+    )
+    chosen = requests.join(least.select("request_id"), "request_id", "left_semi")
+    run = f"{out}/responses/run={uuid.uuid4().hex}"
+    send(chosen).write.parquet(run)
+    landed = spark.read.parquet(run).select(
+        F.col("payload_id").alias("response_id"), F.col("source").alias("station_id"), "day", "fetched_at", "status",
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"), "error",
+    )
+    ingest_daily_weather(landed, out)
+    if not exists(spark, table):
+        return spark.createDataFrame([], DAILY_WEATHER_BRONZE)
+    return spark.read.schema(DAILY_WEATHER_BRONZE).parquet(table).join(landed.select("response_id"), "response_id", "left_semi")
+
+
 def upsert_daily_weather(spark, responses: DataFrame, table_path: str) -> dict:
     """Merge new responses into the current-value table, rewriting only touched dates.
 

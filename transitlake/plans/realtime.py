@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.timefn import utc_hour
 from transitlake.operators import realtime as rt
+from transitlake.operators import weather as wx
 from transitlake.operators.sequence import with_previous
+from transitlake.plans import weather
 from transitlake.session import run_dir
 from transitlake.sources import http
 from transitlake.sources.tables import read_table
@@ -148,12 +150,15 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_feed_payloads(spark: SparkSession, data_dir: str, timeout: float = 5.0, retries: int = 0) -> DataFrame:
-    """Fetch every feed address of the payload table once and land the responses.
+    """Fetch every feed address of the payload table and the last days of every weather station once, and land the responses.
 
     Without a network every row carries the transport error.  The landed
     copy lives below the shared checkpoint folder.
     """
-    requests = http.feed_requests(snapshots(spark, data_dir))
+    stations = read_table(spark, data_dir, "weather_stations")
+    requests = http.feed_requests(snapshots(spark, data_dir)).unionByName(
+        http.weather_requests(wx.backfill_requests(stations, weather.AS_OF), weather.API_URL)
+    )
     fetched = http.fetch(requests, timeout=timeout, retries=retries,
                          concurrency=spark.sparkContext.defaultParallelism)
     return http.land(fetched, run_dir(spark, "fetched-payloads"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from transitlake.operators import realtime as rt
 from transitlake.operators import schedule as sch
 from transitlake.session import run_dir
+from transitlake.sources import http
 from transitlake.sources.tables import read_table, stream_table, table_path
 from transitlake.streaming import feeds
 
@@ -55,6 +56,16 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, "alerts", rt.ALERT_COLUMNS)
 
 
+def poll_realtime_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every due feed request, answered from the recorded replies, with the bronze rows that it added."""
+    base = run_dir(spark, "poll_feeds")
+    requests = stream_table(spark, table_path(data_dir, "fetch_requests"), "fetch_requests")
+    replies = read_table(spark, data_dir, "fetch_replies")
+    _run(feeds.poll_feeds(requests, lambda due: http.replay(due, replies), f"{base}/out", f"{base}/checkpoint",
+                          available_now=True))
+    return feeds.read_polls(spark, f"{base}/out")
+
+
 def stream_feed_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_feed_health")
     _run(feeds.stream_feed_health(_stream(spark, data_dir), f"{base}/out", f"{base}/checkpoint", available_now=True))

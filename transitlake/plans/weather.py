@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.operators import weather as wx
+from transitlake.plans import bronze
+from transitlake.session import run_dir
+from transitlake.sources import http
 from transitlake.sources.tables import read_table
 
 # Default run date of the backfill planner.
 AS_OF = "2025-03-13"
+API_URL = "https://www.ncei.noaa.gov/cdo-web/api/v2/data"  # daily summaries of the public climate service
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +52,16 @@ def missing_weather_days(spark: SparkSession, data_dir: str, as_of=AS_OF, days:
     return wx.missing_days(plan, wx.daily_observations(responses(spark, data_dir)))
 
 
+def backfill_daily_weather(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = 5) -> DataFrame:
+    """Observations that one backfill run adds: the missing station-days, answered from the recorded replies."""
+    replies = read_table(spark, data_dir, "fetch_replies")
+    added = bronze.backfill_daily_weather(
+        missing_weather_days(spark, data_dir, as_of, days), read_table(spark, data_dir, "fetch_requests"),
+        lambda due: http.replay(due, replies), run_dir(spark, "weather-backfill"),
+    )
+    return added.select(F.col("response_id").alias("payload_id"), "station", "datatype", "value", "date")
+
+
 def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_file_lines")
 

@@ -45,12 +45,32 @@ WEATHER_STATIONS = T.StructType([
     T.StructField("data_coverage", T.DoubleType()),
 ])
 
+FETCH_REQUESTS = T.StructType([
+    T.StructField("request_id", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("due_at", T.TimestampType()),
+])
+
+FETCH_REPLIES = T.StructType([
+    T.StructField("request_id", T.StringType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("wait_ms", T.LongType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("content", T.BinaryType()),
+    T.StructField("error", T.StringType()),
+])
+
 SCHEMAS = {
     "feed_snapshots": FEED_SNAPSHOTS,
     "gtfs_file_lines": FILE_LINES,
     "weather_file_lines": FILE_LINES,
     "weather_responses": WEATHER_RESPONSES,
     "weather_stations": WEATHER_STATIONS,
+    "fetch_requests": FETCH_REQUESTS,
+    "fetch_replies": FETCH_REPLIES,
 }
 
 
@@ -83,6 +103,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a directory on its file system."""
     jvm = spark.sparkContext._jvm

@@ -25,8 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from transitlake.functions.timefn import utc_floor
 from transitlake.operators import analytics as an
 from transitlake.operators import realtime as rt
-from transitlake.operators.bronze import write_batch
-from transitlake.plans.bronze import ingest_feed
+from transitlake.operators.bronze import batch_folder, write_batch
+from transitlake.plans.bronze import FEEDS, ingest_feed
+from transitlake.sources.tables import exists
 
 DEFAULT_TRIGGER = "60 seconds"
 
@@ -82,6 +83,51 @@ def stream_feed(stream: DataFrame, feed: str, out: str, checkpoint: str, **trigg
     return start(src, handle, checkpoint, name=f"ingest_{feed}", **trigger)
 
 
+def poll_feeds(requests: DataFrame, send: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+               **trigger) -> StreamingQuery:
+    """Fetch, land, decode and store the realtime feeds asked for by the ``requests`` stream.
+
+    ``send`` turns request rows into payload rows: :func:`transitlake.sources.http.fetch` over the network.
+    Each batch's responses are landed in ``out/payloads`` before any is decoded, and a batch repeated after a
+    failure reads those landed, so its addresses are not asked again.  Rows and undecodable payloads go where
+    :func:`stream_feed` puts them.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        folder = batch_folder(spark, f"{out}/payloads", batch_id)
+        if not exists(spark, f"{folder}/_SUCCESS"):
+            send(batch).write.mode("overwrite").parquet(folder)
+        landed = spark.read.parquet(folder)
+        for feed in FEEDS:
+            ingest_feed(landed, feed, out, batch_id=batch_id)
+
+    return start(requests.where(F.col("feed").isin(*FEEDS)), handle, checkpoint, name="poll_feeds", **trigger)
+
+
+def read_polls(spark: SparkSession, out: str) -> DataFrame:
+    """What became of each request of :func:`poll_feeds`: ``failed``, ``rejected`` or ``stored``, and its bronze rows."""
+    landed = read_batches(spark, f"{out}/payloads").select("payload_id", "source", "feed", "status")
+    stored = rejected = None
+    for feed in FEEDS:
+        rows = read_batches(spark, f"{out}/{feed}").select("payload_id")
+        stored = rows if stored is None else stored.unionByName(rows)
+        if exists(spark, f"{out}/rejects/{feed}"):
+            bad = read_batches(spark, f"{out}/rejects/{feed}").select("payload_id")
+            rejected = bad if rejected is None else rejected.unionByName(bad)
+    counts = stored.groupBy("payload_id").agg(F.count("*").alias("bronze_rows"))
+    polls = landed.join(counts, "payload_id", "left")
+    if rejected is not None:
+        polls = polls.join(rejected.withColumn("rejected", F.lit(True)), "payload_id", "left")
+    else:
+        polls = polls.withColumn("rejected", F.lit(False))
+    outcome = (
+        F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("failed"))
+        .when(F.col("rejected"), F.lit("rejected")).otherwise(F.lit("stored"))
+    )
+    return polls.select("payload_id", "source", "feed", "status", outcome.alias("outcome"),
+                        F.coalesce("bronze_rows", F.lit(0)).alias("bronze_rows"))
+
+
 # ---------------------------------------------------------------------------
 # Aggregating streams: per-batch partials merged on read
 # ---------------------------------------------------------------------------
