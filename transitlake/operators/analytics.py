@@ -104,7 +104,7 @@ def arrival_delays(latest: DataFrame, lines: ScheduleInput) -> DataFrame:
         F.timestamp_seconds("scheduled_epoch").alias("scheduled_time"),
         F.timestamp_seconds("predicted_epoch").alias("predicted_time"),
         (F.col("predicted_epoch") - F.col("scheduled_epoch")).alias("delay_secs"),
-        "direction_id",
+        "direction_id", "partition_date",
     )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.text import number
 from transitlake.operators import analytics as an
+from transitlake.operators import journeys as jn
+from transitlake.operators import predictions as pr
 from transitlake.operators import realtime as rt
 from transitlake.operators import schedule as sch
 from transitlake.operators import weather as wx
@@ -53,14 +55,51 @@ def latest_stop_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.latest_stop_predictions(trip_update_rows(spark, data_dir))
 
 
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest predictions, written once: they feed both the fact side and the snapshot lookup."""
+    return materialize(latest_stop_predictions(spark, data_dir), "latest-predictions")
+
+
 def arrival_delays_with_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    # the predictions feed both the fact side and the snapshot lookup
-    latest = materialize(latest_stop_predictions(spark, data_dir), "latest-predictions")
-    return an.arrival_delays(latest, _lines(spark, data_dir))
+    return an.arrival_delays(_latest(spark, data_dir), _lines(spark, data_dir))
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrival_delays_with_direction(spark, data_dir).drop("direction_id")
+    return arrival_delays_with_direction(spark, data_dir).drop("direction_id", "partition_date")
+
+
+def stop_prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.prediction_changes(trip_update_rows(spark, data_dir))
+
+
+def eta_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = rt.decoded_payloads(_snapshots(spark, data_dir), "vehicle_positions", kinds=("vehicle",))
+    return pr.eta_accuracy(trip_update_rows(spark, data_dir), pr.observed_arrivals(rt.feed_entities(decoded)))
+
+
+def stop_headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.headway_regularity(_latest(spark, data_dir), _lines(spark, data_dir, ("trips",)))
+
+
+def trip_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    delays = materialize(an.arrival_delays(_latest(spark, data_dir), lines), "arrival-delays")
+    return pr.delay_propagation(delays, lines)
+
+
+def stop_event_facts(spark: SparkSession, data_dir: str, from_date="2025-03-08", to_date="2025-03-10") -> DataFrame:
+    """The stop event fact table, written partitioned by service date."""
+    facts = pr.stop_event_facts(
+        _lines(spark, data_dir, (*RUNNING, "stops", "routes")), _latest(spark, data_dir), trip_update_entities(spark, data_dir),
+        an.regional_weather(daily_weather_wide(spark, data_dir)), from_date, to_date,
+    )
+    return materialize(facts, "stop-event-facts", partition_by=["service_date"])
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str, origin: str = "51000", service_date="2025-03-10",
+                      depart_secs: int = 28800, change_secs: int = 180) -> DataFrame:
+    shared_dir(spark)
+    return jn.earliest_arrivals(_lines(spark, data_dir, RUNNING), origin, service_date, depart_secs, change_secs)
 
 
 def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,17 +212,30 @@ def alert_affected_departures(spark: SparkSession, data_dir: str, from_date=FROM
     return an.alert_affected_departures(rows, latest, _lines(spark, data_dir, RUNNING), from_date, to_date)
 
 
-def nearest_weather_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearest weather station of every stop of each source's latest snapshot."""
+def _latest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``source, stop_id, line_number, lat, lon`` of the stops of each source's latest snapshot that have a position."""
     lines = read_table(spark, data_dir, "gtfs_file_lines")
     latest = sch.snapshots(lines).groupBy("source").agg(F.max("partition_date").alias("partition_date"))
     recs = sch.schedule_records(lines, ("stops",)).join(latest, sch.SNAPSHOT, "left_semi")
     text = sch.columns(recs, ["stop_id", "stop_lat", "stop_lon"], keep=["source", "line_number"])
-    stops = text.select(
+    return text.select(
         "source", "stop_id", "line_number",
         number(F.col("stop_lat")).alias("lat"), number(F.col("stop_lon")).alias("lon"),
     ).where(F.col("stop_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    first = stops.groupBy("source", "stop_id").agg(F.min_by(F.struct("lat", "lon"), "line_number").alias("p")).select(
+
+
+def walking_transfers(spark: SparkSession, data_dir: str, max_m: float = 400) -> DataFrame:
+    """Stops of any operators close enough to walk between; stops that share an id are one."""
+    stops = materialize(_latest_stops(spark, data_dir), "latest-stops").where(
+        F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180) & ~((F.col("lat") == 0) & (F.col("lon") == 0))
+    )
+    placed = stops.groupBy("stop_id").agg(F.min_by(F.struct("lat", "lon"), F.struct("source", "line_number")).alias("p"))
+    return jn.walking_transfers(placed.select("stop_id", "p.lat", "p.lon"), max_m)
+
+
+def nearest_weather_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest weather station of every stop of each source's latest snapshot."""
+    first = _latest_stops(spark, data_dir).groupBy("source", "stop_id").agg(F.min_by(F.struct("lat", "lon"), "line_number").alias("p")).select(
         "source", "stop_id", "p.lat", "p.lon"
     )
     stations = read_table(spark, data_dir, "weather_stations").select(
