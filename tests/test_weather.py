@@ -97,3 +97,23 @@ def test_weather_history(spark):
     assert summary["S1"]["prcp_total"] == 0.5 and summary["S1"]["tmax_max"] == 12.0 and summary["S1"]["snow_total"] is None
     gaps = [(r["station"], r["gap_start"], r["days"]) for r in wx.history_gaps(typed).collect()]
     assert gaps == [("S1", dt.date(2023, 1, 2), 1)]
+
+
+def test_only_whole_json_bodies_are_read(spark):
+    # made-up bodies: each holds an element, but not all are JSON documents
+    element = '{"station": "S", "datatype": "TMAX", "value": 4, "date": "2025-01-01"}'
+    good = f'{{"results": [{element}]}}'
+    bodies = {
+        "whole": good, "spaced": f" \n{good}\n ", "key_twice": f'{{"results": [], "results": [{element}]}}',
+        "value_twice": good.replace('"value": 4', '"value": 3, "value": 4'), "odd_neighbours": f'{{"results": [7, null, [1], {element}]}}',
+        "text_after": f"{good} <html>", "second_document": f"{good},{good}", "cut": good[:-1], "single_quotes": good.replace('"', "'"),
+        "not_a_number": good.replace("4", "NaN"), "empty": "", "blank": "  ", "absent": None,
+        "list": f"[{good}]", "nothing": "null", "object": "{}", "text_results": '{"results": "none"}',
+    }
+    df = weather_responses(spark, [{"response_id": k, "body": v} for k, v in bodies.items()])
+    read = {r["response_id"]: r["value"] for r in wx.daily_observations(df).collect()}
+    assert read == dict.fromkeys(["whole", "spaced", "key_twice", "value_twice", "odd_neighbours"], 4.0)
+    rejects = sorted((r["response_id"], r["reason"]) for r in wx.daily_rejects(df).collect())
+    assert rejects == sorted([(k, "not_json") for k in (
+        "text_after", "second_document", "cut", "single_quotes", "not_a_number", "empty", "blank", "absent"
+    )] + [("odd_neighbours", "bad_value")] * 3)

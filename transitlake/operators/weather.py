@@ -1,9 +1,8 @@
 """Weather operators: daily API responses and yearly CSV exports.
 
-Daily responses are JSON documents with a ``results`` array.  Bodies are
-parsed once to a ``VARIANT`` with ``try_parse_json``, which tells invalid
-JSON apart exactly, and elements are read with ``try_variant_get``; all of it
-stays in the JVM.
+Daily responses are JSON documents with a ``results`` array.  They are read
+by the JVM's JSON parser in strict mode (``from_json``), level by level, so
+one odd element never hides its neighbours.
 """
 
 from __future__ import annotations
@@ -35,6 +34,14 @@ def iso_date(text: Column) -> Column:
     return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_fields(text: Column, schema: str) -> Column:
+    """Fields of a JSON object as a struct; NULL for any other JSON value."""
+    return F.when(text.startswith("{"), F.from_json(text, schema, STRICT_JSON))
+
+
 def response_elements(responses: DataFrame) -> DataFrame:
     """Every element of every status-200 response, with its parse outcome.
 
@@ -43,18 +50,19 @@ def response_elements(responses: DataFrame) -> DataFrame:
     element, ``'not_json'`` for a body that is not JSON (one row, no
     element), ``'bad_value'`` or ``'bad_date'``.
     """
+    # within brackets, text after the document is an error instead of being passed over
+    documents = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>", STRICT_JSON)
     parsed = ok_responses(responses).select(
-        "response_id", "fetched_at", "station_id", F.try_parse_json("body").alias("doc"),
+        "response_id", "fetched_at", "station_id", F.when(F.size(documents) == 1, F.coalesce(documents[0], F.lit("null"))).alias("doc"),
     )
-    results = F.try_variant_get(F.col("doc"), "$.results", "array<variant>")
+    results = json_fields(F.col("doc"), "results array<string>")["results"]
     exploded = parsed.select(
         "response_id", "fetched_at", "station_id", F.col("doc").isNotNull().alias("body_ok"),
-        F.posexplode_outer(F.when(F.col("doc").isNull(), F.array(F.lit(None).cast("variant"))).otherwise(results))
+        F.posexplode_outer(F.when(F.col("doc").isNull(), F.array(F.lit(None).cast("string"))).otherwise(results))
         .alias("element_index", "e"),
     )
-    e = F.col("e")
-    value = number(F.try_variant_get(e, "$.value", "string"))
-    date = iso_date(F.try_variant_get(e, "$.date", "string"))
+    e = json_fields(F.col("e"), "station string, datatype string, value string, date string")
+    value, date = number(e["value"]), iso_date(e["date"])
     reason = (
         F.when(~F.col("body_ok"), F.lit("not_json"))
         .when(value.isNull(), F.lit("bad_value"))
@@ -63,8 +71,7 @@ def response_elements(responses: DataFrame) -> DataFrame:
     return exploded.where(~F.col("body_ok") | F.col("element_index").isNotNull()).select(
         "response_id", "fetched_at", "station_id", "body_ok",
         F.when(F.col("body_ok"), F.col("element_index")).alias("element_index"),
-        F.try_variant_get(e, "$.station", "string").alias("station"),
-        F.try_variant_get(e, "$.datatype", "string").alias("datatype"),
+        e["station"].alias("station"), e["datatype"].alias("datatype"),
         value.alias("value"), date.alias("date"), reason.alias("reason"),
     )
 
