@@ -158,3 +158,12 @@ def test_landed_files_read_like_landed_lines(spark, lines, tmp_path):
     got = {(r["file_path"], r["line_number"], r["line"]) for r in read.collect()}
     assert got == want
     assert sch.typed_stop_times(read).count() == sch.typed_stop_times(lines).count()
+
+
+def test_only_snapshots_in_use_are_parsed(spark, lines):
+    staged = sch.stage(lines, ("stop_times", "trips"), lambda files: sch.version_in_force(files, "2025-01-02", "2025-01-03"))
+    assert {r["partition_date"] for r in staged.records.collect()} == {"20250101"}
+    # the snapshot that ends another's validity is still known
+    assert {r["partition_date"] for r in sch.snapshots(staged).collect()} == {"20250101", "20250105"}
+    latest = sch.of_snapshots(lines, sch.latest_snapshots(lines))
+    assert {r["file_path"].split("/")[2] for r in latest.collect()} == {"GTFS20250105"}

@@ -12,18 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake.operators import schedule as sch
-from transitlake.operators.schedule import ScheduleInput
 from transitlake.session import shared_dir
 
 
-def latest_snapshot_stop_times(lines: ScheduleInput) -> DataFrame:
-    """Typed stop times of each source's latest snapshot (greatest partition_date text)."""
-    st = sch.typed_stop_times(lines)
-    latest = sch.snapshots(lines).groupBy("source").agg(F.max("partition_date").alias("partition_date"))
-    return st.join(latest, sch.SNAPSHOT, "left_semi")
+def latest_snapshot_stop_times(lines: DataFrame) -> DataFrame:
+    """Typed stop times of each source's latest snapshot, the only one that is parsed."""
+    return sch.typed_stop_times(sch.of_snapshots(lines, sch.latest_snapshots(lines)))
 
 
-def stop_network_edges(lines: ScheduleInput) -> DataFrame:
+def stop_network_edges(lines: DataFrame) -> DataFrame:
     """Directed edges between consecutive stops of every trip of the current schedules."""
     st = latest_snapshot_stop_times(lines).where(F.col("stop_sequence").isNotNull() & F.col("stop_id").isNotNull())
     w = Window.partitionBy("source", "partition_date", "trip_id").orderBy(

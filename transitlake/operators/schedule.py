@@ -9,6 +9,7 @@ stay inside one snapshot.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,21 +44,38 @@ class StagedSchedule:
 ScheduleInput = DataFrame | StagedSchedule
 
 
-def stage(lines: DataFrame, tables=GTFS_TABLES) -> StagedSchedule:
+def stage(lines: DataFrame, tables=GTFS_TABLES, used: Callable[[StagedSchedule], DataFrame] | None = None,
+          keep_line: bool = False) -> StagedSchedule:
     """Parse the chosen schedule tables of ``lines`` once and write the result.
 
-    The records are stored without their name-to-field map, which is rebuilt
+    ``used`` names the snapshots that the query reads, given the list of all landed files; the files of others
+    are not parsed.  The records are stored without their name-to-field map, which is rebuilt
     from ``header`` and ``fields`` by the few readers that need it.
     """
     tables = tuple(tables)
-    files = gtfs_files(lines)
     # the listing only needs file paths, which the scan prunes to
-    listing = files.select("file_path", *SNAPSHOT, "table_name").distinct()
-    chosen = files.where(F.col("table_name").isin(*tables))
-    records = materialize(csv_records(chosen, keep_line=True).drop("record"), "schedule-records")
+    listing = materialize(gtfs_files(lines).select("file_path", *SNAPSHOT, "table_name").distinct(), "schedule-files")
+    if used is not None:
+        lines = of_snapshots(lines, used(StagedSchedule(listing, listing, ())))
+    chosen = gtfs_files(lines).where(F.col("table_name").isin(*tables))
+    records = materialize(csv_records(chosen, keep_line=keep_line).drop("record"), "schedule-records")
     return StagedSchedule(records.withColumn("record", csv_record(F.col("header"), F.col("fields"))), listing, tables)
 
 
+def of_snapshots(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Raw lines of the ``chosen`` snapshots' table files.
+
+    The short list of snapshots is written first, so its size is known and the lines stay where they are.
+    """
+    chosen = materialize(chosen.select(*SNAPSHOT).distinct(), "chosen-snapshots")
+    return gtfs_files(lines).join(chosen, SNAPSHOT, "left_semi").select("file_path", "line_number", "line")
+
+
+def latest_snapshots(lines: ScheduleInput) -> DataFrame:
+    """Each source's latest snapshot, by ``partition_date`` text."""
+    return snapshots(lines).groupBy("source").agg(F.max("partition_date").alias("partition_date"))
+
+
 def schedule_records(lines, tables=GTFS_TABLES, keep_line: bool = False) -> DataFrame:
     """Records of the chosen schedule tables, one row per data line.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.functions.text import number
+from transitlake.functions.timefn import parse_yyyymmdd
 from transitlake.operators import analytics as an
 from transitlake.operators import journeys as jn
 from transitlake.operators import predictions as pr
@@ -14,7 +15,7 @@ from transitlake.operators import schedule as sch
 from transitlake.operators import weather as wx
 from transitlake.operators.model import delay_features, train_and_score
 from transitlake.operators.nearest import nearest
-from transitlake.plans.schedule import FROM_DATE, RUNNING, TO_DATE
+from transitlake.plans.schedule import FROM_DATE, RUNNING, TO_DATE, staged_schedule
 from transitlake.session import materialize, shared_dir
 from transitlake.sources.tables import read_table
 
@@ -23,10 +24,10 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_snapshots")
 
 
-def _lines(spark: SparkSession, data_dir: str, tables=("stop_times", "trips")) -> sch.StagedSchedule:
-    """The schedule tables a query reads, parsed once (the matching of
-    predictions reads stop times and trips)."""
-    return sch.stage(read_table(spark, data_dir, "gtfs_file_lines"), tables)
+def _lines_of_runs(spark: SparkSession, data_dir: str, runs: DataFrame, tables=("stop_times", "trips")) -> sch.StagedSchedule:
+    """The schedule tables that predictions are matched with, parsed once, of the snapshots in force on the days of ``runs``."""
+    dates = runs.select("source", parse_yyyymmdd(F.col("start_date")).alias("service_date")).dropna()
+    return sch.stage(read_table(spark, data_dir, "gtfs_file_lines"), tables, lambda files: an.snapshot_for_dates(files, dates))
 
 
 def trip_update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,8 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delays_with_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.arrival_delays(_latest(spark, data_dir), _lines(spark, data_dir))
+    latest = _latest(spark, data_dir)
+    return an.arrival_delays(latest, _lines_of_runs(spark, data_dir, latest))
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,19 +80,21 @@ def eta_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.headway_regularity(_latest(spark, data_dir), _lines(spark, data_dir, ("trips",)))
+    latest = _latest(spark, data_dir)
+    return pr.headway_regularity(latest, _lines_of_runs(spark, data_dir, latest, ("trips",)))
 
 
 def trip_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _lines(spark, data_dir)
-    delays = materialize(an.arrival_delays(_latest(spark, data_dir), lines), "arrival-delays")
+    latest = _latest(spark, data_dir)
+    lines = _lines_of_runs(spark, data_dir, latest)
+    delays = materialize(an.arrival_delays(latest, lines), "arrival-delays")
     return pr.delay_propagation(delays, lines)
 
 
 def stop_event_facts(spark: SparkSession, data_dir: str, from_date="2025-03-08", to_date="2025-03-10") -> DataFrame:
     """The stop event fact table, written partitioned by service date."""
     facts = pr.stop_event_facts(
-        _lines(spark, data_dir, (*RUNNING, "stops", "routes")), _latest(spark, data_dir), trip_update_entities(spark, data_dir),
+        staged_schedule(spark, data_dir, (*RUNNING, "stops", "routes"), from_date, to_date), _latest(spark, data_dir), trip_update_entities(spark, data_dir),
         an.regional_weather(daily_weather_wide(spark, data_dir)), from_date, to_date,
     )
     return materialize(facts, "stop-event-facts", partition_by=["service_date"])
@@ -99,7 +103,7 @@ def stop_event_facts(spark: SparkSession, data_dir: str, from_date="2025-03-08",
 def earliest_arrivals(spark: SparkSession, data_dir: str, origin: str = "51000", service_date="2025-03-10",
                       depart_secs: int = 28800, change_secs: int = 180) -> DataFrame:
     shared_dir(spark)
-    return jn.earliest_arrivals(_lines(spark, data_dir, RUNNING), origin, service_date, depart_secs, change_secs)
+    return jn.earliest_arrivals(staged_schedule(spark, data_dir, RUNNING, service_date, service_date), origin, service_date, depart_secs, change_secs)
 
 
 def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +203,7 @@ def ghost_trips(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date
     polls = rt.valid_payloads(decoded).where(
         (F.col("feed") == "trip_updates") & F.exists("entities", lambda e: e["kinds"]["has_trip_update"])
     ).select("source", "fetched_at")
-    return an.ghost_trips(_lines(spark, data_dir, RUNNING), entities, polls, from_date, to_date)
+    return an.ghost_trips(staged_schedule(spark, data_dir, RUNNING, from_date, to_date), entities, polls, from_date, to_date)
 
 
 def alert_affected_departures(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
@@ -209,14 +213,13 @@ def alert_affected_departures(spark: SparkSession, data_dir: str, from_date=FROM
     )
     decoded = rt.decoded_payloads(_snapshots(spark, data_dir), "alerts", kinds=("alert",))
     rows = rt.alert_rows(rt.feed_entities(decoded), keep=["source"])
-    return an.alert_affected_departures(rows, latest, _lines(spark, data_dir, RUNNING), from_date, to_date)
+    return an.alert_affected_departures(rows, latest, staged_schedule(spark, data_dir, RUNNING, from_date, to_date), from_date, to_date)
 
 
 def _latest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """``source, stop_id, line_number, lat, lon`` of the stops of each source's latest snapshot that have a position."""
     lines = read_table(spark, data_dir, "gtfs_file_lines")
-    latest = sch.snapshots(lines).groupBy("source").agg(F.max("partition_date").alias("partition_date"))
-    recs = sch.schedule_records(lines, ("stops",)).join(latest, sch.SNAPSHOT, "left_semi")
+    recs = sch.schedule_records(sch.of_snapshots(lines, sch.latest_snapshots(lines)), ("stops",))
     text = sch.columns(recs, ["stop_id", "stop_lat", "stop_lon"], keep=["source", "line_number"])
     return text.select(
         "source", "stop_id", "line_number",

@@ -26,9 +26,9 @@ CALENDAR = ("trips", "calendar", "calendar_dates")
 RUNNING = ("trips", "calendar", "calendar_dates", "stop_times")
 
 
-def staged_schedule(spark: SparkSession, data_dir: str, tables=sch.GTFS_TABLES) -> sch.StagedSchedule:
-    """The chosen schedule tables parsed once, for queries that read several of them."""
-    return sch.stage(gtfs_lines(spark, data_dir), tables)
+def staged_schedule(spark: SparkSession, data_dir: str, tables, from_date, to_date) -> sch.StagedSchedule:
+    """The chosen schedule tables of the snapshots in force in the date range, parsed once."""
+    return sch.stage(gtfs_lines(spark, data_dir), tables, lambda files: sch.version_in_force(files, from_date, to_date))
 
 
 def ingest_schedule_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +64,15 @@ def schedule_version_in_force(spark: SparkSession, data_dir: str, from_date=FROM
 
 
 def scheduled_trips_per_day(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
-    return sch.scheduled_trips_per_day(staged_schedule(spark, data_dir, CALENDAR), from_date, to_date)
+    return sch.scheduled_trips_per_day(staged_schedule(spark, data_dir, CALENDAR, from_date, to_date), from_date, to_date)
 
 
 def stop_departures_per_day(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
-    return sch.stop_departures_per_day(staged_schedule(spark, data_dir, RUNNING), from_date, to_date)
+    return sch.stop_departures_per_day(staged_schedule(spark, data_dir, RUNNING, from_date, to_date), from_date, to_date)
 
 
 def scheduled_headways(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
-    return sch.scheduled_headways(staged_schedule(spark, data_dir, RUNNING), from_date, to_date)
+    return sch.scheduled_headways(staged_schedule(spark, data_dir, RUNNING, from_date, to_date), from_date, to_date)
 
 
 def trip_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +88,11 @@ def stop_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sch.schedule_integrity_checks(staged_schedule(spark, data_dir))
+    return sch.schedule_integrity_checks(sch.stage(gtfs_lines(spark, data_dir), keep_line=True))
 
 
 def hub_transfer_windows(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
-    return sch.hub_transfer_windows(staged_schedule(spark, data_dir, RUNNING), from_date, to_date)
+    return sch.hub_transfer_windows(staged_schedule(spark, data_dir, RUNNING, from_date, to_date), from_date, to_date)
 
 
 def stop_network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
