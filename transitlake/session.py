@@ -64,4 +64,5 @@ def materialize(df, name: str, partition_by=()):
     df.write.partitionBy(*partition_by).parquet(path)
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    written = spark.read.schema(df.schema).parquet(path)
+    return written.select(*df.columns) if partition_by else written
