@@ -53,6 +53,19 @@ def test_groups_equal_brute_force(spark):
         assert all(r["kept"] == (i == r["component_id"]) for i, r in got.items())
 
 
+def test_close_pairs_of_a_large_family_are_found(spark):
+    """Invented texts of 330 words out of 400, so about 70 % alike, and for every fiftieth one a partner at 80.3 %."""
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    texts = {i: rng.sample(words, 330) for i in range(2000)}
+    partners = {5000 + i: i for i in range(0, 2000, 50)}
+    for partner, i in partners.items():
+        texts[partner] = texts[i][36:] + sorted(set(words) - set(texts[i]))[:36]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(df, width=1).collect()}
+    assert got == {i: partners.get(i, i) for i in texts}
+
+
 def test_empty_table_and_repeated_rows(spark):
     df = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, "a b c")], "doc_id long, text string")
     assert near_duplicates(df.where("false")).count() == 0

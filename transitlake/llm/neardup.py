@@ -18,13 +18,15 @@ from transitlake.llm.components import connected_components
 from transitlake.llm.words import mix, shingle_sets, text_chunks
 from transitlake.session import materialize
 
-# Coordinates of a sketch.  Short keys join ROWS of them and find most pairs; long keys
-# join LONG_ROWS, so that only very similar documents of a crowded bucket meet again.
-COORDINATES, ROWS, LONG_ROWS, LONG_KEYS = 160, 5, 18, 256
+# Coordinates of a sketch, and how many of them a bucket's key joins.
+COORDINATES, ROWS = 160, 5
+# Shingles are counted in so many bins, and so many documents of a shingle are compared with the others in one group.
+BINS, BLOCK = 1 << 20, 512
+# Numbers of 64 bits that say which of their bits an odd count of a document's shingles falls on.
+PARITIES = [f"odd{i}" for i in range(8)]
 
 _EMPTY = np.iinfo(np.uint64).max
 _STEP = 0x9E3779B97F4A7C15
-_LONG = np.argsort(np.random.default_rng(5).random((LONG_KEYS, COORDINATES)), axis=1)[:, :LONG_ROWS]
 
 
 def sketches(keys: np.ndarray, at: np.ndarray, size: int = COORDINATES) -> np.ndarray:
@@ -89,16 +91,76 @@ def _set_batches(width: int):
     return run
 
 
-def _long_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sorted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the batches, with the hashes in their ``shingles`` and where each document's begin."""
     for batch in batches:
         for i in range(0, len(batch), 256):
             part = batch.slice(i, 256)
-            lists = part.column(1)
-            at = np.asarray(lists.offsets, np.int64)
-            keys = np.asarray(lists.flatten()).view(np.uint64)
-            joined = _joined(sketches(keys, at - at[0]), _LONG)
+            at = np.asarray(part["shingles"].offsets, np.int64)
+            yield part, np.asarray(part["shingles"].flatten()).view(np.uint64), at - at[0]
+
+
+def _bin_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(BINS, np.int64)
+    for _, keys, _ in _sorted_sets(batches):
+        np.add.at(counts, keys % np.uint64(BINS), 1)
+    bins = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(bins), pa.array(counts[bins])], ["bin", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, keys, at in _sorted_sets(batches):
+            size = np.diff(at)
+            owner = np.repeat(np.arange(len(part)), size)
+            bits = 64 * len(PARITIES)
+            odd = np.bincount(owner * bits + (keys >> np.uint64(32)).astype(np.int64) % bits, minlength=len(part) * bits) & 1
+            odd = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(part), -1)
+            keys = keys[np.lexsort((keys, counts[keys % np.uint64(BINS)], owner))]
+            place = np.arange(len(keys)) - at[owner]
+            first = place <= (100 - percent) * size[owner] // 100
+            owner = owner[first]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), _lists(joined.ravel(), np.arange(len(part) + 1) * LONG_KEYS)], ["id", "bands"])
+                [pa.array(keys[first].view(np.int64)), part["id"].take(pa.array(owner)), part["component"].take(pa.array(owner)),
+                 pa.array(size[owner].astype(np.int32)), pa.array(place[first].astype(np.int32)),
+                 *map(pa.array, odd[owner].T)],
+                ["key", "id", "component", "size", "place", *PARITIES])
+    return run
+
+
+def _across(sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: all documents of different components that can be ``percent`` % alike.
+
+    The shingles of every document are sorted by one order, rare ones first.  Two sets that
+    are alike enough share one of their first shingles, and behind the first that they share enough
+    must be left in both (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008).  This holds for any order; the counts only keep the lists short.
+
+    Every bit in which the parities of two sets differ stands for a shingle that only one of
+    them holds, so most pairs are ruled out without their whole sets.
+
+    Documents of a shingle's largest component are compared with those of the others only.
+    """
+    counts = np.zeros(BINS, np.int32)
+    found = sets.select("shingles").mapInArrow(_bin_counts, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["bin"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.int32).max)
+    kind = sets.schema["id"].dataType.simpleString()
+    rows = materialize(sets.select("id", "component", "shingles").mapInArrow(
+        _rarest(counts, percent), f"key long, id {kind}, component {kind}, size int, place int, {' long, '.join(PARITIES)} long"), "rarest")
+
+    parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    keys = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+    keys = keys.where("parts > 1").select(
+        "key", F.col("most.component").alias("main"), F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int").alias("blocks"))
+    shared = materialize(rows.join(keys, "key"), "shared")
+    left = shared.where("component != main").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    right = shared.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    enough = f"{100 + percent} * least(l.size - l.place, r.size - r.place) >= {percent} * (l.size + r.size)"
+    differ = " + ".join(f"bit_count(l.{odd} ^ r.{odd})" for odd in PARITIES)
+    enough += f" and {100 + percent} * (l.size + r.size - ({differ})) >= {2 * percent} * (l.size + r.size)"
+    once = "l.component != r.component and (r.component = r.main or l.id < r.id)"
+    met = left.alias("l").join(right.alias("r"), F.expr(f"l.key = r.key and l.block = r.block and {once} and {enough}"))
+    return met.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
 
 
 def _met(bands: DataFrame) -> DataFrame:
@@ -129,9 +191,9 @@ def near_duplicates(
     ``component_id`` is the least id that links lead to, and the document with that id is
     kept.  Documents with equal sets form a class, and only one of each class is compared
     further.  In every bucket of equal sketch keys, each document is compared with the
-    bucket's least one, so work grows with the documents and not with the square of a
-    group.  Documents of buckets that still hold different groups get long keys and
-    are compared again with the few that share one.  Every link is confirmed on whole
+    bucket's least one, which joins most groups at little cost.  Documents of buckets that
+    still hold different groups are then compared with all documents of other groups that
+    can be alike enough, however many share a bucket.  Every link is confirmed on whole
     sets; with the default keys a pair at 80 % similarity meets in a bucket in all but
     4 of a million cases.
 
@@ -157,10 +219,8 @@ def near_duplicates(
     groups = connected_components(links).select(F.col("node").alias("id"), "component")
     crowded = met.where("n > 2").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = crowded.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    again = crowded.join(mixed, "key", "left_semi").select("id").distinct()
-    closer = _met(sets.join(again, "id", "left_semi").mapInArrow(_long_keys, f"id {id_type}, bands array<long>"))
-    closer = closer.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    found = _linked(closer.join(pairs, ["a", "b"], "left_anti"), sets, percent)
+    again = crowded.join(mixed, "key", "left_semi").select("id", "component").distinct()
+    found = _linked(_across(sets.join(again, "id"), percent), sets, percent)
 
     same = spread.where("n_shingles > 0").join(classes, "same").select("id", "first").where("id != first")
     every = links.union(found).union(same.select(F.col("first").alias("a"), F.col("id").alias("b")))
