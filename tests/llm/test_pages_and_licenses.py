@@ -29,6 +29,22 @@ def test_pages_of_a_host_agree_on_the_container(spark):
     assert main_text(df.where("false")).count() == 0
 
 
+def test_titles_leads_and_tables_around_the_longest_part_are_kept(spark):
+    body, lead = f"<div class='body'><p>{ARTICLE}</p></div>", "<h1>Title</h1><p>Lead</p>"
+    links = "<div class='more'><a href='/1'>Another article of this site</a></div>"
+    table = f"<table><caption>Sizes</caption><tr><th>Name<td>{ARTICLE}</table>"
+    pages = {
+        f"<body><article>{lead}{body}</article><p>Beside</p></body>": f"Title\nLead\n{ARTICLE}",
+        f"<body><div class='post'>{lead}{body}</div>{links}</body>": f"Title\nLead\n{ARTICLE}",
+        f"<body>{lead}{body}</body>": f"Title\nLead\n{ARTICLE}",
+        f"<main><h1>Title</h1><article><p>Lead</p>{body}</article></main>": f"Title\nLead\n{ARTICLE}",
+        f"<body><article><h1>Title</h1>{table}</article></body>": f"Title\nSizes\nName\n{ARTICLE}",
+        f"<body><div class='all'>{links}{body}</div></body>": ARTICLE,
+    }
+    df = spark.createDataFrame([(i, f"https://{i}.example/", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in main_text(df).collect()} == dict(enumerate(pages.values()))
+
+
 def test_verdicts_follow_aliases_unless_allowed(spark):
     link, refresh = "<link rel='canonical' href='{}'>", '<meta http-equiv="refresh" content="0; url={}">'
     rows = [

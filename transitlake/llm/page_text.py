@@ -97,7 +97,12 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, int]]:
 
 
 def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:
-    """The path of the innermost container that holds most of a page's unlinked text.
+    """The path of the article: from the innermost container with most of a page's unlinked text outwards.
+
+    The article is at least the ``article`` or ``main`` element around that container, and never
+    reaches beyond the outermost of them.  It grows by title, lead and other parts beside it, as long
+    as most of what an outer container adds is not linked.  The ``body`` is taken only if all
+    that it adds stands directly in it, since its other containers are other parts of the page.
 
     A path names the elements from the outermost in, each with the words of its class and
     id.  Digits are left out, so numbered containers of one template share a path.
@@ -108,7 +113,22 @@ def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None
             score[path[:depth]] = score.get(path[:depth], 0) + len(text) - linked
     total = score.get((), 0)
     held = [path for path, n in score.items() if path and n * 2 > total]
-    return "/".join(max(held, key=len)) if held else None
+    if not held:
+        return None
+    path = max(held, key=len)
+    elements = [name.split(".")[0] for name in path]
+    named = [depth for depth, element in enumerate(elements, 1) if element in ("article", "main")]
+    best = max(named, default=len(path))
+    for depth in range(best - 1, min(named, default=1) - 1, -1):
+        added = [block for block in blocks if block[0][:depth] == path[:depth] and block[0][:best] != path[:best]]
+        if not added:
+            continue
+        if 2 * sum(linked for _, _, linked in added) >= sum(len(text) for _, text, _ in added):
+            break
+        if elements[depth - 1] == "body" and any(inner != path[:depth] for inner, _, _ in added):
+            break
+        best = depth
+    return "/".join(path[:best])
 
 
 def text_in(blocks: list[tuple[tuple[str, ...], str, int]], container: str | None) -> str | None:
