@@ -1,5 +1,7 @@
 """Main texts, address verdicts and license wording on small pages and texts made up for the tests."""
 
+import re
+
 from transitlake.llm.licenses import TEMPLATES, find_licenses, license_places
 from transitlake.llm.page_text import main_text
 from transitlake.llm.urls import declared_aliases, judge, page_key
@@ -99,3 +101,25 @@ def test_every_template_accepts_its_mandatory_wording():
                 text += c if depth == 0 and c != "]" else " "
             text = " ".join(w for w in text.split() if not w.startswith("{"))
             assert ("template", label) in {p[:2] for p in find_licenses(text)[1]}, markup
+
+
+def wording(markup, fill="it"):
+    """The markup's text without its optional parts, and with one word in each replaceable region."""
+    while "[" in markup:
+        markup = re.sub(r"\[[^\[\]]*\]", " ", markup)
+    return re.sub(r"\{\d+\}", fill, markup)
+
+
+def labels_of(text):
+    return {label for kind, label, _, _ in find_licenses(text)[1] if kind == "template"}
+
+
+def test_licenses_that_only_begin_alike_are_told_apart():
+    mit = wording(TEMPLATES["mit-notice"][1])
+    assert labels_of(mit) == {"mit-notice"}
+    assert labels_of(mit.replace("THE it IS PROVIDED", "The Software shall be used for Good, not Evil. THE it IS PROVIDED")) == set()
+    for label in ("bsd-2-clause", "bsd-3-clause", "bsd-4-clause"):
+        bsd = wording(TEMPLATES[label][0])
+        assert labels_of(f"Copyright. {bsd} More text.") == {label}
+        assert labels_of(bsd.replace("THIS SOFTWARE IS PROVIDED", "Products may not be called Apache. THIS SOFTWARE IS PROVIDED")) == set()
+    assert labels_of("licensed under Creative Commons 4.0") == set()

@@ -13,8 +13,35 @@ from transitlake.llm.words import text_chunks
 #: Phrases that name a license wherever their words stand side by side.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+_BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+    " following conditions are met: [1 | a] Redistributions of source code must retain the above copyright notice, this list"
+    " of conditions and the following disclaimer. [2 | b] Redistributions in binary form must reproduce the above copyright"
+    " notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with"
+    " the distribution. "
+)
+_BSD_ADVERTISING = (
+    "[3 | c] All advertising materials mentioning features or use of this software must display the following"
+    " acknowledgement: This product includes software developed by {20} "
+)
+_BSD_NAMES = (
+    "[3 | 4 | c | d] [Neither] [the] [name | names] {20} may [not] be used to endorse or promote products derived from this"
+    " software without specific prior written permission. "
+)
+_BSD_END = (
+    "THIS SOFTWARE IS PROVIDED [BY {20}] [AS IS | “AS IS” | ‘AS IS’] AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT"
+    " LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT"
+    " SHALL {20} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT"
+    " NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)"
+    " HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR"
+    " OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of {12} to deal in the {3} without restriction"
+)
+
 #: License notices.  Words count as they stand, without case and punctuation.  ``[...]`` may be
-#: missing, and ``{n}`` stands for any words, ``n`` at most.
+#: missing, and ``{n}`` stands for any words, ``n`` at most.  A final ``$`` is the end of the text.
 TEMPLATES = {
     "apache-2.0": [
         "Licensed under the Apache License, [Version] 2.0 [(the License); you may not use this {3} except in"
@@ -22,20 +49,28 @@ TEMPLATES = {
     ],
     "mit-notice": [
         "[Released | Licensed] under the [terms of the] MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of {12} to deal in the"
-        " {3} without restriction",
+        _MIT_GRANT + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,"
+        " and/or sell copies of the {3} and to permit persons to whom the {3} is furnished to do so, subject to the following"
+        " conditions: The above copyright notice and this permission notice [(including the next paragraph)] shall be included"
+        " in all copies or substantial portions of the {3} THE {3} IS PROVIDED [AS IS | “AS IS” | ‘AS IS’] WITHOUT WARRANTY OF"
+        " ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR"
+        " PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL {20} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN"
+        " ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE {3} OR THE USE OR OTHER DEALINGS"
+        " IN THE {3}",
+        # a text that ends with the grant sets no other conditions
+        _MIT_GRANT + " $",
     ],
     "gpl-3.0": [
         "licensed under the [terms of the] GNU General Public License, [as published by the Free Software Foundation,]"
         " [either] version 3 [of the License] [or (at your option) any later version]",
     ],
     "cc-by-nc-4.0": [
-        "licensed under [a | the] [Creative Commons] [CC] [BY-NC | Attribution-NonCommercial] 4.0 [International] [License]",
-    ],
-    "bsd": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
-        " the following conditions are met",
+        f"licensed under [a | the] [Creative Commons] [CC] {terms} 4.0 [International] [Public] [License]"
+        for terms in ("BY-NC", "Attribution-NonCommercial", "Attribution-Non-Commercial")
     ],
+    "bsd-2-clause": [_BSD_START + _BSD_END],
+    "bsd-3-clause": [_BSD_START + _BSD_NAMES + _BSD_END],
+    "bsd-4-clause": [_BSD_START + _BSD_ADVERTISING + _BSD_NAMES + _BSD_END],
 }
 
 # Bytes of words: digits, lower-cased letters and everything beyond ASCII.
@@ -52,6 +87,7 @@ class Template:
     def __init__(self, markup: str):
         self.words: list[bytes | None] = []
         self.skips: dict[int, set[int]] = {}
+        self.at_end = markup.endswith("$")
         runs: list[list[bytes]] = [[]]
         opened: list[tuple[int, list[int]]] = []  # where an optional part starts, and where its alternatives end
         for token in _tokens(markup):
@@ -99,7 +135,7 @@ class Template:
                 break
             if len(self.words) in states:
                 end = i + 1
-        return end
+        return start if self.at_end and end < len(words) else end
 
 
 def _tokens(markup: str) -> list[str]:
