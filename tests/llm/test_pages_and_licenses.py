@@ -67,6 +67,21 @@ def test_verdicts_follow_aliases_unless_allowed(spark):
     assert judge(empty, rules, declared_aliases(empty)).count() == 0
 
 
+def test_relative_and_encoded_targets_are_whole_addresses(spark):
+    link, refresh = "<link href={} rel=canonical>", "<meta content='0; url={}' http-equiv=refresh>"
+    cases = [
+        (link.format('"/a?x=1&amp;y=2"'), "https://a.test/a?x=1&y=2"), (link.format("//b.test/c"), "https://b.test/c"),
+        (refresh.format("../de/1"), "https://a.test/de/1"), ("<base href='/deep/er/'>" + link.format("page"), "https://a.test/deep/er/page"),
+        (link.format("'mailto:x'"), None), (link.format("'http://[bad/'"), None),
+    ]
+    pages = spark.createDataFrame([(f"https://a.test/en/{i}", html) for i, (html, _) in enumerate(cases)], "url string, html string")
+    got = {r["from_url"]: r["to_url"] for r in declared_aliases(pages).collect()}
+    assert got == {f"https://a.test/en/{i}": to for i, (_, to) in enumerate(cases) if to}
+    rules = spark.createDataFrame([("b.test", "/c", "block")], "host string, path string, verdict string")
+    blocked = judge(pages, rules, declared_aliases(pages)).where("verdict = 'block'")
+    assert [r["url"] for r in blocked.collect()] == ["https://a.test/en/1"]
+
+
 def test_spellings_of_an_address_share_a_key(spark):
     urls = ["http://A.test/x/?utm_source=f#top", "https://a.test/x", "https://a.test/x?ref=1&utm_medium=b", "https://a.test/x?page=2"]
     keys = [r[0] for r in spark.createDataFrame([(u,) for u in urls], "u string").select(page_key("u")).collect()]

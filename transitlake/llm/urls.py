@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from html import unescape
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +18,10 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Parameters that name where a visitor came from and not what the page shows.
 _TRACKING = r"(?<=[?&])(utm_[^=&#]*|ref|gclid|fbclid)=[^&#]*&?"
 
+_TAG = re.compile(r"""<(link|meta|base)\b((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_REFRESH = re.compile(r"""\burl\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"']+))""", re.IGNORECASE)
+
 
 def host_of(url: Column) -> Column:
     """The part after the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; empty without one."""
@@ -29,17 +39,39 @@ def page_key(url: Column) -> Column:
     return F.when(host_of(url) != "", F.concat(host_of(url), rest))
 
 
+def targets_of(url: str, html: str) -> list[str]:
+    """The whole addresses that a page's canonical links and refresh tags name."""
+    base, found = None, []
+    for tag, inside in _TAG.findall(html):
+        values = {name.lower(): unescape(a or b or c).strip() for name, a, b, c in reversed(_ATTRIBUTE.findall(inside))}
+        if tag.lower() == "base":
+            base = values.get("href") if base is None else base
+        elif tag.lower() == "link" and "canonical" in values.get("rel", "").lower().split():
+            found.append(values.get("href"))
+        elif tag.lower() == "meta" and values.get("http-equiv", "").lower() == "refresh":
+            found += ["".join(parts).strip() for parts in _REFRESH.findall(values.get("content", ""))[:1]]
+    whole = []
+    for target in filter(None, found):
+        try:
+            whole.append(urljoin(urljoin(url, base or ""), target))
+        except ValueError:  # a malformed host names no page
+            continue
+    return [target for target in whole if "://" in target]
+
+
 def declared_aliases(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(from_url, to_url)``: the canonical address that a page declares, and where its refresh tag redirects to.
 
-    Only whole addresses count.  Null and empty pages declare nothing.
+    Character references in a target are decoded, and a relative one is resolved against the page's
+    ``base`` tag or own address.  Null and empty pages declare nothing.
     """
-    quoted = r"""["']?([^"'>\s]+://[^"'>\s]+)"""
-    tags = F.regexp_extract_all(html_col, F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
-    tag = pages.where(F.col(html_col).rlike(r"(?i)canonical|http-equiv=.?refresh")).select(F.col(url_col).alias("from_url"), F.explode(tags).alias("tag"))
-    target = F.when(F.col("tag").rlike(r"""(?i)rel=["']?canonical\b"""), F.regexp_extract("tag", r"(?i)\bhref=" + quoted, 1)).when(
-        F.col("tag").rlike(r"""(?i)http-equiv=["']?refresh\b"""), F.regexp_extract("tag", r"(?i)\burl=" + quoted, 1))
-    return tag.select("from_url", target.alias("to_url")).where("from_url is not null and to_url != ''")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(url.as_py(), to) for url, html in zip(batch[0], batch[1], strict=True) for to in targets_of(url.as_py(), html.as_py())]
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], pa.string()) for i in (0, 1)], ["from_url", "to_url"])
+
+    declaring = pages.where(F.col(url_col).isNotNull() & F.col(html_col).rlike(r"(?i)canonical|http-equiv\s*=\s*.?refresh"))
+    return declaring.select(url_col, html_col).mapInArrow(run, "from_url string, to_url string")
 
 
 def judge(pages: DataFrame, rules: DataFrame, aliases: DataFrame, url_col: str = "url") -> DataFrame:
