@@ -2,6 +2,7 @@
 
 ``STAGES`` lists the steps in their order.  Each takes ``(spark, docs, data_dir)``, works on all that the one
 before it kept, and returns documents with the columns it was given; the last returns the packed pieces.
+The first also numbers the rows in ``row_id``, by which later steps keep or drop them, since a ``doc_id`` may repeat or be null.
 ``run`` applies them to a folder's documents and writes what each returns to the
 shared scratch folder, so a lost executor never costs more than one stage.
 """
@@ -18,30 +19,31 @@ from transitlake.sources.tables import read_table
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, written first: a short list is broadcast, and the texts stay in place."""
-    return docs.join(materialize(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows in ``dropped``, written first: a short list is broadcast, and the texts stay in place."""
+    return docs.join(materialize(dropped.select("row_id"), "dropped"), "row_id", "left_anti").select(*docs.columns)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a letter, which are in no language; the others get one where they had none."""
     found = language.identify(docs, language.train(docs), docs.columns)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return found.select(*docs.columns, F.monotonically_increasing_id().alias("row_id"))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that are too short, repeat themselves or are unlike others of their language."""
-    return _without(docs, quality.quality(docs).where("not kept"))
+    return _without(docs, quality.quality(docs, "row_id").where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group whose sets of five-word shingles are at least 80 % alike."""
-    return _without(docs, neardup.near_duplicates(docs, width=5, percent=80).where("not kept"))
+    return _without(docs, neardup.near_duplicates(docs, "row_id", width=5, percent=80).where("not kept"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or leaves out documents, so that the words of the sources follow their weights."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies.where("_copies > 0"), "doc_id")
+    copies = mix_sources(docs, "row_id").select("row_id", F.col("copies").alias("_copies"))
+    taken = docs.join(copies.where("_copies > 0"), "row_id")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
 
 

@@ -107,7 +107,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Copies of every document, for sources that weigh 1, 2, 3 and so on in the order of their names."""
-    sizes = docs.select("doc_id", "source", F.size(quality.words(F.col("text"))).cast("long").alias("size"))
-    return mixture.mix(sizes, lambda sources: [i % 3 + 1 for i in range(len(sources))])
+    sizes = docs.select(id_col, "source", F.size(quality.words(F.col("text"))).cast("long").alias("size"))
+    return mixture.mix(sizes, lambda sources: [i % 3 + 1 for i in range(len(sources))], id_col=id_col)
