@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import knn, language, licenses, mixture, neardup, packing, page_text, quality, shards, urls
+from transitlake.llm import knn, language, licenses, mixture, neardup, packing, page_text, privacy, quality, shards, urls
 from transitlake.sources.tables import read_table
 
 #: Tokens of a training sequence.
@@ -111,3 +111,16 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Copies of every document, for sources that weigh 1, 2, 3 and so on in the order of their names."""
     sizes = docs.select(id_col, "source", F.size(quality.words(F.col("text"))).cast("long").alias("size"))
     return mixture.mix(sizes, lambda sources: [i % 3 + 1 for i in range(len(sources))], id_col=id_col)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, or words that would give it away."""
+    found = privacy.sanitise(read_table(spark, data_dir, "documents"), ["doc_id"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = ((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in privacy.FORMS)
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
