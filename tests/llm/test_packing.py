@@ -29,6 +29,12 @@ def test_ids_are_those_of_the_library(tokenizer):
         assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == expected
 
 
+def test_long_white_space_gives_the_ids_of_the_library(tokenizer):
+    library, encoder = tokenizers.Tokenizer.from_file(tokenizer), Encoder(tokenizer)
+    for text in (" " * 1_000_000, "a" + "\n" * 999 + "b", "a\n" + "\t " * 200_000 + "b c", "x" + "\u00a0" * 50_000, "y" * 200_000):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_hold_every_document(spark, tokenizer):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, offset int")
     packed = pack(token_pieces(docs, tokenizer, 64), 64)

@@ -3,7 +3,7 @@
 import re
 
 from transitlake.llm.licenses import TEMPLATES, find_licenses, license_places
-from transitlake.llm.page_text import main_text
+from transitlake.llm.page_text import Page, main_text
 from transitlake.llm.urls import declared_aliases, judge, page_key
 
 ARTICLE = "This is a long enough paragraph of the article, with words that go on for a while."
@@ -47,6 +47,22 @@ def test_titles_leads_and_tables_around_the_longest_part_are_kept(spark):
     assert {r["page_id"]: r["text"] for r in main_text(df).collect()} == dict(enumerate(pages.values()))
 
 
+def test_only_parts_that_are_no_article_text_are_left_out():
+    def text(body):
+        page = Page(f"<body><article><h1>Title</h1><p>{ARTICLE}</p>{body}</article></body>")
+        return page.text_in(page.best_container()).removeprefix(f"Title\n{ARTICLE}").strip()
+
+    assert text("<h2 id='related-work' class='notice'>Related work</h2><section id='social-policy'><p>Text</p></section>") == "Related work\nText"
+    assert text("<div id='comments'>Me too</div><section id='related-posts'>More</section><div class='share-bar'>Share</div>") == ""
+    assert text("<p>One <svg><title>icon</title></svg>line<button>Copy</button>, <script>x</script>whole.</p>") == "One line, whole."
+    assert text("<p>Left <svg><path/>open</p><p>Next<template/> one</p>") == "Left\nNext one"
+
+
+def test_unclosed_elements_take_no_longer_than_their_number():
+    page = Page("<div class='a'>x" * 100_000 + f"<p>{ARTICLE}" + "</span></section>" * 100_000)
+    assert page.text_in(page.best_container()).endswith(ARTICLE)
+
+
 def test_verdicts_follow_aliases_unless_allowed(spark):
     link, refresh = "<link rel='canonical' href='{}'>", '<meta http-equiv="refresh" content="0; url={}">'
     rows = [

@@ -1,10 +1,12 @@
 """Stages of the corpus pipeline on invented documents whose ids repeat or are missing."""
 
+import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import apply_quality_rules, drop_near_duplicates, identify_languages, mix_to_weights
+from corpus_pipeline import apply_quality_rules, drop_near_duplicates, identify_languages, mix_to_weights, run
 
 COLUMNS = "doc_id long, text string, lang string, source string"
 
@@ -27,3 +29,13 @@ def test_repeated_and_missing_ids_meet_the_mixture(spark):
     docs = spark.createDataFrame(rows, f"row_id long, {COLUMNS}")
     n = dict(mix_to_weights(spark, docs, "").groupBy("source").agg(F.count("*")).collect())
     assert abs(2 * n["a"] - n["b"]) <= 3
+
+
+@pytest.mark.parametrize("rows, kept", [
+    ([(i, text(i), None, "a") for i in range(20)], 20), ([(None, text(i), "xx", "a") for i in range(20)], 20), ([], 0)])
+def test_whole_run_keeps_documents_without_languages_or_ids(spark, tmp_path, rows, kept):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    spark.createDataFrame(rows, COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = run(spark, str(tmp_path))
+    assert packed.count() == kept and packed.where(F.octet_length("tokens") != 4 * F.col("length")).count() == 0

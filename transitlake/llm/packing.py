@@ -24,6 +24,7 @@ GROUP = 8192
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A single space between other characters always starts a new word there.
 _SPLIT, _RUN = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s \s*|\s+ |^ | $")
+_LONG_SPACE = re.compile(r"\s{1000}")  # deeper than tiktoken's pattern can go
 _REMEMBERED = 500_000
 
 
@@ -32,8 +33,8 @@ class Encoder(dict):
 
     Ids are those of the ``tokenizers`` library.  Merges never cross words, so the ids of
     each word are remembered and a text is put together from them, which is several
-    times faster than encoding it whole.  Texts that spell out a special token are rare
-    and go to the library as they are.
+    times faster than encoding it whole.  Texts that spell out a special token or hold very long
+    white space are rare and go to the library as they are.
     """
 
     def __init__(self, path: str):
@@ -60,7 +61,7 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if any(token in text for token in self.special):
+        if _LONG_SPACE.search(text) or any(token in text for token in self.special):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *others = _SPLIT.split(text) if _RUN.search(text) else text.split(" ")
         return self._ids(first) + b"".join(map(self.__getitem__, others))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -13,12 +14,11 @@ from pyspark.sql import functions as F
 from transitlake.llm.urls import host_of
 from transitlake.session import materialize
 
-# Elements whose content is never part of an article.
-SKIPPED = {
-    "aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object",
-    "script", "select", "style", "svg", "template", "textarea",
-}
-# Words in a class, id or role that mark such content.
+# Elements whose content is never part of an article.  Those inside a line of text don't end it.
+SKIPPED = {"aside", "dialog", "footer", "form", "head", "menu", "nav"}
+SKIPPED_INLINE = {"button", "canvas", "iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea"}
+# Words in a class, id or role that mark such content.  An id often says what a part is about, as in "related-work", so all
+# of its words must be of this kind, or say nothing about the subject.
 SKIPPED_NAMES = {
     "ad", "ads", "advert", "advertisement", "advertising", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr",
@@ -26,6 +26,8 @@ SKIPPED_NAMES = {
     "popup", "promo", "promotion", "related", "replies", "respond", "responses", "search", "share", "sharing", "sidebar",
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+VAGUE_NAMES = {"area", "bar", "block", "box", "container", "form", "inner", "links", "list", "main", "outer", "posts", "section", "wrap", "wrapper"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 BLOCKS = CONTAINERS | SKIPPED | {
     "address", "blockquote", "caption", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4",
@@ -38,104 +40,149 @@ VOID = {"hr"}
 _NAME = re.compile(r"[a-z]+")
 
 
-class _Blocks(HTMLParser):
-    """Collects ``[containers, text, linked characters]`` for each block of text outside skipped elements."""
+class Page(HTMLParser):
+    """The text of a page outside skipped elements, as blocks in a tree of containers.
+
+    Containers of one name next to each other are one node.  A node knows its parent and comes after it, so sums
+    over the tree take one pass from the last node to the first, however deep it is.
+    """
 
-    def __init__(self):
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
-        self.open: list[tuple[str, str | None, bool]] = []  # element, its name as a container, whether it is skipped
+        self.names, self.parents = [""], [0]
+        self.children: dict[tuple[int, str], int] = {}
+        self.blocks: list[tuple[int, str, int]] = []  # node, text, linked characters
+        self.open: list[tuple[str, int, bool]] = []  # element, node around it, whether it is skipped
+        self.count: Counter[str] = Counter()  # open elements by name
+        self.node = self.skipped = 0
+        self.inline: list[str] = []  # open elements that are skipped within a line
         self.text: list[str] = []
         self.linked = self.in_link = 0
+        self.feed(html)
+        self.close()
+        self.flush()
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
-        if text and not any(skipped for _, _, skipped in self.open):
-            self.blocks.append((tuple(name for _, name, _ in self.open if name), text, min(self.linked, len(text))))
+        if text and not self.skipped:
+            self.blocks.append((self.node, text, min(self.linked, len(text))))
         self.text, self.linked, self.in_link = [], 0, 0
 
+    def leave(self) -> str:
+        tag, self.node, skipped = self.open.pop()
+        self.skipped -= skipped
+        self.count[tag] -= 1
+        return tag
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "a":
+        if tag in SKIPPED_INLINE:
+            self.inline.append(tag)
+        elif tag == "a":
             self.in_link = 1
         elif tag == "br":
             self.text.append("\n")
         if tag not in BLOCKS:
             return
+        self.inline = []  # an element within a line ends with it, also if its end tag is missing
         self.flush()
         ended = CLOSES.get(tag, {"p"})
         while self.open and self.open[-1][0] in ended:
-            self.open.pop()
+            self.leave()
         if tag in VOID:
             return
-        names = {key: value or "" for key, value in attrs if key in ("class", "id", "role", "hidden")}
-        words = [w for key in ("class", "id", "role") for w in _NAME.findall(names.get(key, "").lower())]
-        within = {element for element, _, _ in self.open} & {"article", "main"}
-        skipped = tag in SKIPPED or "hidden" in names or (tag == "header" and not within) or (
-            tag not in ("article", "body", "html", "main") and bool(SKIPPED_NAMES & set(words)) and not {"has", "no", "with"} & set(words))
-        self.open.append((tag, ".".join([tag, *sorted(set(words))]) if tag in CONTAINERS else None, skipped))
+        names = {key: (value or "").lower() for key, value in attrs if key in ("class", "id", "role", "hidden")}
+        kind = {w for key in ("class", "role") for w in _NAME.findall(names.get(key, ""))}
+        subject = set(_NAME.findall(names.get("id", "")))
+        named = kind & SKIPPED_NAMES or (subject & SKIPPED_NAMES and subject <= SKIPPED_NAMES | VAGUE_NAMES)
+        skipped = tag in SKIPPED or "hidden" in names or (tag == "header" and not self.count["article"] + self.count["main"]) or (
+            tag not in HEADINGS | {"article", "body", "html", "main"} and bool(named) and not {"has", "no", "with"} & kind)
+        self.open.append((tag, self.node, skipped))
+        self.skipped += skipped
+        self.count[tag] += 1
+        if tag in CONTAINERS:
+            key = self.node, ".".join([tag, *sorted(kind | subject)])
+            self.node = self.children.setdefault(key, len(self.names))
+            if self.node == len(self.names):
+                self.names.append(key[1])
+                self.parents.append(key[0])
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in SKIPPED_INLINE:
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "a":
+        if tag in self.inline:
+            del self.inline[self.inline.index(tag):]
+        elif tag == "a":
             self.in_link = 0
         if tag in BLOCKS:
+            self.inline = []
             self.flush()
-            if any(element == tag for element, _, _ in self.open):
-                while self.open.pop()[0] != tag:
+            if self.count[tag]:
+                while self.leave() != tag:
                     pass
 
     def handle_data(self, data: str) -> None:
-        self.text.append(data)
-        self.linked += self.in_link * len(data.strip())
-
-
-def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.flush()
-    return parser.blocks
-
-
-def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:
-    """The path of the article: from the innermost container with most of a page's unlinked text outwards.
-
-    The article is at least the ``article`` or ``main`` element around that container, and never
-    reaches beyond the outermost of them.  It grows by title, lead and other parts beside it, as long
-    as most of what an outer container adds is not linked.  The ``body`` is taken only if all
-    that it adds stands directly in it, since its other containers are other parts of the page.
-
-    A path names the elements from the outermost in, each with the words of its class and
-    id.  Digits are left out, so numbered containers of one template share a path.
-    """
-    score: dict[tuple[str, ...], int] = {}
-    for path, text, linked in blocks:
-        for depth in range(len(path) + 1):
-            score[path[:depth]] = score.get(path[:depth], 0) + len(text) - linked
-    total = score.get((), 0)
-    held = [path for path, n in score.items() if path and n * 2 > total]
-    if not held:
-        return None
-    path = max(held, key=len)
-    elements = [name.split(".")[0] for name in path]
-    named = [depth for depth, element in enumerate(elements, 1) if element in ("article", "main")]
-    best = max(named, default=len(path))
-    for depth in range(best - 1, min(named, default=1) - 1, -1):
-        added = [block for block in blocks if block[0][:depth] == path[:depth] and block[0][:best] != path[:best]]
-        if not added:
-            continue
-        if 2 * sum(linked for _, _, linked in added) >= sum(len(text) for _, text, _ in added):
-            break
-        if elements[depth - 1] == "body" and any(inner != path[:depth] for inner, _, _ in added):
-            break
-        best = depth
-    return "/".join(path[:best])
-
-
-def text_in(blocks: list[tuple[tuple[str, ...], str, int]], container: str | None) -> str | None:
-    """The blocks of all containers with this path, one to a line; None if the page has none."""
-    parts = tuple(container.split("/")) if container else ()
-    found = [text for path, text, _ in blocks if path[: len(parts)] == parts]
-    return "\n".join(found) if found else None
+        if not self.inline:
+            self.text.append(data)
+            self.linked += self.in_link * len(data.strip())
+
+    def best_container(self) -> str | None:
+        """The path of the article: from the innermost container with most of a page's unlinked text outwards.
+
+        The article is at least the ``article`` or ``main`` element around that container, and never
+        reaches beyond the outermost of them.  It grows by title, lead and other parts beside it, as long
+        as most of what an outer container adds is not linked.  The ``body`` is taken only if all
+        that it adds stands directly in it, since its other containers are other parts of the page.
+
+        A path names the elements from the outermost in, each with the words of its class and
+        id.  Digits are left out, so numbered containers of one template share a path.
+        """
+        size, linked, count = ([0] * len(self.names) for _ in range(3))  # of a node and all below it
+        for node, text, links in self.blocks:
+            size[node] += len(text)
+            linked[node] += links
+            count[node] += 1
+        direct = count.copy()
+        for node in range(len(self.names) - 1, 0, -1):
+            for sums in (size, linked, count):
+                sums[self.parents[node]] += sums[node]
+        path, most = [], size[0] - linked[0]
+        # containers with over half of the text lie within each other, and each comes after the one around it
+        inner = max((node for node in range(1, len(self.names)) if 2 * (size[node] - linked[node]) > most), default=0)
+        while inner:
+            path.append(inner)
+            inner = self.parents[inner]
+        if not path:
+            return None
+        path.reverse()
+        elements = [self.names[node].split(".")[0] for node in path]
+        named = [depth for depth, element in enumerate(elements, 1) if element in ("article", "main")]
+        best = max(named, default=len(path))
+        for depth in range(best - 1, min(named, default=1) - 1, -1):
+            outer, taken = path[depth - 1], path[best - 1]
+            added = count[outer] - count[taken]
+            if not added:
+                continue
+            if 2 * (linked[outer] - linked[taken]) >= size[outer] - size[taken]:
+                break
+            if elements[depth - 1] == "body" and added > direct[outer]:
+                break
+            best = depth
+        return "/".join(self.names[node] for node in path[:best])
+
+    def text_in(self, container: str | None) -> str | None:
+        """The blocks of the container with this path, one to a line; None if the page has none."""
+        node: int | None = 0
+        for name in container.split("/") if container else ():
+            node = self.children.get((node, name))
+            if node is None:
+                return None
+        within = [False] * len(self.names)
+        for i, parent in enumerate(self.parents):
+            within[i] = i == node or (i > 0 and within[parent])
+        found = [text for i, text, _ in self.blocks if within[i]]
+        return "\n".join(found) if found else None
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -155,16 +202,16 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [best_container(blocks_of(html.as_py() or "")) for html in batch["html"]]
+            paths = [Page(html.as_py() or "").best_container() for html in batch["html"]]
             yield pa.RecordBatch.from_arrays([batch["host"], pa.array(paths, pa.string())], ["host", "container"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for html, container in zip(batch["html"], batch["container"], strict=True):
-                blocks = blocks_of(html.as_py() or "")
-                text = text_in(blocks, container.as_py()) if container.as_py() else None
-                texts.append(text if text is not None else text_in(blocks, best_container(blocks)) or "")
+                page = Page(html.as_py() or "")
+                text = page.text_in(container.as_py()) if container.as_py() else None
+                texts.append(text if text is not None else page.text_in(page.best_container()) or "")
             yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())], [id_col, url_col, "text"])
 
     votes = rows.select("host", "html").mapInArrow(name, "host string, container string").where("container is not null")
