@@ -12,22 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import language, neardup, quality
-from transitlake.llm.queries import mix_sources, pack_tokens
+from transitlake.llm import language, neardup, packing, quality
+from transitlake.llm.queries import SEQUENCE, mix_sources, tokenizer_file
 from transitlake.session import materialize
 from transitlake.sources.tables import read_table
 
 
+#: From this score on, a predicted language replaces the one that a document came with.
+SURE = 0.95
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows in ``dropped``, written first: a short list is broadcast, and the texts stay in place."""
     return docs.join(materialize(dropped.select("row_id"), "dropped"), "row_id", "left_anti").select(*docs.columns)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a letter, which are in no language; the others get one where they had none."""
-    found = language.identify(docs, language.train(docs), docs.columns)
-    found = found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return found.select(*docs.columns, F.monotonically_increasing_id().alias("row_id"))
+    """Drops documents without a letter, which are in no language.
+
+    The others take the language that the model is sure of, else the one that they had, else the likeliest.
+    Where no document has a language, there is nothing to learn from, and theirs stays null.
+    """
+    rows = docs.withColumn("row_id", F.monotonically_increasing_id())
+    found = language.identify(rows, language.train(rows, id_col="row_id"), rows.columns)
+    likely = F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred"))
+    sure = F.when(F.col("score") >= SURE, likely)
+    return found.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce(sure, "lang", likely)).select(*rows.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,8 +58,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Packs the tokens of all documents into as few sequences of one length as possible."""
-    return pack_tokens(docs)
+    """Packs the ``tokens`` (32-bit ids) of all documents into as few sequences of one length as possible."""
+    pieces = packing.token_pieces(docs, tokenizer_file(), SEQUENCE, end=2)
+    return packing.pack(pieces, SEQUENCE)
 
 
 STAGES = [
