@@ -42,6 +42,30 @@ def json_fields(text: Column, schema: str) -> Column:
     return F.when(text.startswith("{"), F.from_json(text, schema, STRICT_JSON))
 
 
+#: Records in a full page of the weather address.
+PAGE = 1000
+
+
+def body_text(content: Column) -> Column:
+    """A response body as text; NULL if it is not UTF-8."""
+    text = content.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
+
+
+def json_document(body: Column) -> Column:
+    """A body that is one whole JSON document, a JSON null as the text ``null``; NULL for anything else."""
+    # within brackets, text after the document is an error instead of being passed over
+    documents = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.when(F.size(documents) == 1, F.coalesce(documents[0], F.lit("null")))
+
+
+def record_count(body: Column) -> Column:
+    """How many elements a body's ``results`` hold, faulty ones included; 0 without ``results``, NULL if it is not JSON."""
+    document = json_document(body)
+    results = json_fields(document, "results array<string>")["results"]
+    return F.when(document.isNotNull(), F.coalesce(F.when(results.isNotNull(), F.size(results)), F.lit(0)))
+
+
 def response_elements(responses: DataFrame) -> DataFrame:
     """Every element of every status-200 response, with its parse outcome.
 
@@ -50,10 +74,8 @@ def response_elements(responses: DataFrame) -> DataFrame:
     element, ``'not_json'`` for a body that is not JSON (one row, no
     element), ``'bad_value'`` or ``'bad_date'``.
     """
-    # within brackets, text after the document is an error instead of being passed over
-    documents = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>", STRICT_JSON)
     parsed = ok_responses(responses).select(
-        "response_id", "fetched_at", "station_id", F.when(F.size(documents) == 1, F.coalesce(documents[0], F.lit("null"))).alias("doc"),
+        "response_id", "fetched_at", "station_id", json_document(F.col("body")).alias("doc"),
     )
     results = json_fields(F.col("doc"), "results array<string>")["results"]
     exploded = parsed.select(

@@ -21,6 +21,7 @@ from transitlake.operators import realtime as rt
 from transitlake.operators import schedule as sch
 from transitlake.operators import weather as wx
 from transitlake.operators.bronze import stamp_ingestion, write_append, write_batch
+from transitlake.session import materialize
 from transitlake.sources.tables import exists
 
 # Bronze column layouts.  The payload id and fetch time follow the columns of
@@ -155,6 +156,7 @@ def ingest_schedule(lines: DataFrame, out: str) -> dict:
 
     Header columns are aligned by name across snapshots: the union of names
     is collected per table (a handful of strings) and absent ones are NULL.
+    A header column named like a partition column gets a number after its name.
     """
     recs = sch.schedule_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -166,7 +168,7 @@ def ingest_schedule(lines: DataFrame, out: str) -> dict:
             by_table.setdefault(r["table_name"], []).append(r["name"])
         report = {}
         for table, cols in sorted(by_table.items()):
-            cols = sorted(c for c in cols if c not in ("source", "partition_date"))
+            cols = sorted(cols)
             df = recs.where(F.col("table_name") == table).select(
                 *[F.col("record")[c].alias(name) for c, name in zip(cols, distinct_names(cols), strict=True)], "source", "partition_date"
             )
@@ -178,14 +180,17 @@ def ingest_schedule(lines: DataFrame, out: str) -> dict:
 
 
 def ingest_weather_history(lines: DataFrame, out: str) -> dict:
-    """The weather bronze table partitioned by partition_year, header columns as text."""
+    """The weather bronze table partitioned by partition_year, header columns as text.
+
+    Names that differ only in case, or are taken by the partition column, get a number after them.
+    """
     recs = wx.weather_history_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cols = sorted(
             r["name"] for r in recs.select(F.explode(F.map_keys("record")).alias("name")).distinct().collect()
-            if r["name"] != "partition_year"
         )
-        df = recs.select(*[F.col("record")[c].alias(c) for c in cols], "partition_year")
+        names = distinct_names(cols, taken=("partition_year",))
+        df = recs.select(*[F.col("record")[c].alias(name) for c, name in zip(cols, names, strict=True)], "partition_year")
         write_append(df, out, partition_by=["partition_year"], skip_empty=False)
         return {"columns": len(cols)}
     finally:
@@ -209,6 +214,55 @@ def ingest_daily_weather(responses: DataFrame, out: str, at: dt.datetime | None
         elements.unpersist()
 
 
+def land_pages(requests: DataFrame, send: Callable[[DataFrame], DataFrame], path: str, most_pages: int = 10_000) -> DataFrame:
+    """Send weather requests page by page until none has more records, and land every response below ``path``.
+
+    The address answers at most ``wx.PAGE`` records, so each round asks for the next page of the requests whose
+    last page was full.  A page's address and request id are those of the request with the offset added.
+    Returns ``response_id, asked, page_offset, complete, station_id, day, fetched_at, status, body, error``: ``asked`` is the
+    first ``request_id``, and ``complete`` says whether the request's last page was good and not full.
+    """
+    spark = requests.sparkSession
+    pages = requests
+    for page in range(most_pages):
+        offset = page * wx.PAGE + 1
+        asked = F.col("request_id")
+        if page:
+            asked = F.expr(f"left(request_id, length(request_id) - {len(f'#{offset}')})")
+        send(pages).withColumn("asked", asked).withColumn("page_offset", F.lit(offset)).write.parquet(f"{path}/page={page + 1}")
+        landed = spark.read.parquet(f"{path}/page={page + 1}")
+        full = landed.where((F.col("status") == 200) & (wx.record_count(wx.body_text(F.col("content"))) >= wx.PAGE))
+        if full.isEmpty():
+            break
+        following = f"offset={offset + wx.PAGE}"
+        first_url = F.regexp_replace("url", f"[?&]offset={offset}$", "") if page else F.col("url")
+        pages = full.select(
+            F.concat("asked", F.lit(f"#{offset + wx.PAGE}")).alias("request_id"), "source", "feed",
+            F.concat(first_url, F.when(first_url.contains("?"), "&").otherwise("?"), F.lit(following)).alias("url"),
+            "day", F.col("fetched_at").alias("due_at"),
+        )
+    landed = spark.read.parquet(path).select(
+        F.col("payload_id").alias("response_id"), "asked", "page_offset", F.col("source").alias("station_id"), "day", "fetched_at", "status",
+        wx.body_text(F.col("content")).alias("body"), "error",
+    )
+    records = F.when(F.col("status") == 200, wx.record_count(F.col("body")))
+    last = landed.groupBy("asked").agg(F.max_by(F.coalesce(records < wx.PAGE, F.lit(False)), "page_offset").alias("complete"))
+    return landed.join(last, "asked")
+
+
+def load_weather_archive(requests: DataFrame, send: Callable[[DataFrame], DataFrame], out: str) -> DataFrame:
+    """Load long periods of weather, all pages of each request; returns the elements that were stored.
+
+    Responses land in ``out/responses``, elements go to the daily weather table and its rejects to quarantine, and
+    ``out/incomplete`` lists the requests whose last page failed.  What came before that page is kept.
+    """
+    run = uuid.uuid4().hex
+    pages = materialize(land_pages(requests, send, f"{out}/responses/run={run}"), "weather-pages")
+    ingest_daily_weather(pages, out)
+    pages.where("not complete").select("asked", "station_id").distinct().write.parquet(f"{out}/incomplete/run={run}")
+    return wx.daily_observations(pages).join(pages.select("response_id", "asked", "page_offset", "complete").distinct(), "response_id")
+
+
 def backfill_daily_weather(wanted: DataFrame, requests: DataFrame, send: Callable[[DataFrame], DataFrame], out: str) -> DataFrame:
     """Fetch, land and store the ``wanted`` station-days that ``out`` does not hold yet; returns the rows added.
 
@@ -226,12 +280,7 @@ def backfill_daily_weather(wanted: DataFrame, requests: DataFrame, send: Callabl
         F.min("request_id").alias("request_id")
     )
     chosen = requests.join(least.select("request_id"), "request_id", "left_semi")
-    run = f"{out}/responses/run={uuid.uuid4().hex}"
-    send(chosen).write.parquet(run)
-    landed = spark.read.parquet(run).select(
-        F.col("payload_id").alias("response_id"), F.col("source").alias("station_id"), "day", "fetched_at", "status",
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"), "error",
-    )
+    landed = land_pages(chosen, send, f"{out}/responses/run={uuid.uuid4().hex}")
     ingest_daily_weather(landed, out)
     if not exists(spark, table):
         return spark.createDataFrame([], DAILY_WEATHER_BRONZE)

@@ -62,6 +62,18 @@ def backfill_daily_weather(spark: SparkSession, data_dir: str, as_of=AS_OF, days
     return added.select(F.col("response_id").alias("payload_id"), "station", "datatype", "value", "date")
 
 
+def load_weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elements of the long periods wanted of every station, page by page, answered from the recorded pages."""
+    wanted = read_table(spark, data_dir, "weather_archive_requests")
+    pages = read_table(spark, data_dir, "weather_archive_replies")
+    first = F.col("page_offset") == 1
+    replies = pages.withColumn("request_id", F.when(first, F.col("request_id")).otherwise(F.concat_ws("#", "request_id", "page_offset")))
+    loaded = bronze.load_weather_archive(
+        http.period_requests(wanted), lambda due: http.replay(due, replies), run_dir(spark, "weather-archive"))
+    return loaded.select(
+        F.col("asked").alias("request_id"), "page_offset", "element_index", "station", "datatype", "value", "date", "complete")
+
+
 def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_file_lines")
 

@@ -100,6 +100,17 @@ def weather_requests(plan: DataFrame, base_url: str) -> DataFrame:
     )
 
 
+def period_requests(periods: DataFrame) -> DataFrame:
+    """Requests for the weather of whole periods (``request_id, station_id, url, start_date, end_date``), due the day after each ends."""
+    query = F.concat(
+        F.lit("?datasetid=GHCND&enddate="), F.col("end_date").cast("string"), F.lit("&limit=1000&startdate="), F.col("start_date").cast("string"),
+        F.lit("&stations="), F.url_encode("station_id"), F.lit("&units=standard"))
+    return periods.select(
+        "request_id", F.col("station_id").alias("source"), F.lit("daily_weather").alias("feed"), F.concat("url", query).alias("url"),
+        F.lit(None).cast("date").alias("day"), F.date_add("end_date", 1).cast("timestamp").alias("due_at"),
+    )
+
+
 def fetch(requests: DataFrame, transport: Transport | None = None, headers: dict[str, dict] | None = None,
           timeout: float = 50.0, retries: int = 2, backoff: float = 1.0, concurrency: int | None = None) -> DataFrame:
     """One payload row per request: the last attempt's status and body, or the
