@@ -19,7 +19,7 @@ from transitlake.sources.tables import read_table
 
 
 #: From this score on, a predicted language replaces the one that a document came with.
-SURE = 0.95
+SURE = 0.75
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
