@@ -43,10 +43,14 @@ def decoded_payloads(
     feed: str | None = None,
     kinds: Iterable[str] = KINDS,
     columns: Iterable[str] = PAYLOAD_COLUMNS,
+    copies: bool = True,
 ) -> DataFrame:
-    """Status-200 payloads of ``feed`` (all feeds when None), once each, decoded."""
+    """Status-200 payloads of ``feed`` (all feeds when None), once each, decoded.
+
+    Without ``copies`` the ids are known to be unique, as in a deduplicated stream, and are not compared.
+    """
     df = ok_payloads(snapshots, feed).select(*columns)
-    return decode_feed(unique_payloads(df), kinds=kinds)
+    return decode_feed(unique_payloads(df) if copies else df, kinds=kinds)
 
 
 def valid_payloads(decoded: DataFrame) -> DataFrame:

@@ -105,13 +105,13 @@ def ingest_feed(payloads: DataFrame, feed: str, out: str, at: dt.datetime | None
 
     ``out/<feed>`` receives the rows, ``out/rejects/<feed>`` the payloads
     that failed to decode.  With ``batch_id`` the write replaces folder
-    ``batch=<id>`` (a streaming micro-batch), otherwise it appends.  An empty
+    ``batch=<id>`` (a streaming micro-batch, whose payload ids must be unique), otherwise it appends.  An empty
     batch writes nothing.  The report counts valid and rejected payloads,
     entities of the feed's kind (alerts before the informed-entity explode)
     and rows written.
     """
     kinds = FEEDS[feed]
-    decoded = rt.decoded_payloads(payloads, feed, kinds=kinds).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = rt.decoded_payloads(payloads, feed, kinds=kinds, copies=batch_id is None).persist(StorageLevel.MEMORY_AND_DISK)
     rows = bronze_rows(feed_rows(decoded, feed), feed, at).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = rt.payload_rejects(decoded)

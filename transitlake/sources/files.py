@@ -2,37 +2,47 @@
 
 Every query of schedules and weather exports is defined over file lines,
 so reading a folder of GTFS snapshots or yearly CSV exports into this shape
-lets all of them run on files as landed.  Each file is read whole (one row
-per file, a file is never split across tasks) and exploded into numbered
-lines; line endings other than ``\\n`` stay in the line, as in a landed
+lets all of them run on files as landed.  Large files are read by several tasks, one
+for each block.  Line endings other than ``\\n`` stay in the line, as in a landed
 table.  Paths come back decoded from the percent-encoding of the file
 listing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from transitlake.session import materialize
+
 
 def landed_lines(spark: SparkSession, paths: str | list[str], glob: str | None = None) -> DataFrame:
     """Lines of every file under ``paths``, numbered from 1 within each file.
 
     ``glob`` filters file names (``pathGlobFilter``).  A trailing newline
     does not add an empty last line.
+
+    A task only knows a line's place in its own block of the file, so the lines are written
+    with that place first.  The lines of the blocks before it are then added; a line that crosses
+    an edge belongs to the block where it begins.  The reader passes over a byte-order mark, which is put back where a file
+    has three bytes more than its lines.
     """
-    # text() resets wholetext unless it is passed as its own argument
-    files = spark.read.text(
-        paths if isinstance(paths, list) else [paths], wholetext=True, recursiveFileLookup=True,
-        pathGlobFilter=glob,
-    ).select(
-        F.url_decode(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("text")
+    files = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=glob)
+    lines = materialize(files.select(
+        F.url_decode(F.col("_metadata.file_path")).alias("file_path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"), F.col("_metadata.file_size").alias("size"),
+    ), "file-lines")
+    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row for each block
+    blocks = lines.groupBy("file_path", "block").agg(
+        F.min("place").alias("first"), F.count("*").alias("n"), F.sum(F.octet_length("line") + 1).alias("bytes"), F.max("size").alias("size"))
+    rest = F.col("size") - F.sum("bytes").over(Window.partitionBy("file_path"))  # one less if the last line has no end
+    blocks = blocks.select(
+        "file_path", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"), rest.isin(2, 3).alias("marked")
     )
-    body = F.when(F.col("text").endswith("\n"), F.expr("substring(text, 1, length(text) - 1)")).otherwise(F.col("text"))
-    return files.select(
-        "file_path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
-    ).where(~((F.col("line") == "") & (F.length("text") == 0))).select(
-        "file_path", (F.col("pos") + 1).cast("int").alias("line_number"), "line"
+    number = (F.col("place") + F.col("shift")).cast("int")
+    return lines.join(blocks, ["file_path", "block"]).select(
+        "file_path", number.alias("line_number"),
+        F.when(F.col("marked") & (number == 1), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"),
     )
 
 

@@ -96,7 +96,7 @@ def poll_feeds(requests: DataFrame, send: Callable[[DataFrame], DataFrame], out:
         spark = batch.sparkSession
         folder = batch_folder(spark, f"{out}/payloads", batch_id)
         if not exists(spark, f"{folder}/_SUCCESS"):
-            send(batch).write.mode("overwrite").parquet(folder)
+            send(batch.dropDuplicates(["request_id"])).write.mode("overwrite").parquet(folder)
         landed = spark.read.parquet(folder)
         for feed in FEEDS:
             ingest_feed(landed, feed, out, batch_id=batch_id)
