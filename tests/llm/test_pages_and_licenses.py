@@ -1,10 +1,14 @@
 """Main texts, address verdicts and license wording on small pages and texts made up for the tests."""
 
+import random
 import re
+import time
 
-from transitlake.llm.licenses import TEMPLATES, find_licenses, license_places
+import pytest
+
+from transitlake.llm.licenses import TEMPLATES, Template, find_licenses, license_places
 from transitlake.llm.page_text import Page, main_text
-from transitlake.llm.urls import declared_aliases, judge, page_key
+from transitlake.llm.urls import declared_aliases, judge, page_key, targets_of
 
 ARTICLE = "This is a long enough paragraph of the article, with words that go on for a while."
 
@@ -119,7 +123,8 @@ def test_license_templates_and_phrases(spark):
     assert got[3] == (7, [("phrase", "mit", 1, 3), ("phrase", "mit", 3, 5), ("phrase", "mit", 5, 7)])
     assert got[4] == got[5] == (0, []) and got[7] == (2, [])
     assert [p[1:] for p in got[6][1]] == [("cc-by-nc-4.0", 0, 7), ("cc-by-nc-4.0", 7, 18)]
-    assert ("template", "gpl-3.0", 0, 23) in got[8][1] and got[9][1][0][1] == "mit-notice"
+    assert ("template", "gpl-3.0", 0, 23) in got[8][1]
+    assert got[9][1] == []  # the conditions and the disclaimer are missing
     assert license_places(df.where("false")).count() == 0
 
 
@@ -154,3 +159,48 @@ def test_licenses_that_only_begin_alike_are_told_apart():
         assert labels_of(f"Copyright. {bsd} More text.") == {label}
         assert labels_of(bsd.replace("THIS SOFTWARE IS PROVIDED", "Products may not be called Apache. THIS SOFTWARE IS PROVIDED")) == set()
     assert labels_of("licensed under Creative Commons 4.0") == set()
+
+
+def test_denied_licenses_do_not_count():
+    for text in ("This is not released under the MIT License", "It must not be licensed under the MIT License", "never licensed under the MIT License"):
+        assert [p[:2] for p in find_licenses(text)[1]] == [("phrase", "mit")]
+
+
+def test_gnu_licenses_are_told_apart():
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by" \
+             " the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    for name, version, label in (("General Public", "3", "gpl-3.0"), ("General Public", "2", "gpl-2.0"), ("Lesser General Public", "2.1", "lgpl-2.1"),
+                                 ("Lesser General Public", "3", "lgpl-3.0"), ("Affero General Public", "3", "agpl-3.0")):
+        assert labels_of(notice.format(name, version)) == {label}
+
+
+def accepted(markup, words):
+    """Every word sequence length that the template takes from the start, by trying all its choices in turn."""
+    if not markup:
+        return {0}
+    head, rest = markup[0], markup[1:]
+    if isinstance(head, list):  # optional alternatives
+        return accepted(rest, words) | {n for option in head for n in accepted([*option, *rest], words)}
+    if isinstance(head, int):  # up to so many words of any kind
+        return {k + n for k in range(min(head, len(words)) + 1) for n in accepted(rest, words[k:])}
+    return {1 + n for n in accepted(rest, words[1:])} if words[:1] == [head] else set()
+
+
+@pytest.mark.parametrize("markup,parts", [
+    ("a [b | c d] {2} e", ["a", [["b"], ["c", "d"]], 2, "e"]),
+    ("a {1} [b] a [c]", ["a", 1, [["b"]], "a", [["c"]]]),
+    ("b [a [c | d] | e] b", ["b", [["a", [["c"], ["d"]]], ["e"]], "b"]),
+])
+def test_templates_match_like_trying_every_choice(markup, parts):
+    template, rng = Template(markup), random.Random(5)
+    for _ in range(3000):
+        words = [rng.choice("abcde") for _ in range(rng.randrange(1, 8))]
+        assert template.match([w.encode() for w in words], 0) == max(accepted(parts, words), default=0), words
+
+
+def test_long_repeated_inputs_take_linear_time():
+    began = time.monotonic()
+    assert len(find_licenses("mit license " * 200_000)[1]) == 200_000
+    for html in ("<link " * 200_000, "<link rel='" * 200_000, "<link " + "a" * 500_000 + ">", "<meta" + " " * 500_000 + ">"):
+        assert targets_of("https://a.test/", html) == []
+    assert time.monotonic() - began < 20

@@ -36,12 +36,18 @@ _BSD_END = (
     " HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR"
     " OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 )
-_MIT_GRANT = (
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of {12} to deal in the {3} without restriction"
-)
+
+
+def _gnu(name: str, version: str) -> str:
+    """The notice that files under a GNU license carry."""
+    return (
+        f"is free software; you can redistribute it and/or modify it under the terms of the GNU {name} License as published by the"
+        f" Free Software Foundation, [either] version {version} [of the License] [or (at your option) any later version]"
+    )
+
 
 #: License notices.  Words count as they stand, without case and punctuation.  ``[...]`` may be
-#: missing, and ``{n}`` stands for any words, ``n`` at most.  A final ``$`` is the end of the text.
+#: missing, and ``{n}`` stands for any words, ``n`` at most.
 TEMPLATES = {
     "apache-2.0": [
         "Licensed under the Apache License, [Version] 2.0 [(the License); you may not use this {3} except in"
@@ -49,7 +55,8 @@ TEMPLATES = {
     ],
     "mit-notice": [
         "[Released | Licensed] under the [terms of the] MIT License",
-        _MIT_GRANT + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,"
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of {12} to deal in the {3} without"
+        " restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,"
         " and/or sell copies of the {3} and to permit persons to whom the {3} is furnished to do so, subject to the following"
         " conditions: The above copyright notice and this permission notice [(including the next paragraph)] shall be included"
         " in all copies or substantial portions of the {3} THE {3} IS PROVIDED [AS IS | “AS IS” | ‘AS IS’] WITHOUT WARRANTY OF"
@@ -57,12 +64,26 @@ TEMPLATES = {
         " PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL {20} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN"
         " ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE {3} OR THE USE OR OTHER DEALINGS"
         " IN THE {3}",
-        # a text that ends with the grant sets no other conditions
-        _MIT_GRANT + " $",
     ],
     "gpl-3.0": [
         "licensed under the [terms of the] GNU General Public License, [as published by the Free Software Foundation,]"
         " [either] version 3 [of the License] [or (at your option) any later version]",
+        _gnu("General Public", "3"),
+    ],
+    "gpl-2.0": [_gnu("General Public", "2")],
+    "lgpl-2.1": [_gnu("Lesser General Public", "2.1")],
+    "lgpl-3.0": [_gnu("Lesser General Public", "3")],
+    "agpl-3.0": [_gnu("Affero General Public", "3")],
+    "mpl-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, [v. | version] 2.0",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+        " provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED"
+        " [AS IS | “AS IS” | ‘AS IS’] AND {20} DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED"
+        " WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL {20} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR"
+        " CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF"
+        " CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
     ],
     "cc-by-nc-4.0": [
         f"licensed under [a | the] [Creative Commons] [CC] {terms} 4.0 [International] [Public] [License]"
@@ -87,7 +108,6 @@ class Template:
     def __init__(self, markup: str):
         self.words: list[bytes | None] = []
         self.skips: dict[int, set[int]] = {}
-        self.at_end = markup.endswith("$")
         runs: list[list[bytes]] = [[]]
         opened: list[tuple[int, list[int]]] = []  # where an optional part starts, and where its alternatives end
         for token in _tokens(markup):
@@ -135,7 +155,7 @@ class Template:
                 break
             if len(self.words) in states:
                 end = i + 1
-        return start if self.at_end and end < len(words) else end
+        return end
 
 
 def _tokens(markup: str) -> list[str]:
@@ -149,6 +169,12 @@ def _templates() -> list[tuple[str, Template]]:
     return [(label, Template(markup)) for label, notices in TEMPLATES.items() for markup in notices]
 
 
+def _denied(words: list[bytes], start: int) -> bool:
+    """Whether the words before a notice deny it: "not", "never" or "not be" stand there."""
+    before = words[max(start - 2, 0):start]
+    return before[-1:] in ([b"not"], [b"never"]) or before == [b"not", b"be"]
+
+
 def find_licenses(text: str) -> tuple[int, list[tuple[str, str, int, int]]]:
     """The number of words, and ``(kind, label, first word, word after the last)`` of each license place."""
     words = words_of(text)
@@ -156,9 +182,10 @@ def find_licenses(text: str) -> tuple[int, list[tuple[str, str, int, int]]]:
     found = []
     for phrase, label in PHRASES.items():
         wanted = b" " + phrase.encode() + b" "
-        at = line.find(wanted)
+        at, counted, first = line.find(wanted), 0, 0
         while at >= 0:
-            first = line.count(b" ", 0, at)
+            first += line.count(b" ", counted, at)
+            counted = at
             found.append(("phrase", label, first, first + wanted.count(b" ") - 1))
             at = line.find(wanted, at + 1)
     for label, template in _templates():
@@ -168,7 +195,8 @@ def find_licenses(text: str) -> tuple[int, list[tuple[str, str, int, int]]]:
                 if i >= past and (word in template.first or None in template.first):
                     end = template.match(words, i)
                     if end > i:
-                        found.append(("template", label, i, end))
+                        if not _denied(words, i):
+                            found.append(("template", label, i, end))
                         past = end
     return len(words), found
 
@@ -178,7 +206,8 @@ def license_places(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``places`` holds ``kind`` (``phrase`` or ``template``), ``label``, ``first`` and ``past``,
     the numbers of the place's first word and of the word after it, from 0.  A template is
-    accepted only if all its mandatory wording is there in order.  Places may overlap.
+    accepted only if all its mandatory wording is there in order, and not if "not" or "never" stands
+    before it.  Places may overlap.
     Null and empty texts have no words and no places.  Repeated rows each give a row;
     other columns are ignored.
     """

@@ -18,8 +18,9 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Parameters that name where a visitor came from and not what the page shows.
 _TRACKING = r"(?<=[?&])(utm_[^=&#]*|ref|gclid|fbclid)=[^&#]*&?"
 
-_TAG = re.compile(r"""<(link|meta|base)\b((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.IGNORECASE)
-_ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# An unclosed tag ends at the next "<", and no pattern tries a run of characters twice.
+_TAG = re.compile(r"""<(link|meta|base)\b((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""(?<![a-z-])([a-z-]++)\s*+=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _REFRESH = re.compile(r"""\burl\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"']+))""", re.IGNORECASE)
 
 
@@ -88,6 +89,8 @@ def judge(pages: DataFrame, rules: DataFrame, aliases: DataFrame, url_col: str =
     Repeated rows are all kept.  The pages may hold other columns, except that ``host``,
     ``path``, ``rule`` and ``verdict`` are replaced.
     """
+    # read several times below, and made from whole pages
+    aliases = materialize(aliases.select("from_url", "to_url"), "aliases")
     urls = pages.select(F.col(url_col).alias("url")).union(aliases.select("from_url")).union(aliases.select("to_url")).distinct()
     # the host itself and every parent domain
     labels = F.split("host", r"\.")
