@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from transitlake.operators import analytics as an
 from transitlake.operators import realtime as rt
-from transitlake.plans import bronze, realtime
+from transitlake.operators import schedule as sch
+from transitlake.plans import analytics, bronze, realtime
 from transitlake.sources.tables import FEED_SNAPSHOTS, read_table, stream_table
 from transitlake.streaming import feeds
 
@@ -86,3 +89,55 @@ def test_feed_health_partials_sum_to_batch(spark, sf_mid, landing):
     snaps = read_table(spark, sf_mid, "feed_snapshots").dropDuplicates(["payload_id"])
     kept = snaps.where(F.col("landed_at") <= F.col("fetched_at") + F.expr("INTERVAL 1 HOUR"))
     assert streamed.agg(F.sum("fetches")).first()[0] == kept.count()
+
+
+def land_and_run(spark, landing, run):
+    """Land one part after the other and run the stream after each, then once more with nothing new."""
+    folder = tempfile.mkdtemp(prefix="landed-")
+    for part in [*sorted(p for p in os.listdir(landing) if p.startswith("part")), None]:
+        if part:
+            shutil.copytree(os.path.join(landing, part), os.path.join(folder, part))
+        stream = spark.readStream.schema(FEED_SNAPSHOTS).option("recursiveFileLookup", "true").parquet(folder)
+        query = run(stream)
+        query.awaitTermination()
+        assert query.exception() is None
+        yield part
+
+
+def test_delay_windows_are_written_once_when_they_close(spark, sf_mid, landing):
+    base = tempfile.mkdtemp(prefix="delays-")
+    lines = sch.stage(read_table(spark, sf_mid, "gtfs_file_lines"), ("stop_times", "trips"))
+    seen = {}
+    for _ in land_and_run(spark, landing, lambda s: feeds.stream_route_delays(s, lines, f"{base}/out", f"{base}/ckpt", available_now=True)):
+        closed = [tuple(r) for r in feeds.read_route_delays(spark, f"{base}/out").collect()]
+        written = {row[:3]: row for row in closed}
+        assert len(written) == len(closed) and seen.items() <= written.items()
+        seen = written
+    left = {tuple(r)[:3]: tuple(r) for r in feeds.read_open_route_delays(spark, f"{base}/ckpt").collect()}
+    assert seen and left and not seen.keys() & left.keys()
+
+    punctual = read_table(spark, sf_mid, "feed_snapshots").where("landed_at <= fetched_at + INTERVAL 2 HOURS")
+    rows = rt.trip_update_rows(rt.feed_entities(rt.decoded_payloads(punctual, "trip_updates")), keep=["payload_id", "fetched_at", "source"])
+    matched = an.match_schedule(rows, lines).withColumn("delay", F.col("predicted_epoch") - F.col("scheduled_epoch")).where("delay IS NOT NULL")
+    expected = matched.groupBy("source", "sched_route_id", F.window("fetched_at", "15 minutes").start.alias("window_start")).agg(
+        F.count("*"), F.avg("delay"), F.count_if(F.col("delay") > 300))
+    assert sorted((seen | left).values()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_state_of_vehicles_and_alerts_survives_restarts(spark, sf_mid, landing):
+    base = tempfile.mkdtemp(prefix="state-")
+    changed = []
+
+    def note(batch, batch_id):
+        changed.append(batch.count())
+
+    for part in land_and_run(spark, landing, lambda s: feeds.stream_vehicle_state(s, f"{base}/vehicles", note, available_now=True)):
+        if part is None:
+            assert sum(changed) == before  # nothing new, so no vehicle changes
+        before = sum(changed)
+    rows = sorted(map(tuple, feeds.read_vehicle_state(spark, f"{base}/vehicles").collect()), key=str)
+    assert rows == sorted(map(tuple, analytics.vehicle_latest_position(spark, sf_mid).collect()), key=str)
+
+    list(land_and_run(spark, landing, lambda s: feeds.stream_alert_first_seen(s, f"{base}/alerts", available_now=True)))
+    rows = sorted(map(tuple, feeds.read_alert_first_seen(spark, f"{base}/alerts").collect()), key=str)
+    assert rows == sorted(map(tuple, analytics.alert_first_seen(spark, sf_mid).collect()), key=str)

@@ -69,8 +69,8 @@ def test_streamed_state_equals_batch(spark, vehicles):
     stream = spark.readStream.schema(FEED_SNAPSHOTS).option("maxFilesPerTrigger", "1").option(
         "recursiveFileLookup", "true").parquet(folder)
     base = tempfile.mkdtemp(prefix="vp-state-")
-    q = feeds.stream_vehicle_state(stream, f"{base}/out", f"{base}/ckpt", available_now=True)
+    q = feeds.stream_vehicle_state(stream, f"{base}/ckpt", available_now=True)
     q.awaitTermination()
-    streamed = sorted(tuple(r) for r in feeds.read_vehicle_state(spark, f"{base}/out").collect())
+    streamed = sorted(tuple(r) for r in feeds.read_vehicle_state(spark, f"{base}/ckpt").collect())
     batch = sorted(tuple(r) for r in an.vehicle_latest_position(vehicles).collect())
     assert streamed == batch

@@ -44,17 +44,22 @@ def latest_stop_predictions(tu_rows: DataFrame) -> DataFrame:
     ).select(*RUN, "stop_sequence", "p.*", "observations")
 
 
+def snapshot_spans(lines: ScheduleInput) -> DataFrame:
+    """Each dated snapshot with ``snap_date``, and ``next_date`` when the source's next one replaces it."""
+    snaps = sch.snapshots(lines).withColumn("snap_date", parse_yyyymmdd(F.col("partition_date"))).where(
+        F.col("snap_date").isNotNull()
+    )
+    w = Window.partitionBy("source").orderBy("snap_date", "partition_date")
+    return snaps.withColumn("next_date", F.lead("snap_date").over(w))
+
+
 def snapshot_for_dates(lines: ScheduleInput, dates: DataFrame) -> DataFrame:
     """Snapshot in force for each ``(source, service_date)`` of ``dates``.
 
     Both sides are small (snapshots, and distinct source-days), so the range
     condition is evaluated on them before the result is equi-joined to facts.
     """
-    snaps = sch.snapshots(lines).withColumn("snap_date", parse_yyyymmdd(F.col("partition_date"))).where(
-        F.col("snap_date").isNotNull()
-    )
-    w = Window.partitionBy("source").orderBy("snap_date", "partition_date")
-    spans = snaps.withColumn("next_date", F.lead("snap_date").over(w))
+    spans = snapshot_spans(lines)
     d = dates.select("source", "service_date").distinct()
     cond = (
         (d["source"] == spans["source"]) & (spans["snap_date"] <= d["service_date"])
@@ -80,21 +85,46 @@ def match_schedule(rows: DataFrame, lines: ScheduleInput) -> DataFrame:
     """
     dated = rows.withColumn("service_date", parse_yyyymmdd(F.col("start_date"))).where(F.col("service_date").isNotNull())
     in_force = snapshot_for_dates(lines, dated)
-    st = sch.typed_stop_times(lines).where(F.col("stop_sequence").isNotNull()).select(
-        *sch.SNAPSHOT, "trip_id", F.col("stop_sequence").cast("bigint").alias("stop_sequence"),
-        F.col("stop_id").alias("sched_stop_id"), "arrival_secs", "departure_secs",
-    )
     matched = (
         dated.join(in_force, ["source", "service_date"])
-        .join(st, [*sch.SNAPSHOT, "trip_id", "stop_sequence"])
+        .join(_scheduled_stops(lines), [*sch.SNAPSHOT, "trip_id", "stop_sequence"])
         .join(schedule_trip_routes(lines).withColumnRenamed("route_id", "sched_route_id"), [*sch.SNAPSHOT, "trip_id"], "left")
     )
+    return _with_epochs(matched)
+
+
+def _scheduled_stops(lines: ScheduleInput) -> DataFrame:
+    return sch.typed_stop_times(lines).where(F.col("stop_sequence").isNotNull()).select(
+        *sch.SNAPSHOT, "trip_id", F.col("stop_sequence").cast("bigint").alias("stop_sequence"),
+        F.col("stop_id").alias("sched_stop_id"), "arrival_secs", "departure_secs",
+    )
+
+
+def _with_epochs(matched: DataFrame) -> DataFrame:
     secs = F.coalesce("arrival_secs", "departure_secs")
     return matched.withColumn(
         "scheduled_epoch", service_day_start_epoch(F.col("service_date")) + secs
     ).withColumn("predicted_epoch", F.coalesce("arrival_time", "departure_time"))
 
 
+def timetable(lines: ScheduleInput) -> DataFrame:
+    """Every snapshot's scheduled stops with their route and the dates between which the snapshot is in force."""
+    return (
+        _scheduled_stops(lines).join(snapshot_spans(lines), sch.SNAPSHOT)
+        .join(schedule_trip_routes(lines).withColumnRenamed("route_id", "sched_route_id"), [*sch.SNAPSHOT, "trip_id"], "left")
+    )
+
+
+def match_timetable(rows: DataFrame, timetable: DataFrame) -> DataFrame:
+    """:func:`match_schedule` in a single pass over ``rows``, which may therefore be a stream."""
+    dated = rows.withColumn("service_date", parse_yyyymmdd(F.col("start_date"))).alias("r")
+    t = timetable.alias("t")
+    same = [F.col(f"r.{c}") == F.col(f"t.{c}") for c in ("source", "trip_id", "stop_sequence")]
+    in_force = (F.col("snap_date") <= F.col("service_date")) & (F.col("next_date").isNull() | (F.col("service_date") < F.col("next_date")))
+    matched = dated.join(t, [*same, in_force])
+    return _with_epochs(matched.select("r.*", "t.partition_date", "sched_stop_id", "sched_route_id", "direction_id", "arrival_secs", "departure_secs"))
+
+
 def arrival_delays(latest: DataFrame, lines: ScheduleInput) -> DataFrame:
     """Delay of each trip run at each stop against the snapshot in force."""
     m = match_schedule(latest, lines).where(F.col("scheduled_epoch").isNotNull() & F.col("predicted_epoch").isNotNull())

@@ -77,13 +77,13 @@ def stream_route_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = sch.stage(read_table(spark, data_dir, "gtfs_file_lines"), ("stop_times", "trips"))
     _run(feeds.stream_route_delays(_stream(spark, data_dir), lines, f"{base}/out", f"{base}/checkpoint",
                                    available_now=True))
-    return feeds.read_route_delays(spark, f"{base}/out")
+    return feeds.read_route_delays(spark, f"{base}/out").unionByName(feeds.read_open_route_delays(spark, f"{base}/checkpoint"))
 
 
 def stream_vehicle_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_vehicle_state")
-    _run(feeds.stream_vehicle_state(_stream(spark, data_dir), f"{base}/out", f"{base}/checkpoint", available_now=True))
-    return feeds.read_vehicle_state(spark, f"{base}/out")
+    _run(feeds.stream_vehicle_state(_stream(spark, data_dir), f"{base}/checkpoint", available_now=True))
+    return feeds.read_vehicle_state(spark, f"{base}/checkpoint")
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +94,5 @@ def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_alert_first_seen")
-    _run(feeds.stream_alert_first_seen(_stream(spark, data_dir), f"{base}/out", f"{base}/checkpoint",
-                                       available_now=True))
-    return feeds.read_alert_first_seen(spark, f"{base}/out")
+    _run(feeds.stream_alert_first_seen(_stream(spark, data_dir), f"{base}/checkpoint", available_now=True))
+    return feeds.read_alert_first_seen(spark, f"{base}/checkpoint")

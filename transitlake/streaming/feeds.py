@@ -7,17 +7,19 @@ replay jobs use, inside ``foreachBatch``.
 
 Outputs are written per micro-batch to ``<table>/batch=<id>`` with
 overwrite, so a batch replayed after a failure or restart replaces its own
-earlier attempt and never adds rows.  Jobs that aggregate (windows, latest
-state, first sightings) write per-batch partial results whose merge is
-associative: the reader sums counts or takes the extreme by the ordering
-key, so the final table does not depend on where batch boundaries fell.
+earlier attempt and never adds rows.
+
+Tables with one row for each vehicle or alert live in the state of their stream:
+a batch updates the keys that it holds, and readers take the state as the last batch left it.
+Delay windows are written once, when no further payload can change them; those
+still open are read from the state too.  Feed health and vehicle tracks write per-batch partial
+results whose merge is associative, so they do not depend on where batch boundaries fell.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,9 @@ from transitlake.functions.timefn import utc_floor
 from transitlake.operators import analytics as an
 from transitlake.operators import realtime as rt
 from transitlake.operators.bronze import batch_folder, write_batch
+from transitlake.operators.schedule import ScheduleInput
 from transitlake.plans.bronze import FEEDS, ingest_feed
+from transitlake.session import materialize
 from transitlake.sources.tables import exists
 
 DEFAULT_TRIGGER = "60 seconds"
@@ -46,13 +50,14 @@ def unique_stream(stream: DataFrame, copies_within: str | None = None) -> DataFr
 
 
 def start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-          every: str | None = DEFAULT_TRIGGER, available_now: bool = False, name: str | None = None) -> StreamingQuery:
+          every: str | None = DEFAULT_TRIGGER, available_now: bool = False, name: str | None = None,
+          mode: str = "append") -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` per micro-batch with a checkpoint.
 
     A fixed-rate trigger of ``every``, or one run over all available data
     with ``available_now``.
     """
-    writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
@@ -64,6 +69,25 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch")
 
 
+def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``key`` and ``value`` of every row that a stream's aggregation holds after its last finished batch."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    aggregation = operators.where(F.col("operatorName") == "stateStoreSave").first()["operatorId"]
+    return spark.read.format("statestore").option("operatorId", aggregation).load(checkpoint)
+
+
+def read_picked(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The keys of a stream's ``max_by`` or ``min_by`` with the fields of the row picked for each."""
+    state = read_state(spark, checkpoint)
+    picked = state.schema["value"].dataType.names[0]  # the picked row stands before what it is ordered by
+    return state.select("key.*", f"value.{picked}.*")
+
+
+def keep_state(batch: DataFrame, batch_id: int) -> None:
+    """Compute a batch for the state it leaves, and store nothing else."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 # ---------------------------------------------------------------------------
 # Feed ingest
 # ---------------------------------------------------------------------------
@@ -160,80 +184,65 @@ def read_feed_health(spark: SparkSession, out: str) -> DataFrame:
     ).withColumn("failed", F.col("fetches") - F.col("ok"))
 
 
-def stream_route_delays(stream: DataFrame, lines: DataFrame, out: str, checkpoint: str,
-                        late_after: str = "2 hours", window_secs: int = 900, **trigger) -> StreamingQuery:
-    """Predicted delay per route in 15-minute windows of fetch time.
+def stream_route_delays(stream: DataFrame, lines: ScheduleInput, out: str, checkpoint: str,
+                        late_after: str = "2 hours", window: str = "15 minutes", **trigger) -> StreamingQuery:
+    """Predicted delay per route in windows of fetch time, each written once to ``out/route_delays``.
 
-    Every matched prediction counts (not only the latest per stop).  The
-    schedule side is static and joined per micro-batch.
+    Every matched prediction counts (not only the latest per stop).  Payloads landed more than ``late_after`` after
+    their fetch don't count.  Once a fetch lies that long after a window's end, no payload of the window can follow,
+    as long as files arrive in landing order; the window is then written and leaves the state.  The schedule is
+    prepared once, when the stream starts.
     """
     src = unique_stream(rt.ok_payloads(stream, "trip_updates").select(*rt.PAYLOAD_COLUMNS)).where(
         F.col("landed_at") <= F.col("fetched_at") + F.expr(f"INTERVAL {late_after}")
     )
+    entities = rt.feed_entities(rt.decode_feed(src, kinds=("trip_update",)))
+    rows = rt.trip_update_rows(entities, keep=["payload_id", "fetched_at", "source"]).withWatermark("fetched_at", late_after)
+    timetable = materialize(an.timetable(lines), "timetable")
+    delays = an.match_timetable(rows, timetable)
+    delay = F.col("predicted_epoch") - F.col("scheduled_epoch")
+    windows = delays.where(delay.isNotNull()).groupBy(
+        "source", F.col("sched_route_id").alias("route_id"), F.window("fetched_at", window)
+    ).agg(F.count("*").alias("events"), F.sum(delay).alias("delay_sum"), F.sum((delay > 300).cast("long")).alias("late_events"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = rt.decode_feed(batch, kinds=("trip_update",))
-        rows = rt.trip_update_rows(rt.feed_entities(decoded), keep=["payload_id", "fetched_at", "source"]).where(
-            (F.col("trip_id") != "") & F.col("stop_sequence").isNotNull()
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            m = an.match_schedule(rows, lines).where(
-                F.col("scheduled_epoch").isNotNull() & F.col("predicted_epoch").isNotNull()
-            )
-            delay = F.col("predicted_epoch") - F.col("scheduled_epoch")
-            part = m.groupBy(
-                "source", F.col("sched_route_id").alias("route_id"),
-                utc_floor(F.col("fetched_at"), window_secs).alias("window_start"),
-            ).agg(F.count("*").alias("events"), F.sum(delay).alias("delay_sum"),
-                  F.count_if(delay > 300).alias("late_events"))
-            write_batch(part, f"{out}/route_delays", batch_id)
-        finally:
-            rows.unpersist()
-
-    return start(src, handle, checkpoint, name="route_delays", **trigger)
+        write_batch(route_delay_columns(batch), f"{out}/route_delays", batch_id)
 
+    return start(windows, handle, checkpoint, name="route_delays", **trigger)
 
-def read_route_delays(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/route_delays").groupBy("source", "route_id", "window_start").agg(
-        F.sum("events").alias("events"), F.sum("delay_sum").alias("delay_sum"), F.sum("late_events").alias("late_events")
-    ).select("source", "route_id", "window_start", "events",
-             (F.col("delay_sum") / F.col("events")).alias("mean_delay_secs"), "late_events")
 
+def route_delay_columns(windows: DataFrame) -> DataFrame:
+    return windows.select("source", "route_id", F.col("window.start").alias("window_start"), "events",
+                          (F.col("delay_sum") / F.col("events")).alias("mean_delay_secs"), "late_events")
 
-VEHICLE_ORDER = ["timestamp", "fetched_at", "payload_id", "neg_entity_index"]
-VEHICLE_FIELDS = ["trip_id", "route_id", "latitude", "longitude", "bearing", "speed", "timestamp", "fetched_at",
-                  "payload_id", "neg_entity_index"]
 
+def read_route_delays(spark: SparkSession, out: str) -> DataFrame:
+    """The windows that can no longer change."""
+    return read_batches(spark, f"{out}/route_delays")
 
-def stream_vehicle_state(stream: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Latest position per vehicle, upserted each micro-batch.
 
-    Each batch writes its own best row per vehicle; the state table is the
-    best over all batches by the vehicle's report time, so a late payload
-    with an older report never replaces a newer one.
-    """
-    src = unique_stream(rt.ok_payloads(stream, "vehicle_positions").select(*rt.PAYLOAD_COLUMNS))
+def read_open_route_delays(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that later payloads may still change, as they are now."""
+    sums = F.col("value").cast("struct<events: long, delay_sum: long, late_events: long>")
+    state = read_state(spark, checkpoint).select("key", sums.alias("sums"))
+    source, route, window = (F.col("key")[name] for name in state.schema["key"].dataType.names)
+    return route_delay_columns(state.select(source.alias("source"), route.alias("route_id"), window.alias("window"), "sums.*"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = rt.decode_feed(batch, kinds=("vehicle",))
-        v = rt.vehicle_rows(rt.feed_entities(decoded), keep=["source"]).where(
-            F.col("vehicle_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-            & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
-        ).withColumn("neg_entity_index", -F.col("entity_index"))
-        write_batch(best_vehicle_rows(v), f"{out}/vehicle_state", batch_id)
-
-    return start(src, handle, checkpoint, name="vehicle_state", **trigger)
 
+def stream_vehicle_state(stream: DataFrame, checkpoint: str,
+                         on_change: Callable[[DataFrame, int], None] = keep_state, **trigger) -> StreamingQuery:
+    """Latest position per vehicle, kept in the stream's state.
 
-def best_vehicle_rows(v: DataFrame) -> DataFrame:
-    return v.groupBy("source", "vehicle_id").agg(
-        F.max_by(F.struct(*VEHICLE_FIELDS), F.struct(*VEHICLE_ORDER)).alias("p")
-    ).select("source", "vehicle_id", "p.*")
+    A late payload with an older report never replaces a newer one.  ``on_change`` gets the positions of
+    the vehicles that a batch reported, for example to pass them on; it must read them all.
+    """
+    src = unique_stream(rt.ok_payloads(stream, "vehicle_positions").select(*rt.PAYLOAD_COLUMNS))
+    vehicles = rt.vehicle_rows(rt.feed_entities(rt.decode_feed(src, kinds=("vehicle",))), keep=["source"])
+    return start(an.vehicle_latest_position(vehicles), on_change, checkpoint, name="vehicle_state", mode="update", **trigger)
 
 
-def read_vehicle_state(spark: SparkSession, out: str) -> DataFrame:
-    best = best_vehicle_rows(read_batches(spark, f"{out}/vehicle_state"))
-    return best.select(
+def read_vehicle_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    return read_picked(spark, checkpoint).select(
         "source", "vehicle_id", "trip_id", "route_id", "latitude", "longitude", "bearing", "speed",
         F.timestamp_seconds("timestamp").alias("report_time"), "fetched_at",
     )
@@ -269,22 +278,16 @@ def read_vehicle_sessions(spark: SparkSession, out: str, gap_secs: int = 1200) -
     return an.vehicle_sessions(track, gap_secs)
 
 
-def stream_alert_first_seen(stream: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Each alert's first publication, from whichever batch saw it earliest."""
-    src = unique_stream(rt.ok_payloads(stream).select(*rt.PAYLOAD_COLUMNS))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = rt.decode_feed(batch, kinds=("alert",)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            alerts = rt.project_alerts(rt.feed_entities(decoded), keep=["source"])
-            write_batch(an.first_seen_alerts(alerts).withColumnRenamed("first_seen", "fetched_at"),
-                        f"{out}/alert_first_seen", batch_id)
-        finally:
-            decoded.unpersist()
+def stream_alert_first_seen(stream: DataFrame, checkpoint: str,
+                            on_change: Callable[[DataFrame, int], None] = keep_state, **trigger) -> StreamingQuery:
+    """Each alert's first publication, kept in the stream's state, whichever batch saw it earliest.
 
-    return start(src, handle, checkpoint, name="alert_first_seen", **trigger)
+    ``on_change`` gets the alerts that a batch published, with what is known of their first publication by then.
+    """
+    src = unique_stream(rt.ok_payloads(stream).select(*rt.PAYLOAD_COLUMNS))
+    alerts = rt.project_alerts(rt.feed_entities(rt.decode_feed(src, kinds=("alert",))), keep=["source"])
+    return start(an.first_seen_alerts(alerts), on_change, checkpoint, name="alert_first_seen", mode="update", **trigger)
 
 
-def read_alert_first_seen(spark: SparkSession, out: str) -> DataFrame:
-    parts = read_batches(spark, f"{out}/alert_first_seen").withColumn("entity_index", F.lit(0))
-    return an.first_seen_alerts(parts)
+def read_alert_first_seen(spark: SparkSession, checkpoint: str) -> DataFrame:
+    return read_picked(spark, checkpoint).withColumnRenamed("fetched_at", "first_seen")
