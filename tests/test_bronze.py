@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import T0, file_lines, weather_responses
 from tests.test_schedule import FILES
 from transitlake.operators import weather as wx
-from transitlake.operators.bronze import read_partitioned
+from transitlake.operators.bronze import read_partitioned, write_append
 from transitlake.plans import bronze
 
 
@@ -70,3 +70,21 @@ def test_union_snapshots_and_batch_counts(spark):
     assert sorted(tuple(r) for r in u.select("stop_id", "stop_name", "stop_code").collect()) == [
         ("1", "x", None), ("2", None, "x2")]
     assert batch_counts(u, []).first()["records"] == 2
+
+
+def test_partitions_get_files_by_their_bytes(spark, tmp_path):
+    # 40 input tasks hold rows of every partition; the first one holds most bytes
+    rows = spark.range(0, 40_000, 1, 40).select(
+        F.when(F.col("id") % 100 < 90, 0).otherwise(F.col("id") % 10).alias("part"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "1m")
+        write_append(rows, str(tmp_path / "t"), partition_by=["part"])
+    finally:
+        spark.conf.set(size, before)
+    files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "t").glob("part=*")}
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 40_000
+    large = files.pop("part=0")
+    # a small partition is cut only if it shares a shuffle partition with the large one
+    assert 2 <= large <= 12 and set(files.values()) <= {1, large} and list(files.values()).count(1) >= 5

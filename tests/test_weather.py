@@ -117,3 +117,16 @@ def test_only_whole_json_bodies_are_read(spark):
     assert rejects == sorted([(k, "not_json") for k in (
         "text_after", "second_document", "cut", "single_quotes", "not_a_number", "empty", "blank", "absent"
     )] + [("odd_neighbours", "bad_value")] * 3)
+
+
+def test_unified_values_prefer_the_most_trusted_source(spark):
+    def rows(*values):
+        return spark.createDataFrame(list(values), "station string, date string, element string, value double")
+
+    got = wx.unified_values({
+        "daily": rows(("GHCND:S1", "d1", "TMAX", 1.0), (" GHCND:S1 ", "d1", "TMAX", 2.0), ("GHCND:", "d1", "TMAX", 1.0)),
+        "archive": rows(("S1", "d1", "TMAX", 9.0), ("S1", "d2", " TMAX", 3.0), (None, "d1", "TMAX", 1.0), ("S1", "d1", " ", 1.0)),
+        "export": rows(("S1", "d2", "TMAX", 8.0), ("S1", "d2", "tmax", 4.0), ("S1", "d2", "tmax", 4.0)),
+    })
+    assert sorted(map(tuple, got.collect())) == [
+        ("S1", "d1", "TMAX", 2.0, "daily"), ("S1", "d2", "TMAX", 3.0, "archive"), ("S1", "d2", "tmax", 4.0, "export")]

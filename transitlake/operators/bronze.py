@@ -33,14 +33,18 @@ def write_append(df: DataFrame, path: str, partition_by: Iterable[str] = (), fil
 
     ``files`` fixes the number of output files per write with a round-robin
     repartition (never ``coalesce``, which would pull the upstream work into
-    that many tasks).  Call on a persisted frame when ``skip_empty`` is set.
+    that many tasks).  Without it, a partitioned table's rows are brought together by partition and dealt by their bytes:
+    a large partition gets several files of about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each, and a small one
+    a single file, unless it shares a shuffle partition with a large one.  Call on a persisted frame when ``skip_empty`` is set.
     """
     if skip_empty and df.isEmpty():
         return False
     if files:
         df = df.repartition(files)
-    writer = df.write.mode("append")
     partition_by = list(partition_by)
+    if partition_by and not files:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

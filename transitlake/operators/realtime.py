@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.alerts import active_periods, first_translation, latest_period
 from transitlake.operators.dedupe import unique_rows
+from transitlake.session import materialize
 from transitlake.sources.gtfs_realtime import KINDS, decode_feed
 
 PAYLOAD_COLUMNS = ["payload_id", "source", "feed", "fetched_at", "landed_at", "content"]
@@ -53,6 +54,27 @@ def decoded_payloads(
     return decode_feed(unique_payloads(df) if copies else df, kinds=kinds)
 
 
+def latest_valid_payloads(snapshots: DataFrame, feed: str, as_of: int, kinds: Iterable[str] = KINDS) -> DataFrame:
+    """Each source's latest payload of ``feed`` at ``as_of`` (epoch seconds) that decodes; ties go to the greatest id.
+
+    The last ten minutes are decoded first.  Only sources without a valid payload there are looked up further back,
+    in spans that each reach eight times as far.
+    """
+    left, until, reach, found = ok_payloads(snapshots, feed), as_of, 600, None
+    while True:
+        since = as_of - reach
+        after = F.col("fetched_at") > F.timestamp_seconds(F.lit(since))
+        span = left.where(after & (F.col("fetched_at") <= F.timestamp_seconds(F.lit(until))))
+        valid = materialize(valid_payloads(decoded_payloads(span, kinds=kinds)), "valid-payloads")
+        latest = valid.groupBy("source").agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"))
+        chosen = valid.join(latest, ["source", "payload_id"], "left_semi")
+        found = chosen if found is None else found.unionByName(chosen)
+        left = left.join(latest.select("source"), "source", "left_anti")
+        if left.where(~after).isEmpty():
+            return found
+        until, reach = since, reach * 8
+
+
 def valid_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNull())
 

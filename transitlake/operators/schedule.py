@@ -266,8 +266,15 @@ def departures(lines: ScheduleInput, from_date, to_date) -> DataFrame:
     return st.join(run, [*SNAPSHOT, "trip_id"])
 
 
+def trip_departures(lines: ScheduleInput, from_date, to_date) -> DataFrame:
+    """:func:`departures` with one row for each, also if its trip is listed under several routes; the least one stays."""
+    run = running_trips(lines, from_date, to_date).groupBy(*SNAPSHOT, "service_date", "trip_id").agg(F.min("route_id").alias("route_id"))
+    st = trip_stop_times(lines).where(~F.coalesce(F.col("is_last"), F.lit(False))).drop("is_last")
+    return st.join(run, [*SNAPSHOT, "trip_id"])
+
+
 def stop_departures_per_day(lines: ScheduleInput, from_date, to_date) -> DataFrame:
-    deps = departures(lines, from_date, to_date)
+    deps = trip_departures(lines, from_date, to_date)
     return deps.groupBy("stop_id", "service_date").agg(
         F.count("*").alias("departures"),
         F.count_distinct("source").alias("sources"),

@@ -153,6 +153,24 @@ def merge_current_values(table: DataFrame, observations: DataFrame) -> DataFrame
     )
 
 
+def unified_values(inputs: dict[str, DataFrame]) -> DataFrame:
+    """One value per ``station, date, element`` that any input holds, and the ``origin`` that it comes from.
+
+    ``inputs`` maps each origin to its ``station, date, element, value`` rows, the most trusted first.  The most trusted
+    input that holds an observation gives its value, the greatest if it holds several.  Station ids meet
+    without surrounding spaces and the ``GHCND:`` that the web service puts before them; rows without a station or element are left out.
+    """
+    rows = None
+    for rank, (origin, df) in enumerate(inputs.items()):
+        part = df.select(
+            F.regexp_replace(F.trim("station"), "^GHCND:", "").alias("station"), "date", F.trim("element").alias("element"),
+            F.struct(F.lit(-rank).alias("trust"), "value", F.lit(origin).alias("origin")).alias("v"),
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.where("station <> '' AND element <> ''").groupBy("station", "date", "element").agg(F.max("v").alias("v")).select(
+        "station", "date", "element", "v.value", "v.origin")
+
+
 def wide_daily(current: DataFrame) -> DataFrame:
     """One row per station and day, one column per main element."""
     return current.groupBy("station", "date").agg(

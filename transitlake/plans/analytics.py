@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from transitlake.functions.text import number
 from transitlake.functions.timefn import parse_yyyymmdd
 from transitlake.operators import analytics as an
+from transitlake.operators import board
 from transitlake.operators import journeys as jn
 from transitlake.operators import predictions as pr
 from transitlake.operators import realtime as rt
@@ -106,6 +107,13 @@ def earliest_arrivals(spark: SparkSession, data_dir: str, origin: str = "51000",
     return jn.earliest_arrivals(staged_schedule(spark, data_dir, RUNNING, service_date, service_date), origin, service_date, depart_secs, change_secs)
 
 
+def next_departures(spark: SparkSession, data_dir: str, as_of: int = 1741615200, window_secs: int = 3600) -> DataFrame:
+    """Departure board of every stop at ``as_of`` (epoch seconds; by default 2025-03-10 14:00 UTC)."""
+    latest = rt.latest_valid_payloads(_snapshots(spark, data_dir), "trip_updates", as_of, kinds=("trip_update",))
+    lines = staged_schedule(spark, data_dir, RUNNING, *board.board_days(as_of))
+    return board.next_departures(lines, latest, as_of, window_secs)
+
+
 def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.on_time_performance(arrival_delays(spark, data_dir))
 

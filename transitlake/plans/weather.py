@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.operators import weather as wx
+from transitlake.operators.bronze import write_append
 from transitlake.plans import bronze
 from transitlake.session import run_dir
 from transitlake.sources import http
@@ -74,6 +75,18 @@ def load_weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("asked").alias("request_id"), "page_offset", "element_index", "station", "datatype", "value", "date", "complete")
 
 
+def unified_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean daily weather table over all sources of observations, written partitioned by year."""
+    clean = wx.unified_values({
+        "daily": upsert_daily_weather(spark, data_dir).withColumnRenamed("datatype", "element"),
+        "archive": load_weather_archive(spark, data_dir).withColumnRenamed("datatype", "element"),
+        "export": typed_weather_history(spark, data_dir),
+    })
+    out = f"{run_dir(spark, 'unified-weather')}/daily_weather"
+    write_append(clean.withColumn("year", F.year("date")), out, partition_by=["year"], skip_empty=False)
+    return spark.read.schema(clean.schema).parquet(out).select(*clean.columns)
+
+
 def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_file_lines")
 
