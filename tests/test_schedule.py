@@ -167,3 +167,10 @@ def test_only_snapshots_in_use_are_parsed(spark, lines):
     assert {r["partition_date"] for r in sch.snapshots(staged).collect()} == {"20250101", "20250105"}
     latest = sch.of_snapshots(lines, sch.latest_snapshots(lines))
     assert {r["file_path"].split("/")[2] for r in latest.collect()} == {"GTFS20250105"}
+
+
+def test_repeated_records_are_found_however_they_are_quoted(spark):
+    lines = file_lines(spark, {"gtfs/OP0/GTFS20250301/stop_times.txt": [
+        "trip_id,stop_id,stop_sequence", "T,A,1", '"T",A,1', 'T,"A","1"', "T,A,2", "T, A,1"]})
+    found = sch.schedule_integrity_checks(lines).where(F.col("check") == "stop_times_repeated_line")
+    assert [(r["detail"], r["count"]) for r in found.collect()] == [("T", 2)]

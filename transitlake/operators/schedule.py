@@ -44,8 +44,7 @@ class StagedSchedule:
 ScheduleInput = DataFrame | StagedSchedule
 
 
-def stage(lines: DataFrame, tables=GTFS_TABLES, used: Callable[[StagedSchedule], DataFrame] | None = None,
-          keep_line: bool = False) -> StagedSchedule:
+def stage(lines: DataFrame, tables=GTFS_TABLES, used: Callable[[StagedSchedule], DataFrame] | None = None) -> StagedSchedule:
     """Parse the chosen schedule tables of ``lines`` once and write the result.
 
     ``used`` names the snapshots that the query reads, given the list of all landed files; the files of others
@@ -58,7 +57,7 @@ def stage(lines: DataFrame, tables=GTFS_TABLES, used: Callable[[StagedSchedule],
     if used is not None:
         lines = of_snapshots(lines, used(StagedSchedule(listing, listing, ())))
     chosen = gtfs_files(lines).where(F.col("table_name").isin(*tables))
-    records = materialize(csv_records(chosen, keep_line=keep_line).drop("record"), "schedule-records")
+    records = materialize(csv_records(chosen).drop("record"), "schedule-records")
     return StagedSchedule(records.withColumn("record", csv_record(F.col("header"), F.col("fields"))), listing, tables)
 
 
@@ -76,11 +75,11 @@ def latest_snapshots(lines: ScheduleInput) -> DataFrame:
     return snapshots(lines).groupBy("source").agg(F.max("partition_date").alias("partition_date"))
 
 
-def schedule_records(lines, tables=GTFS_TABLES, keep_line: bool = False) -> DataFrame:
+def schedule_records(lines, tables=GTFS_TABLES) -> DataFrame:
     """Records of the chosen schedule tables, one row per data line.
 
     Columns: ``table_name, source, partition_date, file_path, line_number,
-    header, fields, record`` (and the cleaned ``line`` when asked for).
+    header, fields, record``.
     ``lines`` are raw landed lines or a :class:`StagedSchedule`.
     """
     if isinstance(lines, StagedSchedule):
@@ -90,11 +89,11 @@ def schedule_records(lines, tables=GTFS_TABLES, keep_line: bool = False) -> Data
         recs = lines.records
         if set(tables) != set(lines.tables):
             recs = recs.where(F.col("table_name").isin(*tables))
-        return recs if keep_line else recs.drop("line")
+        return recs
     files = gtfs_files(lines)
     if tuple(tables) != tuple(GTFS_TABLES):
         files = files.where(F.col("table_name").isin(*tables))
-    return csv_records(files, keep_line=keep_line)
+    return csv_records(files)
 
 
 def table_files(lines) -> DataFrame:
@@ -448,9 +447,8 @@ def schedule_integrity_checks(lines: ScheduleInput) -> DataFrame:
         unknown(tr, "service_id", services, ["calendar", "calendar_dates"], "trips_unknown_service"),
     ]
     repeated = (
-        columns(schedule_records(lines, ("stop_times",), keep_line=True), ["trip_id"],
-                keep=[*SNAPSHOT, "file_path", "line"])
-        .groupBy(*SNAPSHOT, "file_path", "line")
+        columns(schedule_records(lines, ("stop_times",)), ["trip_id"], keep=[*SNAPSHOT, "file_path", "fields"])
+        .groupBy(*SNAPSHOT, "file_path", "fields")
         .agg(F.count("*").alias("copies"), F.first("trip_id").alias("detail"))
         .where(F.col("copies") > 1)
         .groupBy(*SNAPSHOT, "detail")

@@ -88,7 +88,7 @@ def stop_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sch.schedule_integrity_checks(sch.stage(gtfs_lines(spark, data_dir), keep_line=True))
+    return sch.schedule_integrity_checks(sch.stage(gtfs_lines(spark, data_dir)))
 
 
 def hub_transfer_windows(spark: SparkSession, data_dir: str, from_date=FROM_DATE, to_date=TO_DATE) -> DataFrame:
