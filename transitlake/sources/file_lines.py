@@ -40,7 +40,7 @@ def year_key(file_name: Column) -> Column:
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-def csv_records(lines: DataFrame, keep_line: bool = False, width: int | None = None) -> DataFrame:
+def csv_records(lines: DataFrame, width: int | None = None) -> DataFrame:
     """One row per data line: the input's columns, ``header``, ``fields`` and ``record``.
 
     Line 1 of a file is its header; empty lines are skipped; every other line
@@ -50,8 +50,7 @@ def csv_records(lines: DataFrame, keep_line: bool = False, width: int | None = N
     not given).  ``fields`` hold the unquoted values, NULL when empty;
     readers of a few columns take them by header position
     (:func:`transitlake.functions.csvline.raw_field_at`), and the unused
-    ``record`` map is then pruned from the plan.  ``line`` (cleaned) is kept
-    only when ``keep_line`` is set.
+    ``record`` map is then pruned from the plan.
     """
     extra = [c for c in lines.columns if c not in ("file_path", "line_number", "line")]
     cleaned = lines.withColumn("line", clean_line(F.col("line")))
@@ -69,7 +68,6 @@ def csv_records(lines: DataFrame, keep_line: bool = False, width: int | None = N
     return parsed.join(headers, "file_path").select(
         *extra, "file_path", "line_number", "header", fields.alias("fields"),
         csv_record(F.col("header"), fields).alias("record"),
-        *(["line"] if keep_line else []),
     )
 
 
