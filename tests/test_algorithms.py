@@ -176,3 +176,24 @@ def test_hub_transfers_match_pairs(spark):
                 n, best = want.get((f"OPH:{ra}", f"OPH:{rd}"), (0, None))
                 want[(f"OPH:{ra}", f"OPH:{rd}")] = (n + 1, wait if best is None else min(best, wait))
     assert got == want
+
+
+def test_hub_transfers_are_counted_without_a_shuffle_of_pairs(spark):
+    # one made-up snapshot; trip A runs under two services, with another direction each
+    files = {
+        "gtfs/OPH/GTFS20250101/stop_times.txt": [
+            "trip_id,arrival_time,departure_time,stop_id,stop_sequence",
+            "A,08:00:00,08:00:00,H,1", "A,08:30:00,08:30:00,E,2", "B,08:05:00,08:05:00,H,1", "B,08:20:00,08:20:00,E,2",
+            "C,07:50:00,07:50:00,H,1", "C,08:40:00,08:40:00,E,2"],
+        "gtfs/OPH/GTFS20250101/trips.txt": ["route_id,service_id,trip_id,direction_id", "R1,WK,A,0", "R1,WD,A,1", "R2,WK,B,0", "R3,WK,C,0"],
+        "gtfs/OPH/GTFS20250101/calendar.txt": [
+            "service_id,monday,tuesday,wednesday,thursday,friday,saturday,sunday,start_date,end_date",
+            "WK,1,1,1,1,1,0,0,20250101,20250131", "WD,0,0,1,0,0,0,0,20250101,20250131"],
+    }
+    df = sch.hub_transfer_windows(file_lines(spark, files), "2025-01-01", "2025-01-02").where("stop_id = 'H'")
+    got = {(r["service_date"].day, r["from_route"][-2:], r["to_route"][-2:]): (r["transfers"], r["best_wait_secs"]) for r in df.collect()}
+    assert got == {
+        (1, "R1", "R2"): (1, 300), (1, "R3", "R1"): (2, 600), (1, "R3", "R2"): (1, 900),
+        (2, "R1", "R2"): (1, 300), (2, "R3", "R1"): (1, 600), (2, "R3", "R2"): (1, 900)}
+    above_join, join, _ = df._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")
+    assert join and "Exchange" not in above_join and "Window" not in above_join
