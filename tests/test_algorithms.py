@@ -197,3 +197,17 @@ def test_hub_transfers_are_counted_without_a_shuffle_of_pairs(spark):
         (2, "R1", "R2"): (1, 300), (2, "R3", "R1"): (1, 600), (2, "R3", "R2"): (1, 900)}
     above_join, join, _ = df._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")
     assert join and "Exchange" not in above_join and "Window" not in above_join
+
+
+def test_nearest_is_exact_among_crowded_targets_and_from_any_place(spark):
+    rnd = random.Random(9)
+    stations = [(f"S{i:04d}", rnd.uniform(44.9, 45.1), rnd.uniform(-93.1, -92.9)) for i in range(3000)]
+    points = [(f"P{i}", rnd.uniform(44.9, 45.1), rnd.uniform(-93.1, -92.9)) for i in range(60)] + [("zero", 0.0, 0.0), ("typo", 450.0, -93.0)]
+    df = nearest(spark.createDataFrame(points, "stop_id string, lat double, lon double"), ["stop_id"],
+                 spark.createDataFrame(stations, "station_id string, lat double, lon double"), "station_id")
+    rows = df.collect()
+    assert len(rows) == len(points)
+    for r in rows:
+        place = next(p[1:] for p in points if p[0] == r["stop_id"])
+        best = min((haversine_km(place, s[1:]), s[0]) for s in stations)
+        assert r["station_id"] == best[1] and abs(r["distance_km"] - best[0]) < 1e-6

@@ -1,102 +1,86 @@
 """Exact nearest-neighbour assignment between two point sets on the sphere.
 
-Targets (weather stations) are bucketed into grid cells of ``cell_deg``
-degrees.  Each query point (a stop) looks at the square of cells within
-``k`` cells of its own and takes the closest target there.  The answer is
-final once that distance is below a lower bound on the distance to any
-target outside the square:
-
-* a target outside in latitude is at least ``R * dlat`` away, ``dlat`` being
-  the gap from the point to the square's north or south edge;
-* a target inside the latitude band but outside in longitude is at least
-  ``2R asin(cos(phi*) sin(dlon / 2))`` away, ``phi*`` being the band's
-  largest absolute latitude (from the haversine formula, since
-  ``hav(d) >= cos(phi1) cos(phi2) hav(dlon)``).
-
-Unresolved points retry with a larger square; the last rounds take whole
-latitude bands, and the final round the whole sphere, so every point is
-answered exactly.  No round pairs every point with every target.
+Places become points of the unit sphere in space, where the straight distance
+grows with the great-circle distance.  Targets (weather stations) lie in nested
+cubes, each split into 64 smaller ones.  Every query point (a stop) starts with
+the largest cubes and goes down level by level.  A cube is left out once even
+its nearest corner or side is farther away than one target that is known from
+another cube.  So a point only meets the few targets around its nearest one,
+however many there are, and far-away points need no wider search.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlake.functions.geo import EARTH_RADIUS_KM, haversine_km
+from transitlake.functions.geo import haversine_km
+from transitlake.session import materialize
 
-# (latitude cells, longitude cells or None for every longitude) per round
-DEFAULT_ROUNDS = [(1, 1), (2, 2), (4, 4), (8, 8), (16, 16), (32, None), (64, None), (128, None), (400, None)]
+# Rounding of unit-sphere distances stays far below this (6 micrometres on Earth).
+SLACK = 1e-12
+# Smallest cubes are split further while one holds more places than this, down to a size of about three metres.
+CROWD, DEEPEST = 32, 11
 
 
-def _lon_bound(lat: Column, lon: Column, ci: Column, cj: Column, k: int, cell: float) -> Column:
-    lo_lat = (ci - k) * cell
-    hi_lat = (ci + k + 1) * cell
-    phi_star = F.least(F.greatest(F.abs(lo_lat), F.abs(hi_lat)), F.lit(90.0))
-    dlon = F.least(lon - (cj - k) * cell, (cj + k + 1) * cell - lon)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(
-        F.least(F.lit(1.0), F.cos(F.radians(phi_star)) * F.sin(F.radians(F.least(dlon, F.lit(180.0))) / 2))
-    )
+def _in_space(lat: Column, lon: Column) -> list[Column]:
+    phi, lam = F.radians(lat), F.radians(lon)
+    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
 
 
-def nearest(points: DataFrame, keys: list[str], targets: DataFrame, target_id: str,
-            cell_deg: float = 0.5, rounds=DEFAULT_ROUNDS) -> DataFrame:
+def _cube(axis: Column, level: int) -> Column:
+    return F.floor((axis + 1) / (2 / 4**level))
+
+
+def _distance(gaps: list[Column]) -> Column:
+    return F.sqrt(sum((g * g for g in gaps[1:]), gaps[0] * gaps[0]))
+
+
+def nearest(points: DataFrame, keys: list[str], targets: DataFrame, target_id: str, cell_deg: float = 0.5) -> DataFrame:
     """For each point (``keys``, ``lat``, ``lon``) the target with the least
     haversine distance (km); ties go to the least ``target_id``.
 
     ``targets`` hold ``target_id``, ``lat``, ``lon``.  Returns ``keys``,
     ``target_id`` and ``distance_km``; points are dropped only when there
-    are no targets at all.
+    are no targets at all.  The smallest cubes are about ``cell_deg`` degrees wide, or less where targets crowd.
     """
-    cell = float(cell_deg)
-    ncols = int(math.ceil(360.0 / cell))
-    tg = targets.select(
-        F.col(target_id).alias("_t_id"), F.col("lat").alias("_t_lat"), F.col("lon").alias("_t_lon"),
-        F.floor(F.col("lat") / cell).cast("int").alias("_t_ci"),
-        F.pmod(F.floor(F.col("lon") / cell).cast("int"), F.lit(ncols)).alias("_t_cj"),
-    )
-    pending = points.select(
-        *keys, "lat", "lon",
-        F.floor(F.col("lat") / cell).cast("int").alias("_ci"),
-        F.floor(F.col("lon") / cell).cast("int").alias("_cj"),
-    )
-    done: list[DataFrame] = []
-    rounds = [*rounds[:-1], (int(math.ceil(180.0 / cell)) + 1, None)]  # the last round covers the sphere
-    for i, (k_lat, k_lon) in enumerate(rounds):
-        last = i == len(rounds) - 1
-        rows = pending.select("*", F.explode(F.sequence(F.lit(-k_lat), F.lit(k_lat))).alias("_di")).withColumn(
-            "_cci", F.col("_ci") + F.col("_di")
-        )
-        if k_lon is not None and 2 * k_lon + 1 < ncols:
-            cand_cells = rows.select("*", F.explode(F.sequence(F.lit(-k_lon), F.lit(k_lon))).alias("_dj")).withColumn(
-                "_ccj", F.pmod(F.col("_cj") + F.col("_dj"), F.lit(ncols))
-            )
-            pairs = cand_cells.join(tg, (F.col("_cci") == F.col("_t_ci")) & (F.col("_ccj") == F.col("_t_cj")))
-            lon_bound = _lon_bound(F.col("lat"), F.col("lon"), F.col("_ci"), F.col("_cj"), k_lon, cell)
+    axes = ["x", "y", "z"]
+    places = targets.where("lat IS NOT NULL AND lon IS NOT NULL").groupBy(F.col("lat").alias("_t_lat"), F.col("lon").alias("_t_lon")).agg(
+        F.min(target_id).alias("_t_id"))
+    places = materialize(places.select("*", *[c.alias(f"_t_{a}") for a, c in zip(axes, _in_space(F.col("_t_lat"), F.col("_t_lon")))]), "places")
+
+    def cubes(level: int, prefix: str) -> list[Column]:
+        return [_cube(F.col(f"_t_{a}"), level).alias(f"{prefix}{a}") for a in axes]
+
+    depth = min(DEEPEST, max(1, math.ceil(math.log(2 / math.radians(cell_deg), 4))))
+    while depth < DEEPEST and not places.groupBy(*cubes(depth, "_")).count().where(F.col("count") > CROWD).isEmpty():
+        depth += 1
+
+    points = points.select(*keys, "lat", "lon").distinct()
+    found = points.select("lat", "lon").distinct().select(
+        "*", *[c.alias(f"_p_{a}") for a, c in zip(axes, _in_space(F.col("lat"), F.col("lon")))])
+    place = found.columns
+    for level in range(1, depth + 1):
+        inside = places.groupBy(*cubes(level - 1, "_up_"), *cubes(level, "_in_")).agg(
+            *[F.min_by(f"_t_{a}", F.struct("_t_lat", "_t_lon")).alias(f"_one_{a}") for a in axes])
+        if level == 1:  # at most 64 cubes
+            near = found.crossJoin(F.broadcast(inside))
         else:
-            pairs = rows.join(tg, F.col("_cci") == F.col("_t_ci"))
-            lon_bound = F.lit(float("inf"))
-        dist = haversine_km(F.col("lat"), F.col("lon"), F.col("_t_lat"), F.col("_t_lon"))
-        best = pairs.groupBy(*keys, "lat", "lon", "_ci", "_cj").agg(
-            F.min(F.struct(dist.alias("d"), F.col("_t_id").alias("t"))).alias("b")
-        )
-        lo_edge = F.col("lat") - (F.col("_ci") - k_lat) * cell
-        hi_edge = (F.col("_ci") + k_lat + 1) * cell - F.col("lat")
-        covers_all_lat = ((F.col("_ci") - k_lat) * cell <= -90) & ((F.col("_ci") + k_lat + 1) * cell >= 90)
-        lat_bound = F.when(covers_all_lat, F.lit(float("inf"))).otherwise(
-            F.lit(EARTH_RADIUS_KM) * F.radians(F.least(lo_edge, hi_edge))
+            # written first, so that its size is known when the join is planned
+            near = found.join(materialize(inside, "cubes"), [f"_up_{a}" for a in axes])
+        side = 2 / 4**level
+        low = {a: F.col(f"_in_{a}") * side - 1 for a in axes}
+        outside = [F.greatest(F.lit(0.0), low[a] - F.col(f"_p_{a}"), F.col(f"_p_{a}") - low[a] - side) for a in axes]
+        least, known = _distance(outside), _distance([F.col(f"_p_{a}") - F.col(f"_one_{a}") for a in axes])
+        found = (
+            near.select(*place, *[F.col(f"_in_{a}").alias(f"_up_{a}") for a in axes], least.alias("_least"), known.alias("_known"))
+            .withColumn("_best", F.min("_known").over(Window.partitionBy("lat", "lon")))
+            .where(F.col("_least") <= F.col("_best") + SLACK)
+            .drop("_least", "_known", "_best")
         )
-        bound = F.least(lat_bound, lon_bound)
-        resolved = best.where(F.lit(last) | (F.col("b.d") < bound))
-        done.append(resolved.select(*keys, F.col("b.t").alias(target_id), F.col("b.d").alias("distance_km")))
-        if last:
-            break
-        pending = pending.join(resolved.select(*keys), keys, "left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+    met = found.join(places.select("*", *cubes(depth, "_up_")), [f"_up_{a}" for a in axes])
+    distance = haversine_km(F.col("lat"), F.col("lon"), F.col("_t_lat"), F.col("_t_lon"))
+    best = met.groupBy("lat", "lon").agg(F.min(F.struct(distance.alias("d"), F.col("_t_id").alias("t"))).alias("b"))
+    return points.join(best, ["lat", "lon"]).select(*keys, F.col("b.t").alias(target_id), F.col("b.d").alias("distance_km"))
