@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.builders import T0, feed_message, payload_rows
 from transitlake.operators import realtime as rt
+from transitlake.sources.gtfs_realtime import payload_chunks
 
 # A FeedMessage written out by hand in wire format: header version "2.0",
 # timestamp 1000, one entity "e1" with a vehicle at (44.9778, -93.265),
@@ -186,3 +188,22 @@ def test_entities_of_kind(spark):
     ents = rt.feed_entities(d)
     assert [r["entity"]["id"] for r in rt.entities_of(ents, "vehicle").collect()] == ["v"]
     assert [r["entity"]["id"] for r in rt.entities_of(ents, "trip_update").collect()] == ["t"]
+
+
+def test_large_payloads_are_decoded_a_few_at_a_time():
+    sizes = [600_000, 600_000, 10, None, 2_000_000, 5]
+    batch = pa.RecordBatch.from_pydict({"content": pa.array([None if n is None else bytes(n) for n in sizes], pa.binary())})
+    assert [part.num_rows for part in payload_chunks(batch, "content", 256, 1 << 20)] == [2, 3, 1]
+    assert [part.num_rows for part in payload_chunks(batch, "content", 2, 1 << 30)] == [2, 2, 2]
+
+
+def test_entities_of_long_payloads_keep_their_order(spark):
+    long = feed_message()
+    for i in range(1000):
+        long.entity.add(id=str(i)).vehicle.timestamp = i
+    # made up for the test: one payload without entities and one that is no feed message
+    rows = [{"payload_id": "none", "content": feed_message().SerializeToString()}, {"payload_id": "long", "content": long.SerializeToString()},
+            {"payload_id": "bad", "content": b"Not Found"}, {"payload_id": "again", "content": long.SerializeToString()}]
+    got = {r["payload_id"]: r["entities"] for r in decode(spark, rows).coalesce(1).collect()}
+    assert got["none"] == [] and got["bad"] is None
+    assert [e["vehicle"]["timestamp"] for e in got["long"]] == [int(e["id"]) for e in got["again"]] == list(range(1000))
