@@ -130,3 +130,10 @@ def test_unified_values_prefer_the_most_trusted_source(spark):
     })
     assert sorted(map(tuple, got.collect())) == [
         ("S1", "d1", "TMAX", 2.0, "daily"), ("S1", "d2", "TMAX", 3.0, "archive"), ("S1", "d2", "tmax", 4.0, "export")]
+
+
+def test_unified_values_are_dealt_before_they_are_compared(spark):
+    rows = spark.createDataFrame([("S", "2025-01-01", "PRCP", 1.0)], "station string, date string, element string, value double")
+    plan = wx.unified_values({"daily": rows, "export": rows})._jdf.queryExecution().executedPlan().toString()
+    before_dealing = plan.rpartition("Exchange")[2]
+    assert "Exchange" in plan and "Aggregate" not in before_dealing
