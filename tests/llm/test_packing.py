@@ -56,3 +56,11 @@ def test_bins_are_nearly_full():
     order = np.lexsort((offset, where))
     ends = (offset + lengths)[order]
     assert all(a == b or b == 0 for a, b in zip(ends[:-1], offset[order][1:]))
+
+
+def test_plain_texts_do_not_load_the_whole_tokenizer(tokenizer):
+    encoder = Encoder(tokenizer)
+    encoder.encode("The cat, the dog.")
+    assert "whole" not in vars(encoder)
+    encoder.encode("x <|endoftext|> y")
+    assert "whole" in vars(encoder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,12 @@ class Encoder(dict):
         self.special = [t["content"] for t in spec["added_tokens"]]
         ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self.special}
         self.words = tiktoken.Encoding("words", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.whole = tokenizers.Tokenizer.from_file(path)
+        self.path = path
+
+    @cached_property
+    def whole(self) -> tokenizers.Tokenizer:
+        """The library's own tokenizer, loaded for the first text that needs it."""
+        return tokenizers.Tokenizer.from_file(self.path)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.words.encode_ordinary(text), "<u4").tobytes()
