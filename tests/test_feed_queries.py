@@ -6,9 +6,11 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import types as T
 
-from tests.builders import T0, feed_message, payload_rows
+from tests.builders import T0, feed_message, file_lines, payload_rows
 from transitlake.plans import analytics, realtime
+from transitlake.session import materialize
 
 
 def trip_feed(ts, cancelled=False, route="R1", updates=2):
@@ -82,3 +84,26 @@ def test_cancellations_and_alert_history(spark, landed):
     (hist,) = analytics.alert_history(spark, landed).collect()
     assert hist["snapshots"] == 2 and hist["header"] == "second" and hist["routes"] == ["R1", "R2"]
     assert hist["first_seen"] == T0.replace(tzinfo=None)
+
+
+def test_ghost_trips_are_found_without_keeping_whole_payloads(spark, tmp_path, monkeypatch):
+    once = trip_feed(int(T0.timestamp()))
+    payload_rows(spark, [
+        {"fetched_at": T0, "content": once}, {"fetched_at": T0, "content": once},  # two polls at one time
+        {"fetched_at": T0, "content": feed_message().SerializeToString()},  # no trip in it
+        {"fetched_at": T0, "content": once, "feed": "alerts"},
+    ]).write.parquet(f"{tmp_path}/feed_snapshots.parquet")
+    at = "gtfs/OP000/GTFS20250301"
+    file_lines(spark, {
+        f"{at}/calendar.txt": ["service_id,monday,tuesday,wednesday,thursday,friday,saturday,sunday,start_date,end_date",
+                               "S,0,0,0,0,0,0,1,20250309,20250309"],
+        f"{at}/trips.txt": ["route_id,service_id,trip_id", "R1,S,T1", "R1,S,T2", "R1,S,T3"],
+        f"{at}/stop_times.txt": ["trip_id,arrival_time,departure_time,stop_id,stop_sequence"] + [
+            f"{trip},{time},{time},A,{i}" for trip, times in (("T1", ("06:30:00", "08:00:00")), ("T2", ("06:30:00", "08:00:00")),
+                                                              ("T3", ("09:00:00", "10:00:00"))) for i, time in enumerate(times)],
+    }).write.parquet(f"{tmp_path}/gtfs_file_lines.parquet")
+    written = []
+    monkeypatch.setattr(analytics, "materialize", lambda df, *a, **b: written.append(df.schema) or materialize(df, *a, **b))
+    got = analytics.ghost_trips(spark, str(tmp_path)).collect()
+    assert [(r["trip_id"], r["polls"]) for r in got] == [("T2", 2)]
+    assert written and not any(isinstance(f.dataType, T.ArrayType) for schema in written for f in schema)
